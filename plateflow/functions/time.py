@@ -58,3 +58,12 @@ def sliding_window(ts: Column | str, length_s: int, slide_s: int | None = None)
     if length_s % slide_s:
         raise ValueError(f"window length {length_s}s must be a multiple of the slide {slide_s}s")
     return F.window(_col(ts), duration(length_s), duration(slide_s))
+
+
+def utc_instant(value) -> Column:
+    """A timestamp literal read as UTC: ``"yyyy-MM-dd HH:mm:ss"`` text, a ``datetime``, or a Column as is."""
+    if isinstance(value, Column):
+        return value
+    if isinstance(value, str):
+        return F.to_timestamp(F.lit(value.strip() + " +00:00"), "yyyy-MM-dd HH:mm:ss XXX")
+    return F.lit(value)
