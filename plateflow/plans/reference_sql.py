@@ -427,3 +427,50 @@ REFERENCE_SQL = {
     "history_backfill_plate_alerts": HISTORY_BACKFILL_PLATE_ALERTS_SQL,
     "history_backfill_average_speed": HISTORY_BACKFILL_AVERAGE_SPEED_SQL,
 }
+
+# The table jobs: the result table over all decoded readings, upserted over the existing table.
+TOTAL_TRAFFIC_JOB_SQL = _upsert(
+    "total_traffic", _EXPIRING_CTE, _newest_count_table("expiring"), _TRAFFIC_KEY, _TRAFFIC_COLUMNS
+)
+
+WINDOW_TRAFFIC_JOB_SQL = _upsert(
+    "window_traffic",
+    READINGS_CTE + ",\n" + _window_counts_cte("event_time"),
+    _newest_count_table("wcounts"),
+    _TRAFFIC_KEY,
+    _TRAFFIC_COLUMNS,
+)
+
+PLATE_ALERT_JOB_SQL = _upsert(
+    "plate_alerts",
+    READINGS_CTE + ",\n" + _alerts_cte("event_time"),
+    _plate_alert_table("alerts"),
+    "p.platenumber = e.platenumber AND p.recorddate = e.recorddate AND p.duplicates = e.duplicates",
+    "platenumber, duplicates, totalcount, time_stamp, recorddate",
+)
+
+AVERAGE_SPEED_JOB_SQL = _upsert(
+    "average_speed_traffic",
+    READINGS_CTE + ",\n" + _average_speed_cte("event_time"),
+    "SELECT pts_id AS ptsid, average_speed AS averagespeed, window_end AS time_stamp, "
+    + _recorddate("window_end") + " AS recorddate FROM averages",
+    "p.ptsid = e.ptsid AND p.time_stamp = e.time_stamp",
+    "ptsid, averagespeed, time_stamp, recorddate",
+)
+
+RUNNING_TOTALS_STREAM_SQL = "WITH " + READINGS_CTE + """
+SELECT pts_id, vehicle_type, count(*) AS total_count FROM readings GROUP BY ALL"""
+
+READ_MESSAGE_STREAM_SQL = """
+SELECT msg_value, topic, topic_partition, msg_offset, arrival_time FROM plate_messages"""
+
+REFERENCE_SQL.update(
+    {
+        "total_traffic_job": TOTAL_TRAFFIC_JOB_SQL,
+        "window_traffic_job": WINDOW_TRAFFIC_JOB_SQL,
+        "plate_alert_job": PLATE_ALERT_JOB_SQL,
+        "average_speed_job": AVERAGE_SPEED_JOB_SQL,
+        "running_totals_stream": RUNNING_TOTALS_STREAM_SQL,
+        "read_message_stream": READ_MESSAGE_STREAM_SQL,
+    }
+)
