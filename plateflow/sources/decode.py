@@ -61,31 +61,6 @@ def _absent_or_null(kind: Column) -> Column:
     return kind.isNull() | (kind == F.lit(JSON_NULL_KIND))
 
 
-def _speed(kind: Column) -> Column:
-    """Speed in km/h: a number, or text that parses as one; 0.0 when absent or null; null when unusable."""
-    return (
-        F.when(_absent_or_null(kind), F.lit(0.0))
-        .when(kind.rlike(NUMBER_KIND_REGEX), F.try_variant_get(_field("speed"), "$", "double"))
-        .when(kind == F.lit(STRING_KIND), F.expr(f"try_cast(try_variant_get({_DOC}['speed'], '$', 'string') AS DOUBLE)"))
-    )
-
-
-def _event_time(kind: Column, arrival_time: Column) -> Column:
-    """Event time: local UTC-07:00 text, or epoch milliseconds; the arrival time when the payload has none."""
-    text = _text("timestamp")
-    millis = F.try_variant_get(_field("timestamp"), "$", "long")
-    from_text = F.when(
-        text.rlike(PAYLOAD_TIME_REGEX),
-        F.try_to_timestamp(F.concat(text, F.lit(" " + PAYLOAD_ZONE_OFFSET)), F.lit(PAYLOAD_TIME_PATTERN + " XXX")),
-    )
-    from_millis = F.when(F.abs(millis) <= F.lit(MAX_EPOCH_MILLIS), F.timestamp_millis(millis))
-    return (
-        F.when(_absent_or_null(kind), arrival_time)
-        .when(kind.rlike(INTEGER_KIND_REGEX), from_millis)
-        .when(kind == F.lit(STRING_KIND), from_text)
-    )
-
-
 def classify_messages(
     messages: DataFrame, value_col: str = "msg_value", arrival_col: str = "arrival_time"
 ) -> DataFrame:
@@ -93,36 +68,70 @@ def classify_messages(
 
     ``reason`` is null for a message that decodes, else the first failing check: ``malformed_json``,
     ``unknown_field``, ``missing_key``, ``bad_speed`` or ``bad_timestamp``. Works on batch and streaming frames.
+
+    Three projections: parse each value once into a VARIANT map, read every field's kind and value once, then
+    derive the reading and the reason from those plain columns. The result passes through a one-row ``inline``
+    so that a later filter on ``reason`` (accepted or rejected) stays above the decoder instead of being pushed
+    into it, which would evaluate the parse again for every field the filter mentions.
     """
+    passthrough = [F.col(c) for c in messages.columns]
     text = F.col(value_col).cast("string")
-    parsed = messages.withColumn(
-        _DOC,
-        F.when(F.is_valid_utf8(text), F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")),
+    parsed = messages.select(
+        *passthrough,
+        F.when(F.is_valid_utf8(text), F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")).alias(_DOC),
     )
-    speed_kind = _kind("speed")
-    time_kind = _kind("timestamp")
-    unknown_field = F.exists(F.map_keys(F.col(_DOC)), lambda k: ~k.isin(*PAYLOAD_FIELDS))
-    missing_key = reduce(
-        lambda a, b: a | b, [F.coalesce(_text(f), F.lit("")) == F.lit("") for f in REQUIRED_FIELDS]
-    )
-    decoded = parsed.select(
-        *[F.col(c) for c in messages.columns],
+    fields = parsed.select(
+        *passthrough,
+        F.col(_DOC).isNull().alias("_malformed"),
+        F.exists(F.map_keys(F.col(_DOC)), lambda k: ~k.isin(*PAYLOAD_FIELDS)).alias("_unknown"),
         _text("ptsId").alias("pts_id"),
         _text("plateNumber").alias("plate_number"),
         _text("color").alias("color"),
-        _speed(speed_kind).alias("speed"),
         _text("vehicleType").alias("vehicle_type"),
-        _event_time(time_kind, F.col(arrival_col)).alias("event_time"),
+        _kind("speed").alias("_speed_kind"),
+        F.try_variant_get(_field("speed"), "$", "double").alias("_speed_number"),
+        _text("speed").alias("_speed_text"),
+        _kind("timestamp").alias("_time_kind"),
+        F.try_variant_get(_field("timestamp"), "$", "long").alias("_time_millis"),
+        _text("timestamp").alias("_time_text"),
+    )
+    speed_kind, time_kind = F.col("_speed_kind"), F.col("_time_kind")
+    speed = (
+        F.when(_absent_or_null(speed_kind), F.lit(0.0))
+        .when(speed_kind.rlike(NUMBER_KIND_REGEX), F.col("_speed_number"))
+        .when(speed_kind == F.lit(STRING_KIND), F.expr("try_cast(_speed_text AS DOUBLE)"))
+    )
+    time_text = F.col("_time_text")
+    from_text = F.when(
+        time_text.rlike(PAYLOAD_TIME_REGEX),
+        F.try_to_timestamp(F.concat(time_text, F.lit(" " + PAYLOAD_ZONE_OFFSET)), F.lit(PAYLOAD_TIME_PATTERN + " XXX")),
+    )
+    millis = F.col("_time_millis")
+    event_time = (
+        F.when(_absent_or_null(time_kind), F.col(arrival_col))
+        .when(time_kind.rlike(INTEGER_KIND_REGEX), F.when(F.abs(millis) <= F.lit(MAX_EPOCH_MILLIS), F.timestamp_millis(millis)))
+        .when(time_kind == F.lit(STRING_KIND), from_text)
+    )
+    missing_key = reduce(
+        lambda a, b: a | b, [F.coalesce(F.col(c), F.lit("")) == F.lit("") for c in ("pts_id", "plate_number", "vehicle_type")]
+    )
+    derived = fields.select(
+        *passthrough,
+        "pts_id", "plate_number", "color", speed.alias("speed"), "vehicle_type", event_time.alias("event_time"),
         (~_absent_or_null(speed_kind)).alias("speed_reported"),
         (~_absent_or_null(time_kind)).alias("time_reported"),
-        F.when(F.col(_DOC).isNull(), F.lit("malformed_json"))
-        .when(unknown_field, F.lit("unknown_field"))
-        .when(missing_key, F.lit("missing_key"))
-        .when(_speed(speed_kind).isNull(), F.lit("bad_speed"))
-        .when(_event_time(time_kind, F.col(arrival_col)).isNull(), F.lit("bad_timestamp"))
-        .alias("reason"),
+        "_malformed", "_unknown", missing_key.alias("_missing_key"),
+    )
+    reason = (
+        F.when(F.col("_malformed"), F.lit("malformed_json"))
+        .when(F.col("_unknown"), F.lit("unknown_field"))
+        .when(F.col("_missing_key"), F.lit("missing_key"))
+        .when(F.col("speed").isNull(), F.lit("bad_speed"))
+        .when(F.col("event_time").isNull(), F.lit("bad_timestamp"))
     )
-    return decoded
+    out_cols = [*messages.columns, *READING_COLUMNS[:-1], "speed_reported", "time_reported"]
+    out_cols = [c for c in dict.fromkeys(out_cols)]
+    return derived.select(F.inline(F.array(F.struct(*[F.col(c) for c in out_cols], reason.alias("reason")))))
 
 
 def accepted(classified: DataFrame, with_flags: bool = False) -> DataFrame:

@@ -27,9 +27,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread_over_cores(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` round-robin repartitioned over the cluster's cores when its scan has fewer splits than that.
+
+    A topic copy landed as a few large unsplittable files would otherwise be decoded by a few tasks while the
+    rest of the cluster waits. A topic stored as many files already has enough splits and is left alone.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw message topic as a batch table: key, value, topic, partition, offset and arrival time."""
-    return read_table(spark, base_dir, MESSAGES)
+    return spread_over_cores(spark, read_table(spark, base_dir, MESSAGES))
 
 
 def read_history(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -33,6 +33,7 @@ from plateflow.operators import speed as S
 from plateflow.operators import tables as T
 from plateflow.sources.decode import accepted, classify_messages, decode_readings, rejected
 from plateflow.sources.sinks import KeyedTable, path_exists
+from plateflow.sources.tables import spread_over_cores
 
 WATERMARK_SECONDS = 10
 # Default trigger of the table jobs: the original 5 s micro-batch interval.
@@ -267,7 +268,7 @@ class TrafficTablesJob:
 
     def process_batch(self, batch: DataFrame, batch_id: int, publish: bool = True) -> None:
         """Decode one micro-batch once, quarantine its rejects, add its pane deltas, refresh the tables."""
-        classified = classify_messages(batch).persist()
+        classified = classify_messages(spread_over_cores(self.spark, batch)).persist()
         try:
             rejected(classified).write.mode("overwrite").parquet(f"{self.quarantine_dir}/batch_id={batch_id}")
             readings = accepted(classified)
