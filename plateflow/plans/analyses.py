@@ -15,7 +15,7 @@ from plateflow.operators import counts as C
 from plateflow.operators import quality as Q
 from plateflow.operators import speed as S
 from plateflow.operators import tables as T
-from plateflow.sources.decode import READING_COLUMNS, classify_messages, decode_readings, rejected
+from plateflow.sources.decode import MESSAGE_PLACE, READING_COLUMNS, classify_messages, decode_readings, rejected
 from plateflow.sources.tables import (
     AVERAGE_SPEED_TRAFFIC,
     OFFSET_COMMITS,
@@ -43,6 +43,11 @@ def history_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist.withColumn("speed", F.coalesce("speed", F.lit(0.0)))
 
 
+def _envelope(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The message columns the decoder needs (the producer key is never read)."""
+    return read_messages(spark, base_dir).select(*MESSAGE_PLACE, "msg_value", "arrival_time")
+
+
 # ---- decoding -------------------------------------------------------------------------------------------------
 
 
@@ -53,12 +58,12 @@ def decoded_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rejected_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every message that does not decode, with the first reason it fails."""
-    return rejected(classify_messages(read_messages(spark, base_dir)))
+    return rejected(classify_messages(_envelope(spark, base_dir)))
 
 
 def reject_reasons_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily counts and shares of each rejection reason."""
-    return Q.reject_reason_counts(classify_messages(read_messages(spark, base_dir)))
+    return Q.reject_reason_counts(classify_messages(_envelope(spark, base_dir)))
 
 
 def sensor_readings(spark: SparkSession, base_dir: str, sensor: str = DEFAULT_SENSOR) -> DataFrame:

@@ -153,9 +153,10 @@ def decode_readings(messages: DataFrame, with_flags: bool = False) -> DataFrame:
     One row per accepted message (retries stay separate rows). Text fields are kept exactly as sent.
     ``with_flags`` adds ``speed_reported`` and ``time_reported``: whether the payload carried those fields.
     """
-    return accepted(classify_messages(messages), with_flags)
+    needed = messages.select(*MESSAGE_PLACE, "msg_value", "arrival_time")
+    return accepted(classify_messages(needed), with_flags)
 
 
 def rejected_readings(messages: DataFrame) -> DataFrame:
     """The messages that do not decode, each with the first reason it fails."""
-    return rejected(classify_messages(messages))
+    return rejected(classify_messages(messages.select(*MESSAGE_PLACE, "msg_value", "arrival_time")))

@@ -215,6 +215,21 @@ def pane_deltas(readings: DataFrame, table: str) -> DataFrame:
     raise ValueError(f"unknown result table {table!r}")
 
 
+def merge_deltas(deltas: DataFrame, table: str) -> DataFrame:
+    """Pane deltas of many batches merged into one row per pane (the compacted form of the window state)."""
+    if table == TOTAL_TRAFFIC:
+        return deltas.groupBy(*C.KEYS, "window_end").agg(F.sum("total_count").alias("total_count"))
+    if table == WINDOW_TRAFFIC:
+        return deltas.groupBy(*C.KEYS, "pane_start").agg(F.sum("total_count").alias("total_count"))
+    if table == PLATE_ALERTS:
+        return deltas.distinct()
+    if table == AVERAGE_SPEED_TRAFFIC:
+        return deltas.groupBy("pts_id", "pane_start").agg(
+            F.sum("speed_sum").alias("speed_sum"), F.sum("reading_count").alias("reading_count")
+        )
+    raise ValueError(f"unknown result table {table!r}")
+
+
 def table_from_deltas(deltas: DataFrame, table: str) -> DataFrame:
     """A result table from the pane deltas of any number of batches (repeats merge exactly)."""
     if table == TOTAL_TRAFFIC:
@@ -245,8 +260,10 @@ class TrafficTablesJob:
         state_dir: str,
         existing: dict[str, DataFrame],
         tables: tuple[str, ...] = ALL_TABLES,
+        compact_every: int = 100,
     ):
         self.spark = spark
+        self.compact_every = compact_every
         self.state_dir = state_dir.rstrip("/")
         self.tables = tuple(tables)
         self.existing = existing
@@ -263,6 +280,9 @@ class TrafficTablesJob:
     def delta_dir(self, table: str) -> str:
         return f"{self.state_dir}/deltas/{table}"
 
+    def compacted_dir(self, table: str) -> str:
+        return f"{self.state_dir}/compacted/{table}"
+
     def store(self, table: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.state_dir}/tables/{table}", TABLE_KEYS[table])
 
@@ -278,18 +298,41 @@ class TrafficTablesJob:
                 delta.write.mode("overwrite").parquet(f"{self.delta_dir(table)}/batch_id={batch_id}")
         finally:
             classified.unpersist()
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(batch_id)
         if publish:
             self.publish(batch_id)
 
-    def all_deltas(self, table: str, upto_batch: int | None = None) -> DataFrame:
+    def _reader(self, table: str, partition: str):
         schema = self._delta_schemas.get(table)
-        reader = self.spark.read if schema is None else self.spark.read.schema(
-            StructType(schema.fields + [StructField("batch_id", LongType())])
-        )
-        deltas = reader.parquet(self.delta_dir(table))
+        if schema is None:
+            return self.spark.read
+        return self.spark.read.schema(StructType(schema.fields + [StructField(partition, LongType())]))
+
+    def _latest_compaction(self, table: str, upto_batch: int | None) -> int | None:
+        if not path_exists(self.spark, self.compacted_dir(table)):
+            return None
+        marks = self.spark.read.parquet(self.compacted_dir(table)).select("upto").distinct()
+        if upto_batch is not None:
+            marks = marks.where(F.col("upto") <= upto_batch)
+        return marks.agg(F.max("upto")).first()[0]
+
+    def all_deltas(self, table: str, upto_batch: int | None = None) -> DataFrame:
+        """The window state: the newest compaction plus the deltas of later batches (older folders are pruned)."""
+        deltas = self._reader(table, "batch_id").parquet(self.delta_dir(table))
         if upto_batch is not None:
             deltas = deltas.where(F.col("batch_id") <= upto_batch)
-        return deltas.drop("batch_id")
+        done = self._latest_compaction(table, upto_batch)
+        if done is None:
+            return deltas.drop("batch_id")
+        base = self._reader(table, "upto").parquet(self.compacted_dir(table)).where(F.col("upto") == done)
+        return base.drop("upto").unionByName(deltas.where(F.col("batch_id") > done).drop("batch_id"))
+
+    def compact(self, batch_id: int) -> None:
+        """Merge the state up to ``batch_id`` into one compacted snapshot; deterministic, so a retry rewrites it."""
+        for table in self.tables:
+            merged = merge_deltas(self.all_deltas(table, batch_id), table)
+            merged.write.mode("overwrite").parquet(f"{self.compacted_dir(table)}/upto={batch_id}")
 
     def publish(self, batch_id: int) -> None:
         """Write snapshot ``batch_id + 1`` of every table: existing rows, overwritten by the job's keys."""

@@ -124,3 +124,29 @@ def test_stream_analyses_emit_closed_windows(spark):
     assert {tuple(r) for r in streamed.select("pts_id", "vehicle_type", "window_end").collect()} <= batch
     assert streams.expiring_totals_stream(spark, base).count() > 0
     assert streams.plate_alerts_stream(spark, base).where("totalcount < 2").count() == 0
+
+
+def test_table_job_over_many_batches_with_compaction(spark, tmp_path):
+    from pyspark.sql import Window
+
+    from plateflow.sources.tables import read_messages, read_table
+    from plateflow.streaming import jobs as J
+    from plateflow.streaming.source import file_message_stream
+
+    base = data_dir("sf0.001")
+    source = str(tmp_path / "source")
+    slots = read_messages(spark, base).withColumn("slot", F.ntile(5).over(Window.orderBy("arrival_time", "msg_offset")))
+    for k in range(1, 6):
+        slots.where(F.col("slot") == k).drop("slot").coalesce(1).write.parquet(f"{source}/{k}")
+    existing = {t: read_table(spark, base, t) for t in J.ALL_TABLES}
+    job = J.TrafficTablesJob(spark, str(tmp_path / "state"), existing, J.ALL_TABLES, compact_every=2)
+    job.start(file_message_stream(spark, source, max_files_per_trigger=1), available_now=True).awaitTermination()
+    con = duck(base)
+    for table, name in [
+        (J.TOTAL_TRAFFIC, "total_traffic_job"),
+        (J.WINDOW_TRAFFIC, "window_traffic_job"),
+        (J.PLATE_ALERTS, "plate_alert_job"),
+        (J.AVERAGE_SPEED_TRAFFIC, "average_speed_job"),
+    ]:
+        columns, got = spark_rows(job.table(table))
+        assert_same_rows(got, duck_rows(con, REFERENCE_SQL[name], columns), label=name)
