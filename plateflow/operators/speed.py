@@ -54,7 +54,7 @@ def average_speed(
 ) -> DataFrame:
     """Average speed per sensor over sliding windows, all vehicle types together.
 
-    A missing payload speed was decoded as 0.0 and lowers the average, as in the original job.
+    A missing payload speed was decoded as 0.0 and lowers the average.
     """
     return average_speed_from_panes(speed_panes(readings, slide_s, time_col), length_s, slide_s)
 

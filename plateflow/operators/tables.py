@@ -1,6 +1,6 @@
 """What readers of the keyed result tables see.
 
-The streaming analyses write one row per emission into tables keyed like the original Cassandra tables, so the
+The streaming analyses write one row per emission into tables keyed like Cassandra tables, so the
 newest write per primary key wins. These functions compute that final state directly: "newest per key" is an
 ordinary aggregate (``max`` over a struct that leads with the time), which combines partially before the shuffle,
 unlike a ``row_number`` window that would sort every row of a key in one task.

@@ -36,7 +36,7 @@ from plateflow.sources.sinks import KeyedTable, path_exists
 from plateflow.sources.tables import spread_over_cores
 
 WATERMARK_SECONDS = 10
-# Default trigger of the table jobs: the original 5 s micro-batch interval.
+# Default trigger of the table jobs: a 5 s micro-batch interval.
 TRIGGER_SECONDS = 5
 
 TOTAL_TRAFFIC = "total_traffic"
