@@ -8,11 +8,14 @@ Two families:
 * **Table jobs** (``TrafficTablesJob``): one ``foreachBatch`` query feeds every micro-batch to all analyses. Each
   batch is decoded once; rejected payloads go to a quarantine folder and accepted readings are reduced to small
   mergeable *pane deltas* (5 s interval counts, 10 s pane counts, 10 s plate/sensor sets, 30 s speed sums). The
-  deltas are the job's window state: a result table is recomputed from them and upserted over the table as it was
-  when the job took it over. Because panes only add up, every reading counts however late it arrives, and the
-  tables equal the batch analyses over all readings. Each batch writes its own ``batch_id=N`` folders with
-  overwrite, so a batch replayed after a failure or a restart replaces exactly its own output; Spark's checkpoint
-  keeps the offsets.
+  deltas are the job's window state. Each batch then recomputes only the table groups it touched (a sensor and
+  vehicle type, a sensor-type-day, a plate-day, a sensor window) from the merged state and writes them as its
+  change set; a reader sees, per group, the newest change upserted over the table as it was when the job took it
+  over. Because panes only add up, every reading counts however late it arrives, and the tables equal the batch
+  analyses over all readings. Each batch writes its own ``batch_id=N`` folders with overwrite, so a batch replayed
+  after a failure or a restart replaces exactly its own output; Spark's checkpoint keeps the offsets. Every
+  ``compact_every`` batches the state and the change sets are merged into compacted snapshots, so a batch reads
+  one snapshot plus a bounded number of small folders.
 """
 
 from __future__ import annotations
@@ -20,19 +23,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from plateflow.functions.time import duration, floor_to, sliding_window
+from plateflow.functions.time import duration, floor_to, shift, sliding_window, utc_date_text
 from plateflow.operators import alerts as A
 from plateflow.operators import counts as C
 from plateflow.operators import speed as S
 from plateflow.operators import tables as T
 from plateflow.sources.decode import accepted, classify_messages, decode_readings, rejected
-from plateflow.sources.sinks import KeyedTable, path_exists
+from plateflow.operators.tables import upsert_by_key
+from plateflow.sources.sinks import path_exists
 from plateflow.sources.tables import spread_over_cores
 
 WATERMARK_SECONDS = 10
@@ -247,11 +251,99 @@ def table_from_deltas(deltas: DataFrame, table: str) -> DataFrame:
     raise ValueError(f"unknown result table {table!r}")
 
 
+# Rows of a result table that one recomputation rewrites together. A batch recomputes every group it touched,
+# from the whole window state of that group; a reader takes each group from the newest batch that touched it.
+TABLE_GROUPS = {
+    TOTAL_TRAFFIC: ("ptsid", "vehicletype"),
+    WINDOW_TRAFFIC: ("ptsid", "vehicletype", "recorddate"),
+    PLATE_ALERTS: ("platenumber", "recorddate"),
+    AVERAGE_SPEED_TRAFFIC: ("ptsid", "time_stamp"),
+}
+
+
+def _window_ends(pane_start: str, length_s: int, slide_s: int) -> Column:
+    """Ends of the ``length_s / slide_s`` sliding windows that contain a pane aligned to the slide."""
+    step = F.lit(slide_s * 1_000_000)
+    return F.transform(
+        F.sequence(F.lit(1), F.lit(length_s // slide_s)),
+        lambda j: F.timestamp_micros(F.unix_micros(F.col(pane_start)) + j.cast("long") * step),
+    )
+
+
+def _placed(panes: DataFrame, length_s: int, slide_s: int) -> DataFrame:
+    return panes.select("*", F.explode(_window_ends("pane_start", length_s, slide_s)).alias("window_end"))
+
+
+# How far before the start of the earliest touched day (or window) a recomputation must look back, per table;
+# None when a group may need its whole history (running totals chain back through every earlier run).
+STATE_LOOKBACK_SECONDS = {
+    TOTAL_TRAFFIC: None,
+    WINDOW_TRAFFIC: C.WINDOW_SECONDS,
+    PLATE_ALERTS: A.ALERT_WINDOW_SECONDS,
+    AVERAGE_SPEED_TRAFFIC: S.SPEED_WINDOW_SECONDS,
+}
+
+
+def state_lower_bound(batch_delta: DataFrame, table: str):
+    """The earliest pane (epoch microseconds) a recomputation of this batch's groups can need, or None.
+
+    Day-grouped tables need the whole earliest touched UTC day; the average speed needs only the touched
+    windows. One small aggregate over the batch's own deltas, collected as a single value.
+    """
+    lookback = STATE_LOOKBACK_SECONDS[table]
+    if lookback is None:
+        return None
+    first = F.min("pane_start")
+    if table in (WINDOW_TRAFFIC, PLATE_ALERTS):
+        first = floor_to(first, 86_400)
+    return batch_delta.agg(F.unix_micros(shift(first, -lookback)).alias("lower_us")).first()["lower_us"]
+
+
+def changed_rows(state: DataFrame, batch_delta: DataFrame, table: str, lower_bound=None) -> DataFrame:
+    """The rows of every table group a batch touched, recomputed from the merged window state.
+
+    Only the state the touched groups need is aggregated: panes before ``lower_bound`` are skipped at the scan,
+    and the touched keys are found from the batch's own deltas and joined back (a semi-join that adaptive
+    execution broadcasts when the batch is small).
+    """
+    if lower_bound is not None:
+        state = state.where(F.col("pane_start") >= F.timestamp_micros(F.lit(lower_bound)))
+    if table == TOTAL_TRAFFIC:
+        touched = batch_delta.select(*C.KEYS).distinct()
+        return table_from_deltas(state.join(touched, list(C.KEYS), "left_semi"), table)
+    if table == WINDOW_TRAFFIC:
+        day = utc_date_text("window_end").alias("recorddate")
+        touched = _placed(batch_delta, C.WINDOW_SECONDS, C.SLIDE_SECONDS).select(*C.KEYS, day).distinct()
+        placed = _placed(state, C.WINDOW_SECONDS, C.SLIDE_SECONDS).withColumn("recorddate", day)
+        counts = placed.join(touched, [*C.KEYS, "recorddate"], "left_semi").groupBy(*C.KEYS, "window_end").agg(
+            F.sum("total_count").alias("total_count")
+        )
+        return T.window_traffic_table(counts)
+    if table == PLATE_ALERTS:
+        day = utc_date_text("window_end").alias("recorddate")
+        touched = _placed(batch_delta, A.ALERT_WINDOW_SECONDS, A.ALERT_SLIDE_SECONDS).select("plate_number", day).distinct()
+        placed = _placed(state, A.ALERT_WINDOW_SECONDS, A.ALERT_SLIDE_SECONDS).withColumn("recorddate", day)
+        sets = placed.join(touched, ["plate_number", "recorddate"], "left_semi").groupBy("plate_number", "window_end").agg(
+            F.array_sort(F.collect_set("pts_id")).alias("sensors")
+        )
+        return T.plate_alert_table(A.alerts_from_sets(sets))
+    if table == AVERAGE_SPEED_TRAFFIC:
+        touched = _placed(batch_delta, S.SPEED_WINDOW_SECONDS, S.SPEED_SLIDE_SECONDS).select("pts_id", "window_end").distinct()
+        placed = _placed(state, S.SPEED_WINDOW_SECONDS, S.SPEED_SLIDE_SECONDS)
+        windows = placed.join(touched, ["pts_id", "window_end"], "left_semi").groupBy("pts_id", "window_end").agg(
+            F.sum("speed_sum").alias("speed_sum"), F.sum("reading_count").alias("reading_count")
+        )
+        return T.average_speed_table(
+            windows.select("pts_id", "window_end", (F.col("speed_sum") / F.col("reading_count")).alias("average_speed"))
+        )
+    raise ValueError(f"unknown result table {table!r}")
+
+
 class TrafficTablesJob:
     """Keeps result tables current from a message stream.
 
-    ``state_dir`` holds the stream checkpoint, the quarantine, the pane deltas and the table snapshots;
-    ``existing`` maps each table to its rows before the job started (kept where the job produces no key).
+    ``state_dir`` holds the stream checkpoint, the quarantine, the pane deltas, the change sets and the seed
+    tables; ``existing`` maps each table to its rows before the job started (kept where the job produces no key).
     """
 
     def __init__(
@@ -283,9 +375,6 @@ class TrafficTablesJob:
     def compacted_dir(self, table: str) -> str:
         return f"{self.state_dir}/compacted/{table}"
 
-    def store(self, table: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.state_dir}/tables/{table}", TABLE_KEYS[table])
-
     def process_batch(self, batch: DataFrame, batch_id: int, publish: bool = True) -> None:
         """Decode one micro-batch once, quarantine its rejects, add its pane deltas, refresh the tables."""
         classified = classify_messages(spread_over_cores(self.spark, batch)).persist()
@@ -310,9 +399,12 @@ class TrafficTablesJob:
         return self.spark.read.schema(StructType(schema.fields + [StructField(partition, LongType())]))
 
     def _latest_compaction(self, table: str, upto_batch: int | None) -> int | None:
-        if not path_exists(self.spark, self.compacted_dir(table)):
+        return self._latest_mark(self.compacted_dir(table), upto_batch)
+
+    def _latest_mark(self, path: str, upto_batch: int | None) -> int | None:
+        if not path_exists(self.spark, path):
             return None
-        marks = self.spark.read.parquet(self.compacted_dir(table)).select("upto").distinct()
+        marks = self.spark.read.parquet(path).select("upto").distinct()
         if upto_batch is not None:
             marks = marks.where(F.col("upto") <= upto_batch)
         return marks.agg(F.max("upto")).first()[0]
@@ -329,18 +421,61 @@ class TrafficTablesJob:
         return base.drop("upto").unionByName(deltas.where(F.col("batch_id") > done).drop("batch_id"))
 
     def compact(self, batch_id: int) -> None:
-        """Merge the state up to ``batch_id`` into one compacted snapshot; deterministic, so a retry rewrites it."""
+        """Merge the state and the change sets up to the previous batch into compacted snapshots.
+
+        Deterministic, so a retried batch rewrites the same snapshots; later reads prune older folders.
+        """
+        upto = batch_id - 1
         for table in self.tables:
-            merged = merge_deltas(self.all_deltas(table, batch_id), table)
-            merged.write.mode("overwrite").parquet(f"{self.compacted_dir(table)}/upto={batch_id}")
+            merged = merge_deltas(self.all_deltas(table, upto), table)
+            order = "window_end" if table == TOTAL_TRAFFIC else "pane_start"
+            merged.sortWithinPartitions(order).write.mode("overwrite").parquet(f"{self.compacted_dir(table)}/upto={upto}")
+            if path_exists(self.spark, self.changes_dir(table)):
+                current = self.current_rows(table, upto)
+                current.write.mode("overwrite").parquet(f"{self.compacted_dir(table)}-changes/upto={upto}")
+
+    def changes_dir(self, table: str) -> str:
+        return f"{self.state_dir}/changes/{table}"
+
+    def seed_dir(self, table: str) -> str:
+        return f"{self.state_dir}/seed/{table}"
+
+    def seed(self, table: str) -> DataFrame:
+        """The table as it was when the job took it over, written once so that restarts see the same rows."""
+        path = self.seed_dir(table)
+        if not path_exists(self.spark, path):
+            self.existing[table].select(*TABLE_COLUMNS[table]).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     def publish(self, batch_id: int) -> None:
-        """Write snapshot ``batch_id + 1`` of every table: existing rows, overwritten by the job's keys."""
+        """Recompute the table groups this batch touched and write them as the batch's change set."""
         for table in self.tables:
-            store = self.store(table)
-            store.seed(self.existing[table].select(*TABLE_COLUMNS[table]))
-            produced = table_from_deltas(self.all_deltas(table, batch_id), table)
-            store.upsert(produced.select(*TABLE_COLUMNS[table]), version=batch_id + 1, base_version=0)
+            self.seed(table)
+            batch_delta = self._reader(table, "batch_id").parquet(self.delta_dir(table)).where(
+                F.col("batch_id") == batch_id
+            ).drop("batch_id")
+            lower = state_lower_bound(batch_delta, table)
+            rows = changed_rows(self.all_deltas(table, batch_id), batch_delta, table, lower).select(*TABLE_COLUMNS[table])
+            rows.write.mode("overwrite").parquet(f"{self.changes_dir(table)}/batch_id={batch_id}")
+
+    def _changes_schema(self, table: str) -> StructType:
+        return self.existing[table].select(*TABLE_COLUMNS[table]).schema
+
+    def current_rows(self, table: str, upto_batch: int | None = None) -> DataFrame:
+        """Each touched group's rows from the newest batch that recomputed it, with that ``batch_id``."""
+        schema = StructType(self._changes_schema(table).fields + [StructField("batch_id", LongType())])
+        changes = self.spark.read.schema(schema).parquet(self.changes_dir(table))
+        if upto_batch is not None:
+            changes = changes.where(F.col("batch_id") <= upto_batch)
+        done = self._latest_mark(f"{self.compacted_dir(table)}-changes", upto_batch)
+        if done is not None:
+            base = self.spark.read.schema(StructType(schema.fields + [StructField("upto", LongType())])).parquet(
+                f"{self.compacted_dir(table)}-changes"
+            ).where(F.col("upto") == done).drop("upto")
+            changes = base.unionByName(changes.where(F.col("batch_id") > done))
+        groups = list(TABLE_GROUPS[table])
+        newest = changes.groupBy(*groups).agg(F.max("batch_id").alias("batch_id"))
+        return changes.join(newest, [*groups, "batch_id"], "left_semi")
 
     def start(self, messages: DataFrame, available_now: bool = False, trigger_s: int = TRIGGER_SECONDS) -> StreamingQuery:
         writer = (
@@ -355,8 +490,8 @@ class TrafficTablesJob:
         query.awaitTermination()
 
     def table(self, table: str) -> DataFrame:
-        """The newest snapshot of a result table (the existing rows if no batch has run yet)."""
-        store = self.store(table)
-        if not path_exists(self.spark, store.path):
+        """The table as a reader sees it: the job's current rows upserted over the rows it took over."""
+        if not path_exists(self.spark, self.changes_dir(table)):
             return self.existing[table].select(*TABLE_COLUMNS[table])
-        return store.read().select(*TABLE_COLUMNS[table])
+        current = self.current_rows(table).select(*TABLE_COLUMNS[table])
+        return upsert_by_key(self.seed(table), current, TABLE_KEYS[table])
