@@ -299,12 +299,45 @@ def state_lower_bound(batch_delta: DataFrame, table: str):
     return batch_delta.agg(F.unix_micros(shift(first, -lookback)).alias("lower_us")).first()["lower_us"]
 
 
+def _windows_in_touched_range(
+    state: DataFrame,
+    batch_delta: DataFrame,
+    keys: list[str],
+    length_s: int,
+    slide_s: int,
+    whole_days: bool,
+    aggregate,
+) -> DataFrame:
+    """Windows of each key that a batch's panes fall in, recomputed completely from the state.
+
+    Per key, the batch's earliest and latest pane give a range of window ends (widened to whole UTC days for
+    tables grouped by day). The state is cut to the panes those windows need, windowed, aggregated, and cut to
+    the range again. A window inside the range that the batch did not change is recomputed to the value it
+    already had, so no exact list of touched windows is needed: the range table has one row per key.
+    """
+    first_end = shift("lo", slide_s)
+    last_end = shift("hi", length_s)
+    if whole_days:
+        first_end = floor_to(first_end, 86_400)
+        last_end = shift(floor_to(last_end, 86_400), 86_400 - 1)
+    ranges = batch_delta.groupBy(*keys).agg(F.min("pane_start").alias("lo"), F.max("pane_start").alias("hi")).select(
+        *keys, first_end.alias("first_end"), last_end.alias("last_end")
+    )
+    needed = state.join(ranges, keys, "inner").where(
+        (F.col("pane_start") >= shift("first_end", -length_s)) & (F.col("pane_start") < F.col("last_end"))
+    ).drop("first_end", "last_end")
+    windows = aggregate(_placed(needed, length_s, slide_s))
+    return windows.join(ranges, keys, "inner").where(
+        (F.col("window_end") >= F.col("first_end")) & (F.col("window_end") <= F.col("last_end"))
+    ).drop("first_end", "last_end")
+
+
 def changed_rows(state: DataFrame, batch_delta: DataFrame, table: str, lower_bound=None) -> DataFrame:
     """The rows of every table group a batch touched, recomputed from the merged window state.
 
     Only the state the touched groups need is aggregated: panes before ``lower_bound`` are skipped at the scan,
-    and the touched keys are found from the batch's own deltas and joined back (a semi-join that adaptive
-    execution broadcasts when the batch is small).
+    and each touched key's time range is found from the batch's own deltas and joined back (one row per key,
+    which adaptive execution broadcasts when it is small).
     """
     if lower_bound is not None:
         state = state.where(F.col("pane_start") >= F.timestamp_micros(F.lit(lower_bound)))
@@ -312,30 +345,28 @@ def changed_rows(state: DataFrame, batch_delta: DataFrame, table: str, lower_bou
         touched = batch_delta.select(*C.KEYS).distinct()
         return table_from_deltas(state.join(touched, list(C.KEYS), "left_semi"), table)
     if table == WINDOW_TRAFFIC:
-        day = utc_date_text("window_end").alias("recorddate")
-        touched = _placed(batch_delta, C.WINDOW_SECONDS, C.SLIDE_SECONDS).select(*C.KEYS, day).distinct()
-        placed = _placed(state, C.WINDOW_SECONDS, C.SLIDE_SECONDS).withColumn("recorddate", day)
-        counts = placed.join(touched, [*C.KEYS, "recorddate"], "left_semi").groupBy(*C.KEYS, "window_end").agg(
-            F.sum("total_count").alias("total_count")
+        counts = _windows_in_touched_range(
+            state, batch_delta, list(C.KEYS), C.WINDOW_SECONDS, C.SLIDE_SECONDS, whole_days=True,
+            aggregate=lambda placed: placed.groupBy(*C.KEYS, "window_end").agg(F.sum("total_count").alias("total_count")),
         )
         return T.window_traffic_table(counts)
     if table == PLATE_ALERTS:
-        day = utc_date_text("window_end").alias("recorddate")
-        touched = _placed(batch_delta, A.ALERT_WINDOW_SECONDS, A.ALERT_SLIDE_SECONDS).select("plate_number", day).distinct()
-        placed = _placed(state, A.ALERT_WINDOW_SECONDS, A.ALERT_SLIDE_SECONDS).withColumn("recorddate", day)
-        sets = placed.join(touched, ["plate_number", "recorddate"], "left_semi").groupBy("plate_number", "window_end").agg(
-            F.array_sort(F.collect_set("pts_id")).alias("sensors")
+        sets = _windows_in_touched_range(
+            state, batch_delta, ["plate_number"], A.ALERT_WINDOW_SECONDS, A.ALERT_SLIDE_SECONDS, whole_days=True,
+            aggregate=lambda placed: placed.groupBy("plate_number", "window_end").agg(
+                F.array_sort(F.collect_set("pts_id")).alias("sensors")
+            ),
         )
         return T.plate_alert_table(A.alerts_from_sets(sets))
     if table == AVERAGE_SPEED_TRAFFIC:
-        touched = _placed(batch_delta, S.SPEED_WINDOW_SECONDS, S.SPEED_SLIDE_SECONDS).select("pts_id", "window_end").distinct()
-        placed = _placed(state, S.SPEED_WINDOW_SECONDS, S.SPEED_SLIDE_SECONDS)
-        windows = placed.join(touched, ["pts_id", "window_end"], "left_semi").groupBy("pts_id", "window_end").agg(
-            F.sum("speed_sum").alias("speed_sum"), F.sum("reading_count").alias("reading_count")
-        )
-        return T.average_speed_table(
-            windows.select("pts_id", "window_end", (F.col("speed_sum") / F.col("reading_count")).alias("average_speed"))
+        windows = _windows_in_touched_range(
+            state, batch_delta, ["pts_id"], S.SPEED_WINDOW_SECONDS, S.SPEED_SLIDE_SECONDS, whole_days=False,
+            aggregate=lambda placed: placed.groupBy("pts_id", "window_end").agg(
+                F.sum("speed_sum").alias("speed_sum"), F.sum("reading_count").alias("reading_count")
+            ),
         )
+        averages = windows.select("pts_id", "window_end", (F.col("speed_sum") / F.col("reading_count")).alias("average_speed"))
+        return T.average_speed_table(averages)
     raise ValueError(f"unknown result table {table!r}")
 
 
