@@ -42,6 +42,34 @@ def alerts_from_sets(sets: DataFrame) -> DataFrame:
     )
 
 
+def alert_candidates(
+    readings: DataFrame, length_s: int = ALERT_WINDOW_SECONDS, time_col: str = "event_time"
+) -> DataFrame:
+    """The readings that can lie in a window with two or more distinct sensors; all others are dropped.
+
+    A window ``length_s`` long lies within two adjacent epoch-aligned buckets of the same length, so a reading
+    matters only if its bucket together with the bucket before or after it holds two or more distinct sensors
+    for the plate. That is decided from the smallest and largest sensor id per plate and bucket: a small
+    aggregate, then an ordered pass over at most one row per plate and bucket. Every reading of every alerting
+    window is kept, so the alerts computed from the candidates are exact, while single-sensor plates (nearly
+    all of them) never reach the window expansion.
+    """
+    bucket = floor_to(time_col, length_s).alias("bucket")
+    spans = readings.groupBy("plate_number", bucket).agg(F.min("pts_id").alias("lo"), F.max("pts_id").alias("hi"))
+    ordered = Window.partitionBy("plate_number").orderBy("bucket")
+
+    def with_neighbour(fn, step):
+        same_pair = fn("bucket").over(ordered) == shift("bucket", step)
+        two_sensors = F.least("lo", fn("lo").over(ordered)) != F.greatest("hi", fn("hi").over(ordered))
+        return F.coalesce(same_pair & two_sensors, F.lit(False))
+
+    keep = (F.col("lo") != F.col("hi")) | with_neighbour(F.lag, -length_s) | with_neighbour(F.lead, length_s)
+    kept = spans.select("plate_number", "bucket", keep.alias("keep")).where("keep").drop("keep")
+    return readings.withColumn("bucket", floor_to(time_col, length_s)).join(
+        kept, on=["plate_number", "bucket"], how="left_semi"
+    ).drop("bucket")
+
+
 def plate_alerts(
     readings: DataFrame,
     length_s: int = ALERT_WINDOW_SECONDS,
@@ -50,9 +78,11 @@ def plate_alerts(
 ) -> DataFrame:
     """Plates seen at two or more distinct sensors within one sliding window.
 
-    ``totalcount`` counts sensors, not sightings: a plate read twice by one sensor raises nothing.
+    ``totalcount`` counts sensors, not sightings: a plate read twice by one sensor raises nothing. Only the
+    ``alert_candidates`` are expanded into windows.
     """
-    return alerts_from_sets(plate_sensor_sets(readings, length_s, slide_s, time_col))
+    candidates = alert_candidates(readings, length_s, time_col)
+    return alerts_from_sets(plate_sensor_sets(candidates, length_s, slide_s, time_col))
 
 
 def sensor_pairs(alerts: DataFrame) -> DataFrame:

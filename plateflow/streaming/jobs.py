@@ -81,8 +81,11 @@ def window_counts_stream(messages: DataFrame, delay_s: int = WATERMARK_SECONDS)
 
 
 def plate_alerts_stream(messages: DataFrame, delay_s: int = WATERMARK_SECONDS) -> DataFrame:
-    """120 s / 10 s plate alerts, emitted once per window when it closes (append mode)."""
-    return A.plate_alerts(watermarked_readings(messages, delay_s))
+    """120 s / 10 s plate alerts, emitted once per window when it closes (append mode).
+
+    Streams allow no ordered window functions, so every reading is windowed directly (no candidate filter).
+    """
+    return A.alerts_from_sets(A.plate_sensor_sets(watermarked_readings(messages, delay_s)))
 
 
 def average_speed_stream(messages: DataFrame, delay_s: int = WATERMARK_SECONDS) -> DataFrame:
