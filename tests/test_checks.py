@@ -150,3 +150,12 @@ def test_table_job_over_many_batches_with_compaction(spark, tmp_path):
     ]:
         columns, got = spark_rows(job.table(table))
         assert_same_rows(got, duck_rows(con, REFERENCE_SQL[name], columns), label=name)
+
+
+def test_command_line_lists_every_job_and_runs_one(spark, capsys):
+    from plateflow.__main__ import main
+    from plateflow.plans.catalog import JOBS
+
+    assert len(JOBS) == 61
+    main(["partition_offset_ranges", data_dir("sf0.001"), "--show", "3"])
+    assert "topic_partition" in capsys.readouterr().out
