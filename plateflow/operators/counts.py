@@ -5,9 +5,9 @@ count readings, so retried messages count again. Windows are epoch-aligned ``[st
 ``event_time`` by default or ``arrival_time`` to see the data the way a processing-time job sees it.
 
 Scale notes. Every count groups on the key *and* a time bucket, so a hot sensor spreads over many shuffle
-partitions and partial aggregation combines rows before the shuffle. The running totals need one ordered pass per
-key, but they run over ``interval_counts``: one row per key and non-empty 5 s interval, at most 17,280 rows per key
-and day however many readings there are.
+partitions and partial aggregation combines rows before the shuffle. The running totals run over
+``interval_counts`` (one row per key and non-empty 5 s interval, at most 17,280 per key and day however many
+readings there are) and order them per key and day, carrying totals across days through one row per key-day.
 """
 
 from __future__ import annotations
@@ -45,30 +45,67 @@ def running_totals(
     readings: DataFrame, interval_s: int = INTERVAL_SECONDS, time_col: str = "event_time"
 ) -> DataFrame:
     """Cumulative readings per key at the end of every interval in which the key was seen; no expiry."""
-    counts = interval_counts(readings, interval_s, time_col)
-    upto = Window.partitionBy(*KEYS).orderBy("window_end").rowsBetween(Window.unboundedPreceding, 0)
-    return counts.select(*KEYS, "window_end", F.sum("total_count").over(upto).alias("total_count"))
+    return totals_with_idle_restart(interval_counts(readings, interval_s, time_col), idle_timeout_s=None)
 
 
-def totals_with_idle_restart(counts: DataFrame, idle_timeout_s: int = IDLE_TIMEOUT_SECONDS) -> DataFrame:
+def totals_with_idle_restart(counts: DataFrame, idle_timeout_s: int | None = IDLE_TIMEOUT_SECONDS) -> DataFrame:
     """Running totals over interval counts that restart when a key's consecutive intervals end more than
-    ``idle_timeout_s`` apart (exactly the timeout continues the run).
+    ``idle_timeout_s`` apart (exactly the timeout continues the run); ``None`` never restarts.
 
-    One ordered window pass per key: the total is the key's cumulative count minus the cumulative count
-    just before the current run began.
+    Two levels, so no task orders more than one key-day: (1) ordered passes inside each (key, UTC day) block
+    give local running sums and restarts; (2) an ordered pass over one summary row per block carries the
+    total into each day (a run may continue over midnight, or restart exactly at a day's first interval);
+    (3) the carried total is joined back to the block's intervals.
     """
-    ordered = Window.partitionBy(*KEYS).orderBy("window_end")
-    upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    previous_end = F.lag("window_end").over(ordered)
-    starts_run = previous_end.isNull() | (seconds_between(F.col("window_end"), previous_end) > idle_timeout_s)
-    cumulative = F.sum("total_count").over(upto)
-    with_cum = counts.select(
-        *KEYS, "window_end", "total_count", starts_run.alias("starts_run"), cumulative.alias("cumulative")
+    timeout_us = None if idle_timeout_s is None else idle_timeout_s * 1_000_000
+
+    def gap_exceeds(later: Column, earlier: Column) -> Column:
+        if timeout_us is None:
+            return F.lit(False)
+        return (F.unix_micros(later) - F.unix_micros(earlier)) > F.lit(timeout_us)
+
+    block = [*KEYS, "day"]
+    in_block = Window.partitionBy(*block).orderBy("window_end")
+    upto = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    dated = counts.select(*KEYS, "window_end", "total_count", utc_date("window_end").alias("day"))
+    flagged = dated.withColumn(
+        "restarts_here", F.coalesce(gap_exceeds(F.col("window_end"), F.lag("window_end").over(in_block)), F.lit(False))
     )
-    base_at_run_start = F.last(
-        F.when(F.col("starts_run"), F.col("cumulative") - F.col("total_count")), ignorenulls=True
-    ).over(upto)
-    return with_cum.select(*KEYS, "window_end", (F.col("cumulative") - base_at_run_start).alias("total_count"))
+    local = flagged.withColumn("local_run", F.sum(F.col("restarts_here").cast("int")).over(upto)).withColumn(
+        "block_cum", F.sum("total_count").over(upto)
+    )
+    # Running sum inside the block's current local run: the block sum minus what came before the run began.
+    run_start_base = F.last(F.when(F.col("restarts_here"), F.col("block_cum") - F.col("total_count")), ignorenulls=True).over(upto)
+    local = local.withColumn("run_cum", F.col("block_cum") - F.coalesce(run_start_base, F.lit(0)))
+
+    blocks = local.groupBy(*block).agg(
+        F.min("window_end").alias("first_end"),
+        F.max("window_end").alias("last_end"),
+        F.sum("total_count").alias("block_total"),
+        F.max("local_run").alias("restarts"),
+        F.max(F.struct("window_end", "run_cum")).alias("tail"),
+    )
+    over_days = Window.partitionBy(*KEYS).orderBy("day")
+    days_upto = over_days.rowsBetween(Window.unboundedPreceding, 0)
+    previous_end = F.lag("last_end").over(over_days)
+    starts_run = previous_end.isNull() | F.coalesce(gap_exceeds(F.col("first_end"), previous_end), F.lit(False))
+    carried = blocks.withColumn("starts_run", starts_run).withColumn(
+        "resets", F.col("starts_run") | (F.col("restarts") > 0)
+    )
+    carried = carried.withColumn("group", F.sum(F.col("resets").cast("int")).over(days_upto))
+    in_group = Window.partitionBy(*KEYS, "group").orderBy("day")
+    group_upto = in_group.rowsBetween(Window.unboundedPreceding, 0)
+    # The reset block contributes only what follows its last restart; later blocks of the group add in full.
+    first_block_base = F.first(F.when(F.col("restarts") > 0, F.col("tail.run_cum")).otherwise(F.col("block_total"))).over(group_upto)
+    first_block_total = F.first("block_total").over(group_upto)
+    carry_out = first_block_base + F.sum("block_total").over(group_upto) - first_block_total
+    carried = carried.withColumn("carry_out", carry_out)
+    carry_in = F.when(F.col("starts_run"), F.lit(0)).otherwise(F.coalesce(F.lag("carry_out").over(over_days), F.lit(0)))
+    offsets = carried.select(*block, carry_in.alias("carry_in"))
+
+    joined = local.join(offsets, on=block, how="inner")
+    total = F.when(F.col("local_run") == 0, F.col("carry_in") + F.col("block_cum")).otherwise(F.col("run_cum"))
+    return joined.select(*KEYS, "window_end", total.cast("long").alias("total_count"))
 
 
 def expiring_totals(
