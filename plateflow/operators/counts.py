@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plateflow.functions.time import seconds_between, sliding_window, utc_date
+from plateflow.functions.time import sliding_window, utc_date
 
 KEYS = ("pts_id", "vehicle_type")
 

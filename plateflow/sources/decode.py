@@ -25,7 +25,6 @@ from plateflow.functions.payload import (
     PAYLOAD_TIME_PATTERN,
     PAYLOAD_TIME_REGEX,
     PAYLOAD_ZONE_OFFSET,
-    REQUIRED_FIELDS,
     STRING_KIND,
 )
 
@@ -112,6 +111,7 @@ def classify_messages(
         .when(time_kind.rlike(INTEGER_KIND_REGEX), F.when(F.abs(millis) <= F.lit(MAX_EPOCH_MILLIS), F.timestamp_millis(millis)))
         .when(time_kind == F.lit(STRING_KIND), from_text)
     )
+    # The decoded columns of the required payload fields ptsId, plateNumber and vehicleType.
     missing_key = reduce(
         lambda a, b: a | b, [F.coalesce(F.col(c), F.lit("")) == F.lit("") for c in ("pts_id", "plate_number", "vehicle_type")]
     )

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from plateflow.functions.time import duration, floor_to, shift, sliding_window, utc_date_text
+from plateflow.functions.time import duration, floor_to, shift, sliding_window
 from plateflow.operators import alerts as A
 from plateflow.operators import counts as C
 from plateflow.operators import speed as S
