@@ -159,3 +159,15 @@ def test_command_line_lists_every_job_and_runs_one(spark, capsys):
     assert len(JOBS) == 61
     main(["partition_offset_ranges", data_dir("sf0.001"), "--show", "3"])
     assert "topic_partition" in capsys.readouterr().out
+
+
+def test_table_job_quarantines_every_rejected_message(spark):
+    from plateflow.streaming import jobs as J
+
+    base = data_dir("sf0.001")
+    job = streams.tables_job(spark, base, (J.TOTAL_TRAFFIC,), "quarantine_check")
+    quarantined = spark.read.parquet(job.quarantine_dir).drop("batch_id")
+    columns, got = spark_rows(quarantined)
+    want = spark_rows(analyses.rejected_messages(spark, base).select(*columns))[1]
+    assert_same_rows(got, want, label="quarantine")
+    assert quarantined.count() + analyses.readings(spark, base).count() == spark.read.parquet(f"{base}/plate_messages.parquet").count()
