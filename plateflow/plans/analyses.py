@@ -16,6 +16,7 @@ from plateflow.operators import quality as Q
 from plateflow.operators import speed as S
 from plateflow.operators import tables as T
 from plateflow.sources.decode import MESSAGE_PLACE, READING_COLUMNS, classify_messages, decode_readings, rejected
+from plateflow.sources.sinks import materialize
 from plateflow.sources.tables import (
     AVERAGE_SPEED_TRAFFIC,
     OFFSET_COMMITS,
@@ -78,12 +79,17 @@ def interval_counts(spark: SparkSession, base_dir: str, interval_s: int = C.INTE
     return C.interval_counts(readings(spark, base_dir), interval_s)
 
 
+def _shared_interval_counts(spark: SparkSession, readings_df: DataFrame) -> DataFrame:
+    """Interval counts written once (when a checkpoint folder is set): the two-level totals read them twice."""
+    return materialize(spark, C.interval_counts(readings_df))
+
+
 def running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.running_totals(readings(spark, base_dir))
+    return C.totals_with_idle_restart(_shared_interval_counts(spark, readings(spark, base_dir)), idle_timeout_s=None)
 
 
 def expiring_totals(spark: SparkSession, base_dir: str, idle_timeout_s: int = C.IDLE_TIMEOUT_SECONDS) -> DataFrame:
-    return C.expiring_totals(readings(spark, base_dir), idle_timeout_s)
+    return C.totals_with_idle_restart(_shared_interval_counts(spark, readings(spark, base_dir)), idle_timeout_s)
 
 
 def window_counts(
@@ -189,7 +195,7 @@ def plate_daily_paths(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def total_traffic_table(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    return T.total_traffic_table(C.expiring_totals(readings(spark, base_dir)), as_of)
+    return T.total_traffic_table(expiring_totals(spark, base_dir), as_of)
 
 
 def total_traffic_as_of(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -16,7 +16,7 @@ from plateflow.operators import speed as S
 from plateflow.operators import tables as T
 from plateflow.plans.analyses import history_readings
 from plateflow.sources.decode import classify_messages
-from plateflow.sources.sinks import KeyedTable, land_readings, new_run_dir
+from plateflow.sources.sinks import KeyedTable, land_readings, materialize, new_run_dir
 from plateflow.sources.tables import (
     AVERAGE_SPEED_TRAFFIC,
     PLATE_ALERTS,
@@ -37,7 +37,8 @@ def _backfill(
 
 def history_backfill_totals(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Backfill ``total_traffic``: running totals with the idle restart, newest interval per day."""
-    produced = T.total_traffic_table(C.expiring_totals(history_readings(spark, base_dir)))
+    counts = materialize(spark, C.interval_counts(history_readings(spark, base_dir)))
+    produced = T.total_traffic_table(C.totals_with_idle_restart(counts))
     return _backfill(spark, base_dir, TOTAL_TRAFFIC, T.TOTAL_TRAFFIC_KEY, produced, target)
 
 

@@ -35,6 +35,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/plateflow/{job}/{uuid.uuid4().hex}"
 
 
+def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` written once to the session's checkpoint folder when it has one, so that several branches of a
+    plan read it instead of each recomputing it (and its lineage is cut). Without a checkpoint folder ``df`` is
+    returned unchanged. Use it for small pre-aggregated frames, not for raw readings.
+    """
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).limit(0).collect()
