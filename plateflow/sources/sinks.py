@@ -11,6 +11,7 @@ names for lineage cuts and stream state.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -23,10 +24,18 @@ from plateflow.sources.decode import DECODED_COLUMNS, MESSAGE_PLACE, accepted, r
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's ``spark.checkpoint.dir``; raises when the cluster names none."""
+    """The session's ``spark.checkpoint.dir``, a folder that the driver and all executors share.
+
+    Where it is unset, a session on one machine gets a temporary folder; on a cluster that is an error, since each
+    executor would write to its own disk.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for stream state and job results")
+        master = spark.conf.get("spark.master", "")
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for stream state and job results")
+        root = tempfile.mkdtemp(prefix="plateflow-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
