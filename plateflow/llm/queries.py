@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateflow.llm import byte_bpe, decontaminate, resharding, top_k, url_rules
+from plateflow.llm import (
+    byte_bpe, chat, decontaminate, language, licences, near_duplicates, repeated_text, resharding, top_k, url_rules,
+)
 from plateflow.llm.rows import byte_size, written
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -19,6 +21,7 @@ SHARDS = 24
 SHARD_ROW_OVERHEAD = 8
 NEIGHBOURS = 10
 QUERY_STRIDE = 100
+SIMILAR_PERCENT = 85
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,3 +84,58 @@ def judge_pages(spark: SparkSession, folder: str) -> DataFrame:
     return url_rules.judge_urls(table(spark, folder, "pages").select("page_id", "url"), rules).select(
         "page_id", "host", "path", "rule", "verdict"
     )
+
+
+def cut_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages that repeat earlier text are cut out."""
+    cut = repeated_text.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select(
+        "doc_id", byte_size("text").alias("n_bytes"),
+        (byte_size("text") - F.octet_length("kept_text")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"), F.sha2("kept_text", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's component of near duplicates; the one with the smallest id is kept."""
+    found = near_duplicates.find_near_duplicates(table(spark, folder, "documents"), SIMILAR_PERCENT)
+    return found.select(
+        "doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept")
+    )
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence sentences and licences of every document."""
+    found = licences.scan_licences(table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "licence_sentences", "licences")
+
+
+def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation with legal turns, rendered; joined in the order of ``piece`` the rows are the whole chat."""
+    return chat.repair_chats(table(spark, folder, "conversations")).select(
+        "conv_id", "turn", "piece", "repaired_role", "action", "rendered"
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document and of every crawled page.
+
+    Documents declare ``lang`` and come from a ``source``, which serves as their host. Pages declare a language in
+    their markup and have an address. The trigram model is fitted on a bounded sample of labelled documents.
+    """
+    docs, pages = table(spark, folder, "documents"), table(spark, folder, "pages")
+    model = language.fit_trigrams(docs, "text", "lang")
+    host = url_rules.url_host(F.col("url"))
+    markup = r"(?is)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>|&\w+;"
+    rows = docs.select(
+        "doc_id", F.lit(None).cast("long").alias("page_id"), "text", F.col("lang").alias("declared"),
+        F.col("source").alias("host"), F.lit(None).cast("string").alias("suffix"),
+    ).unionByName(
+        pages.select(
+            F.lit(None).cast("long").alias("doc_id"), "page_id", F.regexp_replace("html", markup, " ").alias("text"),
+            F.lower(F.regexp_extract("html", r"(?i)<html[^>]*\blang=[\"']?([a-z]+)", 1)).alias("declared"),
+            host.alias("host"), F.regexp_extract(host, r"([^.]+)$", 1).alias("suffix"),
+        )
+    )
+    found = language.identify_language(rows, model, declared="declared", host="host", suffix="suffix")
+    return found.select("doc_id", "page_id", "language", "probability", "accepted")

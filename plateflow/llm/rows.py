@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plateflow.sources.sinks import new_run_dir
+from plateflow.sources.sinks import new_run_dir, shared_root
 
 
 def add_arrow_columns(
@@ -56,3 +56,25 @@ def written(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
 def byte_size(text: Column | str) -> Column:
     """UTF-8 bytes of a text column; null has none."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
+
+
+def with_row_key(df: DataFrame, row_id: str, job: str) -> DataFrame:
+    """``df`` with ``row_key``, a unique long in the order of the integer column ``row_id``.
+
+    Unique ids are their own keys. If some are null or repeated, the rows are ordered by id (nulls first), numbered
+    and written once, so that every later reading sees the same keys.
+    """
+    counts = df.agg(F.count(F.lit(1)), F.count_distinct(row_id)).first()
+    if counts[0] == counts[1]:
+        return df.withColumn("row_key", F.col(row_id).cast("long"))
+    others = [F.xxhash64(F.col(f"`{c}`").cast("string")) for c, kind in df.dtypes if kind in ("string", "bigint", "int")]
+    numbered = df.orderBy(F.col(row_id).asc_nulls_first(), *others).withColumn("row_key", F.monotonically_increasing_id())
+    return written(df.sparkSession, numbered, job)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder with its partitions and their order as they are."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint()
