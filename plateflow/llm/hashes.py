@@ -6,7 +6,7 @@ import numpy as np
 
 # Any odd base with well-spread bits; powers are kept for buffers of at least so many bytes.
 _BASE = 0x9E3779B97F4A7C15
-LEAST_POWERS = 1 << 22
+LEAST_POWERS = 1 << 21
 _U = np.uint64
 
 

@@ -28,9 +28,9 @@ GRAM, LONG_GRAM = 24, 92
 # A key is common if it occurs this often in a sample of about so many documents; at most so many keys are common.
 COMMON_IN_SAMPLE, SAMPLE_DOCUMENTS, MOST_COMMON_KEYS = 10, 5_000, 50_000
 # Text hashed at a time; longer texts are hashed in pieces that overlap by one string.
-PIECE = 1 << 21
+PIECE = 1 << 20
 # Runs whose bytes are sorted at a time; all runs of one key are always sorted together.
-PARTS_COMPARED = 20_000
+PARTS_COMPARED = 10_000
 
 RUN_COLUMNS = ["key", "content", "row_key", "place"]
 
