@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plateflow.functions.joins import broadcast_if_small
-from plateflow.llm.rows import add_arrow_columns, utf8
+from plateflow.llm.rows import add_arrow_columns, utf8, written
 
 # Letters in lower case; everything else parts words. Non-ASCII bytes count as letters.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
@@ -140,7 +140,8 @@ def identify_language(
     kept = [c for c in rows.columns if c.lower() not in ("language", "probability", "accepted")]
     scored = add_text_evidence(rows.select(inner, *given), model).drop("text")
     evidence_only = add_text_evidence(rows.select(*given), model).drop("text")
-    priors = broadcast_if_small(host_priors(evidence_only, count).toDF("of_host", "of_suffix", "prior"), LARGEST_BROADCAST_HOSTS)
+    priors = written(rows.sparkSession, host_priors(evidence_only, count).toDF("of_host", "of_suffix", "prior"), "host-priors")
+    priors = broadcast_if_small(priors, LARGEST_BROADCAST_HOSTS)
     joined = scored.join(priors, F.col("host").eqNullSafe(F.col("of_host")) & F.col("suffix").eqNullSafe(F.col("of_suffix")), "left")
     names = F.array(*map(F.lit, model.languages))
     known = F.array_contains(names, F.col("declared"))
