@@ -27,5 +27,5 @@ INTEGER_KIND_REGEX = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$"
 JSON_NULL_KIND = "VOID"
 STRING_KIND = "STRING"
 
-# Largest epoch-millisecond value that is still a valid timestamp (9999-12-31 23:59:59.999 UTC).
-MAX_EPOCH_MILLIS = 253_402_300_799_999
+# Epoch milliseconds that a Spark timestamp (microseconds in 64 bits) holds with room for window arithmetic.
+LARGEST_EPOCH_MILLIS = 9_200_000_000_000_000

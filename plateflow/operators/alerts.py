@@ -81,30 +81,46 @@ def plate_alerts(
     ``totalcount`` counts sensors, not sightings: a plate read twice by one sensor raises nothing. Only the
     ``alert_candidates`` are expanded into windows.
     """
+    return alerts_from_sets(alert_sets(readings, length_s, slide_s, time_col))
+
+
+def alert_sets(
+    readings: DataFrame,
+    length_s: int = ALERT_WINDOW_SECONDS,
+    slide_s: int = ALERT_SLIDE_SECONDS,
+    time_col: str = "event_time",
+) -> DataFrame:
+    """The alerts with their sensors as an array: ``plate_number, window_end, sensors``."""
     candidates = alert_candidates(readings, length_s, time_col)
-    return alerts_from_sets(plate_sensor_sets(candidates, length_s, slide_s, time_col))
+    return plate_sensor_sets(candidates, length_s, slide_s, time_col).where(F.size("sensors") >= 2)
 
 
-def sensor_pairs(alerts: DataFrame) -> DataFrame:
-    """Which pairs of sensors appear together in alerts, how often, for how many plates and over which span.
+def plate_panes(readings: DataFrame, time_col: str = "event_time", slide_s: int = ALERT_SLIDE_SECONDS) -> DataFrame:
+    """The distinct sensors of each plate per slide, all that the alerts need of the readings.
 
-    The pairs come from each alert's own sensor list, which holds at most one entry per distinct sensor.
+    ``pane_start`` stands for the time of every reading in it, as all windows start and end with a slide.
     """
-    sensors = F.split("duplicates", ",")
-    pairs = F.flatten(
-        F.transform(
-            sensors,
-            lambda a, i: F.transform(F.slice(sensors, i + 2, F.size(sensors)), lambda b: F.struct(a.alias("a"), b.alias("b"))),
-        )
+    return readings.select("plate_number", "pts_id", floor_to(time_col, slide_s).alias("pane_start")).distinct()
+
+
+def sensor_pairs(sets: DataFrame) -> DataFrame:
+    """Which pairs of sensors appear together in alerts (``alert_sets``), how often, for how many plates and over
+    which span.
+
+    A row never holds more than one sensor with those after it in the alert's list.
+    """
+    firsts = sets.select("plate_number", "window_end", "sensors", F.posexplode("sensors").alias("place", "sensor_a"))
+    pairs = firsts.select(
+        "sensor_a", F.explode(F.expr("slice(sensors, place + 2, size(sensors))")).alias("sensor_b"), "plate_number", "window_end"
+    )
+    per_plate = pairs.groupBy("sensor_a", "sensor_b", "plate_number").agg(
+        F.count(F.lit(1)).alias("windows"), F.min("window_end").alias("first"), F.max("window_end").alias("last")
     )
-    exploded = alerts.select("plate_number", "window_end", F.explode(pairs).alias("p")).select(
-        F.least("p.a", "p.b").alias("sensor_a"), F.greatest("p.a", "p.b").alias("sensor_b"), "plate_number", "window_end"
-    ).where(F.col("sensor_a") != F.col("sensor_b"))
-    return exploded.groupBy("sensor_a", "sensor_b").agg(
-        F.count(F.lit(1)).alias("alert_windows"),
-        F.countDistinct("plate_number").alias("plates"),
-        F.min("window_end").alias("first_window_end"),
-        F.max("window_end").alias("last_window_end"),
+    return per_plate.groupBy("sensor_a", "sensor_b").agg(
+        F.sum("windows").alias("alert_windows"),
+        F.count(F.lit(1)).alias("plates"),
+        F.min("first").alias("first_window_end"),
+        F.max("last").alias("last_window_end"),
     )
 
 
@@ -122,6 +138,8 @@ def alert_sightings(
     """
     copies = length_s // slide_s
     first_end = shift(floor_to("event_time", slide_s), slide_s)
+    # Only the few plates with alerts are placed in windows.
+    readings = readings.join(alerts.select("plate_number").distinct(), "plate_number", "left_semi")
     placed = readings.select(
         "topic", "topic_partition", "msg_offset", "pts_id", "plate_number", "event_time", "speed",
         F.explode(
@@ -135,14 +153,17 @@ def alert_sightings(
     )
 
 
-def repeat_alert_plates(alerts: DataFrame) -> DataFrame:
-    """Plates ranked by how often they alerted: windows, days, the largest sensor list and all sensors seen."""
-    return alerts.groupBy("plate_number").agg(
-        F.count(F.lit(1)).alias("alert_windows"),
-        F.countDistinct(utc_date("window_end")).alias("alert_days"),
-        F.max("totalcount").alias("max_sensors"),
-        F.size(F.array_distinct(F.flatten(F.collect_set(F.split("duplicates", ","))))).cast("long").alias("sensors_seen"),
+def repeat_alert_plates(sets: DataFrame) -> DataFrame:
+    """Plates ranked by how often they alerted (``alert_sets``): windows, days, the largest list and all sensors seen."""
+    windows = sets.groupBy("plate_number", utc_date("window_end").alias("day")).agg(
+        F.count(F.lit(1)).alias("windows"), F.max(F.size("sensors")).alias("largest")
+    )
+    plates = windows.groupBy("plate_number").agg(
+        F.sum("windows").alias("alert_windows"), F.count(F.lit(1)).alias("alert_days"),
+        F.max("largest").cast("long").alias("max_sensors"),
     )
+    sensors = sets.select("plate_number", F.explode("sensors").alias("pts_id")).distinct()
+    return plates.join(sensors.groupBy("plate_number").agg(F.count(F.lit(1)).alias("sensors_seen")), "plate_number")
 
 
 def plate_daily_paths(readings: DataFrame) -> DataFrame:

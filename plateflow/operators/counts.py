@@ -204,3 +204,34 @@ def peak_window_per_sensor(
         F.timestamp_micros(-F.col("best.neg_end")).alias("window_end"),
         F.col("best.total_count").alias("peak_count"),
     )
+
+
+# The sensors' local time: UTC-07:00 without daylight saving.
+SENSOR_ZONE_OFFSET_SECONDS = -7 * 3600
+
+
+def hourly_counts(readings: DataFrame, zone_offset_s: int = SENSOR_ZONE_OFFSET_SECONDS) -> DataFrame:
+    """Readings per sensor, vehicle type and ``hour``, counted in whole local hours since 1970."""
+    hour = F.floor((F.unix_micros("event_time") + F.lit(zone_offset_s * 1_000_000)) / F.lit(3_600_000_000))
+    return readings.groupBy(*KEYS, hour.alias("hour")).agg(F.count(F.lit(1)).alias("sightings"))
+
+
+def hourly_profile(hourly: DataFrame) -> DataFrame:
+    """Mean readings per sensor, vehicle type and hour of day, from ``hourly_counts``.
+
+    The mean is over the days on which the sensor reported anything, so a quiet hour counts as zero and a silent day
+    not at all. The hours before its first and after its last reading are not part of its first and last day.
+    """
+    of_day = F.pmod("hour", F.lit(24))
+    days = hourly.select("pts_id", "hour", F.floor(F.col("hour") / 24).alias("day")).groupBy("pts_id", "day").agg(
+        F.min("hour").alias("first"), F.max("hour").alias("last")
+    )
+    spans = days.groupBy("pts_id").agg(
+        F.count(F.lit(1)).alias("dates"), F.pmod(F.min("first"), F.lit(24)).alias("first_hour"),
+        F.pmod(F.max("last"), F.lit(24)).alias("last_hour"),
+    )
+    profile = hourly.groupBy(*KEYS, of_day.cast("int").alias("hour_of_day")).agg(F.sum("sightings").alias("sightings"))
+    outside = (F.col("hour_of_day") < F.col("first_hour")).cast("long") + (F.col("hour_of_day") > F.col("last_hour")).cast("long")
+    return profile.join(spans, "pts_id").withColumn("days", F.col("dates") - outside).select(
+        *KEYS, "hour_of_day", "sightings", "days", (F.col("sightings") / F.col("days")).alias("mean_sightings")
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plateflow.functions.joins import broadcast_if_small
-from plateflow.functions.time import floor_to, seconds_between, utc_date
+from plateflow.functions.time import floor_to, seconds_between, shift, utc_date
 
 WATERMARK_DELAY_SECONDS = 10
 OUTAGE_SECONDS = 3600
@@ -179,3 +179,36 @@ def restart_pending_offsets(commits: DataFrame, messages: DataFrame, max_broadca
         F.coalesce("pending_messages", F.lit(0)).cast("long").alias("pending_messages"),
         "planned_end",
     )
+
+
+# Offsets that one join key covers when batches are matched with their messages.
+OFFSET_BLOCK = 1000
+
+
+def stream_lag_report(offset_commits: DataFrame, classified: DataFrame, delay_s: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
+    """Per finished micro-batch: messages read, messages rejected, the event-time watermark and its lag.
+
+    A batch is finished when all its partitions are committed. The watermark is the newest accepted event time of
+    this and earlier finished batches of the query, less the delay; the lag is commit time less watermark.
+    """
+    place = ["topic", "topic_partition"]
+    keys = ["query_name", "batch_id"]
+    batches = offset_commits.groupBy(*keys).agg(
+        F.min(F.coalesce("committed", F.lit(False))).alias("finished"), F.max("committed_at").alias("committed_at")
+    ).where("finished").drop("finished")
+    block = F.explode(F.sequence(F.floor(F.col("start_offset") / OFFSET_BLOCK), F.floor((F.col("end_offset") - 1) / OFFSET_BLOCK)))
+    ranges = offset_commits.where("end_offset > start_offset").select(*keys, *place, "start_offset", "end_offset", block.alias("block"))
+    messages = classified.select(
+        *place, "msg_offset", F.floor(F.col("msg_offset") / OFFSET_BLOCK).alias("block"), "reason", "event_time"
+    )
+    read = messages.join(ranges, [*place, "block"]).where("msg_offset >= start_offset AND msg_offset < end_offset")
+    counts = read.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("input_rows"), F.count("reason").alias("rejected_rows"),
+        F.max(F.when(F.col("reason").isNull(), F.col("event_time"))).alias("newest"),
+    )
+    so_far = Window.partitionBy("query_name").orderBy("batch_id")
+    report = batches.join(counts, keys, "left").withColumn("watermark", shift(F.max("newest").over(so_far), -delay_s))
+    return report.select(
+        *keys, F.coalesce("input_rows", F.lit(0)).alias("input_rows"), F.coalesce("rejected_rows", F.lit(0)).alias("rejected_rows"),
+        "watermark", "committed_at", seconds_between("committed_at", "watermark").alias("lag_seconds"),
+    )

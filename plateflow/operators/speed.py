@@ -8,7 +8,7 @@ many readings the sensor sent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plateflow.functions.time import floor_to, seconds_between, sliding_window, utc_date
@@ -97,3 +97,41 @@ def arrival_lag_quantiles(readings: DataFrame, accuracy: int = PERCENTILE_ACCURA
         F.percentile_approx("lag", [0.5, 0.99], accuracy).alias("q"),
         F.max("lag").alias("max_lag"),
     ).select("pts_id", "readings", F.col("q")[0].alias("p50_lag"), F.col("q")[1].alias("p99_lag"), "max_lag")
+
+
+EARTH_RADIUS_KM = 6371.0
+
+
+def placed_sightings(readings: DataFrame, positions: DataFrame) -> DataFrame:
+    """Distinct sightings (plate, sensor, time) at sensors with a valid position, with that position in radians."""
+    valid = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+    places = positions.where(valid).select("pts_id", F.radians("latitude").alias("lat"), F.radians("longitude").alias("lon"))
+    return readings.select("plate_number", "pts_id", "event_time").distinct().join(places, "pts_id")
+
+
+def travel_speed(sightings: DataFrame) -> DataFrame:
+    """Distance, time and speed between neighbouring sightings of a plate at different sensors.
+
+    Sightings are ordered by time, then sensor. A plate's days are ordered by themselves and each takes over the last
+    sighting of the day before, so that a plate read everywhere spreads over many tasks. The speed is null for two
+    sightings at the same instant.
+    """
+    point = F.struct("event_time", "pts_id", "lat", "lon")
+    dated = sightings.select("plate_number", utc_date("event_time").alias("day"), point.alias("to"))
+    days = dated.groupBy("plate_number", "day").agg(F.max("to").alias("last"))
+    before = F.lag("last").over(Window.partitionBy("plate_number").orderBy("day"))
+    within = F.lag("to").over(Window.partitionBy("plate_number", "day").orderBy("to"))
+    steps = dated.withColumn("from", within).join(days.select("plate_number", "day", before.alias("carried")), ["plate_number", "day"])
+    steps = steps.select("plate_number", F.coalesce("from", "carried").alias("from"), "to").where("from.pts_id != to.pts_id")
+    a, b = F.col("from"), F.col("to")
+    half_chord = (
+        F.pow(F.sin((b["lat"] - a["lat"]) / 2), 2)
+        + F.cos(a["lat"]) * F.cos(b["lat"]) * F.pow(F.sin((b["lon"] - a["lon"]) / 2), 2)
+    )
+    distance = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half_chord, F.lit(1.0))))
+    seconds = (F.unix_micros(b["event_time"]) - F.unix_micros(a["event_time"])) / 1_000_000
+    return steps.select(
+        "plate_number", a["pts_id"].alias("from_pts_id"), a["event_time"].alias("from_time"),
+        b["pts_id"].alias("to_pts_id"), b["event_time"].alias("to_time"),
+        distance.alias("distance_km"), seconds.alias("seconds"),
+    ).withColumn("speed_kmh", F.when(F.col("seconds") > 0, F.col("distance_km") * 3600 / F.col("seconds")))

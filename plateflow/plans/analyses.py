@@ -20,6 +20,7 @@ from plateflow.sources.sinks import materialize
 from plateflow.sources.tables import (
     AVERAGE_SPEED_TRAFFIC,
     OFFSET_COMMITS,
+    SENSOR_POSITIONS,
     read_history,
     read_messages,
     read_table,
@@ -49,6 +50,16 @@ def _envelope(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_messages(spark, base_dir).select(*MESSAGE_PLACE, "msg_value", "arrival_time")
 
 
+def _alert_sets(spark: SparkSession, readings_df: DataFrame, time_col: str = "event_time") -> DataFrame:
+    """Plate alerts with their sensors; the topic is parsed once, into panes that both steps then read."""
+    panes = materialize(spark, A.plate_panes(readings_df, time_col))
+    return A.alert_sets(panes, time_col="pane_start")
+
+
+def _plate_alerts(spark: SparkSession, readings_df: DataFrame, time_col: str = "event_time") -> DataFrame:
+    return A.alerts_from_sets(_alert_sets(spark, readings_df, time_col))
+
+
 # ---- decoding -------------------------------------------------------------------------------------------------
 
 
@@ -167,24 +178,24 @@ def plate_sensor_sets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def plate_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.plate_alerts(readings(spark, base_dir))
+    return _plate_alerts(spark, readings(spark, base_dir))
 
 
 def plate_alerts_by_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.plate_alerts(readings(spark, base_dir), time_col="arrival_time")
+    return _plate_alerts(spark, readings(spark, base_dir), time_col="arrival_time")
 
 
 def alert_sensor_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.sensor_pairs(A.plate_alerts(readings(spark, base_dir)))
+    return A.sensor_pairs(_alert_sets(spark, readings(spark, base_dir)))
 
 
 def alert_sightings(spark: SparkSession, base_dir: str) -> DataFrame:
     r = readings(spark, base_dir)
-    return A.alert_sightings(A.plate_alerts(r), r)
+    return A.alert_sightings(materialize(spark, _plate_alerts(spark, r)), r)
 
 
 def repeat_alert_plates(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.repeat_alert_plates(A.plate_alerts(readings(spark, base_dir)))
+    return A.repeat_alert_plates(_alert_sets(spark, readings(spark, base_dir)))
 
 
 def plate_daily_paths(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -211,7 +222,7 @@ def window_traffic_as_of(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF
 
 
 def plate_alert_table(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    return T.plate_alert_table(A.plate_alerts(readings(spark, base_dir)), as_of)
+    return T.plate_alert_table(_plate_alerts(spark, readings(spark, base_dir)), as_of)
 
 
 def plate_alert_as_of(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -267,6 +278,25 @@ def restart_pending_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.restart_pending_offsets(read_table(spark, base_dir, OFFSET_COMMITS), read_messages(spark, base_dir))
 
 
+def sensor_type_hourly_profile(
+    spark: SparkSession, base_dir: str, zone_offset_s: int = C.SENSOR_ZONE_OFFSET_SECONDS
+) -> DataFrame:
+    """Mean sightings per sensor, vehicle type and local hour of day, to plan enforcement shifts."""
+    return C.hourly_profile(materialize(spark, C.hourly_counts(readings(spark, base_dir), zone_offset_s)))
+
+
+def plate_travel_speed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Implied speed of each plate between sensors that saw it one after the other."""
+    sightings = S.placed_sightings(readings(spark, base_dir), read_table(spark, base_dir, SENSOR_POSITIONS))
+    return S.travel_speed(materialize(spark, sightings))
+
+
+def stream_lag_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Input, rejects and watermark lag of every finished micro-batch in the progress log."""
+    classified = classify_messages(_envelope(spark, base_dir))
+    return Q.stream_lag_report(read_table(spark, base_dir, OFFSET_COMMITS), classified)
+
+
 def daily_sensor_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """One report row per sensor and UTC day: sightings, distinct plates, mean speed, alerts and peak window.
 
@@ -280,8 +310,7 @@ def daily_sensor_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.avg("speed").alias("average_speed"),
     )
     alerts = (
-        A.plate_alerts(r)
-        .select(F.explode(F.array_distinct(F.split("duplicates", ","))).alias("pts_id"), "window_end")
+        _alert_sets(spark, r).select(F.explode("sensors").alias("pts_id"), "window_end")
         .groupBy("pts_id", utc_date("window_end").alias("event_date"))
         .agg(F.count(F.lit(1)).alias("alert_windows"))
     )

@@ -50,6 +50,9 @@ JOBS = {
     "batch_progress": analyses.batch_progress,
     "restart_pending_offsets": analyses.restart_pending_offsets,
     "daily_sensor_summary": analyses.daily_sensor_summary,
+    "sensor_type_hourly_profile": analyses.sensor_type_hourly_profile,
+    "plate_travel_speed": analyses.plate_travel_speed,
+    "stream_lag_report": analyses.stream_lag_report,
     "history_backfill_totals": history.history_backfill_totals,
     "history_backfill_window_traffic": history.history_backfill_window_traffic,
     "history_backfill_plate_alerts": history.history_backfill_plate_alerts,

@@ -32,7 +32,7 @@ def _backfill(
 ) -> DataFrame:
     store = KeyedTable(spark, target or new_run_dir(spark, f"backfill_{table}"), key)
     store.seed(read_table(spark, base_dir, table).select(*produced.columns))
-    return store.upsert(produced, base_version=0)
+    return store.upsert(produced)
 
 
 def history_backfill_totals(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
@@ -50,7 +50,8 @@ def history_backfill_window_traffic(spark: SparkSession, base_dir: str, target:
 
 def history_backfill_plate_alerts(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Backfill ``plate_alerts``; old rows with other keys (such as unsorted lists) stay as they are."""
-    produced = T.plate_alert_table(A.plate_alerts(history_readings(spark, base_dir)))
+    panes = materialize(spark, A.plate_panes(history_readings(spark, base_dir)))
+    produced = T.plate_alert_table(A.plate_alerts(panes, time_col="pane_start"))
     return _backfill(spark, base_dir, PLATE_ALERTS, T.PLATE_ALERT_KEY, produced, target)
 
 

@@ -15,12 +15,13 @@ from plateflow.operators import counts as C
 from plateflow.sources.sinks import new_run_dir
 from plateflow.sources.tables import MESSAGES, read_table
 from plateflow.streaming import jobs as J
-from plateflow.streaming.source import file_message_stream, read_message_stream
+from plateflow.streaming.source import file_message_stream, kafka_message_stream, read_message_stream
 
 
 def topic_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The table directory's message topic as a stream (its Parquet file is one delivery)."""
-    return file_message_stream(spark, base_dir, file_glob=f"{MESSAGES}.parquet")
+    """The table directory's message topic as a stream, stored as one Parquet file or as a folder of part files."""
+    # A pattern that fits just this name: a plain path would have to be a folder.
+    return file_message_stream(spark, f"{base_dir.rstrip('/')}/{MESSAGES}.parque[t]")
 
 
 def _append_run(spark: SparkSession, name: str, stream: DataFrame) -> DataFrame:
@@ -82,6 +83,18 @@ def average_speed_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables_job(spark, base_dir, (J.AVERAGE_SPEED_TRAFFIC,), "average_speed_job").table(J.AVERAGE_SPEED_TRAFFIC)
 
 
+def keep_tables_current(
+    spark: SparkSession, base_dir: str, servers: str, state_dir: str, tables: tuple[str, ...] = J.ALL_TABLES
+) -> None:
+    """Read the live topic from Kafka every 5 s and keep the result tables current until stopped.
+
+    ``state_dir`` holds the offsets, state and tables; a restart with the same folder resumes there.
+    """
+    existing = {t: read_table(spark, base_dir, t) for t in tables}
+    job = J.TrafficTablesJob(spark, state_dir, existing, tables)
+    job.start(kafka_message_stream(spark, servers)).awaitTermination()
+
+
 def traffic_stream_all(spark: SparkSession, base_dir: str) -> DataFrame:
     """All four analyses fed from one decoded stream; returns each table's name and row count."""
     job = tables_job(spark, base_dir, J.ALL_TABLES, "traffic_stream_all")

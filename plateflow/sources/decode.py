@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from plateflow.functions.payload import (
     INTEGER_KIND_REGEX,
     JSON_NULL_KIND,
-    MAX_EPOCH_MILLIS,
+    LARGEST_EPOCH_MILLIS,
     NUMBER_KIND_REGEX,
     PAYLOAD_FIELDS,
     PAYLOAD_TIME_PATTERN,
@@ -56,6 +56,31 @@ def _text(name: str) -> Column:
     return F.try_variant_get(_field(name), "$", "string")
 
 
+def _payload_object(text: Column) -> Column:
+    """The fields of a payload that is one JSON object and nothing else, as a map; null for any other text.
+
+    The parser stops at the end of the first value, so the payload is parsed inside an object of its own: text after
+    it either breaks that object or keeps its last field from being read. A field given twice has its last value.
+    """
+    closed = F.concat(F.lit('{"payload":'), text, F.lit(',"end_of_payload":true}'))
+    envelope = F.try_variant_get(F.try_parse_json(closed), "$", "map<string,variant>")
+    payload = F.transform(
+        F.array(envelope),
+        lambda m: F.when(
+            (F.size(m) == 2) & m["end_of_payload"].isNotNull(), F.try_variant_get(m["payload"], "$", "map<string,variant>")
+        ),
+    )[0]
+    # The variant parser refuses repeated fields; the slower reader keeps them all.
+    repeated = F.transform(
+        F.array(F.from_json(closed, "payload map<string,variant>, end_of_payload boolean")),
+        lambda e: F.when(e["end_of_payload"], F.map_entries(e["payload"])),
+    )[0]
+    last = F.filter(
+        repeated, lambda e, i: ~F.exists(F.slice(repeated, i + 2, F.size(repeated)), lambda later: later["key"] == e["key"])
+    )
+    return F.coalesce(payload, F.when(envelope.isNull(), F.map_from_entries(last)))
+
+
 def _absent_or_null(kind: Column) -> Column:
     return kind.isNull() | (kind == F.lit(JSON_NULL_KIND))
 
@@ -77,7 +102,7 @@ def classify_messages(
     text = F.col(value_col).cast("string")
     parsed = messages.select(
         *passthrough,
-        F.when(F.is_valid_utf8(text), F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")).alias(_DOC),
+        F.when(F.is_valid_utf8(text), _payload_object(text)).alias(_DOC),
     )
     fields = parsed.select(
         *passthrough,
@@ -100,6 +125,7 @@ def classify_messages(
         .when(speed_kind.rlike(NUMBER_KIND_REGEX), F.col("_speed_number"))
         .when(speed_kind == F.lit(STRING_KIND), F.expr("try_cast(_speed_text AS DOUBLE)"))
     )
+    speed = F.when(~F.isnan(speed) & (F.abs(speed) != float("inf")), speed)
     time_text = F.col("_time_text")
     from_text = F.when(
         time_text.rlike(PAYLOAD_TIME_REGEX),
@@ -108,7 +134,7 @@ def classify_messages(
     millis = F.col("_time_millis")
     event_time = (
         F.when(_absent_or_null(time_kind), F.col(arrival_col))
-        .when(time_kind.rlike(INTEGER_KIND_REGEX), F.when(F.abs(millis) <= F.lit(MAX_EPOCH_MILLIS), F.timestamp_millis(millis)))
+        .when(time_kind.rlike(INTEGER_KIND_REGEX), F.when(millis.between(-LARGEST_EPOCH_MILLIS, LARGEST_EPOCH_MILLIS), F.timestamp_millis(millis)))
         .when(time_kind == F.lit(STRING_KIND), from_text)
     )
     # The decoded columns of the required payload fields ptsId, plateNumber and vehicleType.

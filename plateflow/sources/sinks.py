@@ -11,12 +11,12 @@ names for lineage cuts and stream state.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plateflow.functions.time import utc_date
 from plateflow.operators.tables import upsert_by_key
@@ -73,7 +73,9 @@ class KeyedTable:
     def latest_version(self) -> int | None:
         if not path_exists(self.spark, self.path):
             return None
-        return self.spark.read.parquet(self.path).agg(F.max("version")).first()[0]
+        # From the folder names, since a snapshot may have no rows.
+        files = self.spark.read.parquet(self.path).inputFiles()
+        return max(int(re.search(r"/version=(\d+)/", file)[1]) for file in files)
 
     def read_version(self, version: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/version={version}")

@@ -16,6 +16,7 @@ TOTAL_TRAFFIC = "total_traffic"
 WINDOW_TRAFFIC = "window_traffic"
 PLATE_ALERTS = "plate_alerts"
 AVERAGE_SPEED_TRAFFIC = "average_speed_traffic"
+SENSOR_POSITIONS = "sensor_positions"
 
 
 def table_path(base_dir: str, name: str) -> str:

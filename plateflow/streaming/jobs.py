@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
 
 from plateflow.functions.time import duration, floor_to, shift, sliding_window
 from plateflow.operators import alerts as A
@@ -90,11 +90,15 @@ def plate_alerts_stream(messages: DataFrame, delay_s: int = WATERMARK_SECONDS) -
 
 def average_speed_stream(messages: DataFrame, delay_s: int = WATERMARK_SECONDS) -> DataFrame:
     """1800 s / 30 s average speed per sensor, emitted once per window when it closes (append mode)."""
-    r = watermarked_readings(messages, delay_s)
-    windows = r.groupBy("pts_id", sliding_window("event_time", S.SPEED_WINDOW_SECONDS, S.SPEED_SLIDE_SECONDS).alias("w"))
-    return windows.agg(F.sum("speed").alias("speed_sum"), F.count(F.lit(1)).alias("reading_count")).select(
+    slide, length = duration(S.SPEED_SLIDE_SECONDS), duration(S.SPEED_WINDOW_SECONDS)
+    sums = [F.sum("speed").alias("speed"), F.sum("reading_count").alias("reading_count")]
+    readings = watermarked_readings(messages, delay_s).withColumn("reading_count", F.lit(1))
+    # One row per sensor and slide goes into the 60 windows it belongs to, not every reading.
+    panes = readings.groupBy("pts_id", F.window("event_time", slide).alias("pane")).agg(*sums)
+    windows = panes.groupBy("pts_id", F.window(F.window_time("pane"), length, slide).alias("w")).agg(*sums)
+    return windows.select(
         "pts_id", F.col("w.end").alias("window_end"), "reading_count",
-        (F.col("speed_sum") / F.col("reading_count")).alias("average_speed"),
+        (F.col("speed") / F.col("reading_count")).alias("average_speed"),
     )
 
 
@@ -114,7 +118,15 @@ EXPIRING_OUTPUT = StructType(
         StructField("total_count", LongType()),
     ]
 )
-EXPIRING_STATE = StructType([StructField("total", LongType()), StructField("last_end_us", LongType())])
+# Total so far, end of the newest interval in it, and the counts of intervals that may still grow.
+EXPIRING_STATE = StructType(
+    [
+        StructField("total", LongType()),
+        StructField("last_end_us", LongType()),
+        StructField("open_ends_us", ArrayType(LongType())),
+        StructField("open_counts", ArrayType(LongType())),
+    ]
+)
 
 
 def _expiring_step(interval_s: int, idle_timeout_s: int):
@@ -122,31 +134,36 @@ def _expiring_step(interval_s: int, idle_timeout_s: int):
     timeout_us = idle_timeout_s * 1_000_000
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        total, last_end = state.get if state.exists else (0, None)
-        starts = pd.concat([b["interval_start_us"] for b in batches])
-        counts = starts.value_counts().sort_index()
-        ends, totals = [], []
-        for start, n in counts.items():
-            end = int(start) + interval_us
+        total, last_end, ends, counts = state.get if state.exists else (0, None, [], [])
+        waiting = dict(zip(ends, counts, strict=True))
+        if not state.hasTimedOut:
+            for batch in batches:
+                for start, n in batch["interval_start_us"].value_counts().items():
+                    waiting[int(start) + interval_us] = waiting.get(int(start) + interval_us, 0) + int(n)
+        watermark_ms = state.getCurrentWatermarkMs()
+        closed = sorted(end for end in waiting if end <= watermark_ms * 1000)
+        totals = []
+        for end in closed:
             if last_end is not None and end - last_end > timeout_us:
                 total = 0
-            total += int(n)
-            last_end = end if last_end is None else max(last_end, end)
-            ends.append(end)
+            total += waiting.pop(end)
+            last_end = end
             totals.append(total)
-        state.update((total, last_end))
-        state.setTimeoutTimestamp((last_end + timeout_us) // 1000)
-        yield pd.DataFrame(
-            {
-                "pts_id": key[0],
-                "vehicle_type": key[1],
-                "window_end": pd.to_datetime(ends, unit="us", utc=True),
-                "total_count": totals,
-            }
-        )
+        if waiting or last_end + timeout_us > watermark_ms * 1000:
+            state.update((total, last_end, list(waiting), list(waiting.values())))
+            due_us = min(waiting) if waiting else last_end + timeout_us
+            state.setTimeoutTimestamp(max(-(-due_us // 1000), watermark_ms + 1))
+        else:
+            state.remove()
+        if closed:
+            yield pd.DataFrame(
+                {
+                    "pts_id": key[0],
+                    "vehicle_type": key[1],
+                    "window_end": pd.to_datetime(closed, unit="us", utc=True),
+                    "total_count": totals,
+                }
+            )
 
     return step
 
@@ -159,8 +176,8 @@ def expiring_totals_stream(
 ) -> DataFrame:
     """Running totals per key in keyed streaming state that expires after ``idle_timeout_s`` without data.
 
-    The state is (total, end of the newest interval); an event-time timeout removes it once the watermark
-    passes the idle limit, so the next reading of the key starts a new total.
+    Readings are counted per interval; an interval is added to the total and emitted once the watermark has passed
+    it, so readings may come in any order within the delay. The state goes once the watermark passes the idle limit.
     """
     r = watermarked_readings(messages, delay_s).select(
         *C.KEYS, "event_time", F.unix_micros(floor_to("event_time", interval_s)).alias("interval_start_us")

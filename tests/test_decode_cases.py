@@ -32,6 +32,14 @@ CASES = {
     "boolean speed": (BASE.replace("55.5", "true"), "bad_speed", None, None, None),
     "iso time": (BASE.replace("2024-07-01 20:00:00", "2024-01-01T00:00:00Z"), "bad_timestamp", None, None, None),
     "day 32": (BASE.replace("2024-07-01 20:00:00", "2024-01-32 00:00:00"), "bad_timestamp", None, None, None),
+    "text after the object": (BASE + " xyz", "malformed_json", None, None, None),
+    "two objects": (BASE + BASE, "malformed_json", None, None, None),
+    "brace too many": (BASE + "}", "malformed_json", None, None, None),
+    "blanks around": (f" {BASE}\n", None, 55.5, None, "PTS_1"),
+    "repeated field": (BASE.replace('"speed":55.5', '"speed":1,"speed":2.5'), None, 2.5, None, "PTS_1"),
+    "quoted nan": (BASE.replace("55.5", '"NaN"'), "bad_speed", None, None, None),
+    "quoted infinity": (BASE.replace("55.5", '"-Infinity"'), "bad_speed", None, None, None),
+    "smallest long as time": (BASE.replace('"2024-07-01 20:00:00"', str(-(2**63))), "bad_timestamp", None, None, None),
     "extra and bad speed": (BASE.replace("55.5", '"fast"').replace("{", '{"lane":2,', 1), "unknown_field", None, None, None),
 }
 
@@ -58,6 +66,13 @@ def test_case(decoded, name):
         assert row["pts_id"] == pts_id
 
 
+def test_epoch_time_after_year_9999(spark):
+    payload = BASE.replace('"2024-07-01 20:00:00"', "300000000000000").encode()
+    df = spark.createDataFrame([(payload, ARRIVAL)], "msg_value binary, arrival_time timestamp")
+    row = classify_messages(df).selectExpr("reason", "unix_millis(event_time) AS millis").first()
+    assert (row.reason, row.millis) == (None, 300000000000000)
+
+
 def test_undecodable_bytes_and_null_values(decoded):
     assert decoded["not utf8"]["reason"] == "malformed_json"
     assert decoded["null value"]["reason"] == "malformed_json"

@@ -8,7 +8,10 @@ import json
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from plateflow.operators.counts import KEYS
+from plateflow.operators.counts import KEYS, interval_counts, totals_with_idle_restart
+from plateflow.plans import analyses, streams
+from plateflow.plans import history as backfills
+from plateflow.sources.decode import decode_readings
 from plateflow.sources.tables import read_messages
 from plateflow.streaming import jobs as J
 from plateflow.streaming.source import ENVELOPE_SCHEMA, file_message_stream
@@ -52,3 +55,55 @@ def test_running_totals_continue_after_restart(spark, tmp_path):
     expected = {(r["pts_id"], r["vehicle_type"]): r["count"] for r in readings(spark, base).groupBy(*KEYS).count().collect()}
     assert final == expected
     assert spark.read.parquet(out).select("batch_id").distinct().count() == 2
+
+
+def test_topic_as_one_file_and_as_part_files(spark, tmp_path):
+    one = data_dir("sf0.001")
+    messages = spark.read.parquet(f"{one}/plate_messages.parquet")
+    messages.repartition(3).write.parquet(str(tmp_path / "plate_messages.parquet"))
+    spark.read.parquet(f"{one}/total_traffic.parquet").write.parquet(str(tmp_path / "total_traffic.parquet"))
+    for job in (streams.message_stream_copy, streams.total_traffic_job):
+        whole, parts = job(spark, one), job(spark, str(tmp_path))
+        assert whole.count() == parts.count() and whole.exceptAll(parts).isEmpty()
+    assert streams.message_stream_copy(spark, str(tmp_path)).count() == messages.count()
+
+
+def test_expiring_totals_out_of_order_and_after_idle_hours(spark, tmp_path):
+    # Out of order within the delay, a quiet key after three hours, and a second key that goes on.
+    deliveries = [
+        ["05:00:11", "05:00:07", "05:00:12"], ["05:00:16", "05:00:08"], ["05:30:00"], ["08:45:00", "08:45:01"],
+        ["08:44:58", "09:00:00"], ["12:00:00"],
+    ]
+    source, out, offset = tmp_path / "source", str(tmp_path / "out"), 0
+    for i, times in enumerate(deliveries):
+        rows = [_message(offset + n, f"2024-01-01 {t}") for n, t in enumerate(times)]
+        offset += len(times)
+        spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1).write.parquet(str(source / str(i)))
+    stream = J.expiring_totals_stream(file_message_stream(spark, str(source), max_files_per_trigger=1))
+    J.start_append(stream, out, str(tmp_path / "checkpoint")).awaitTermination()
+    batch = decode_readings(spark.read.schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", "true").parquet(str(source)))
+    expected = totals_with_idle_restart(interval_counts(batch)).select("window_end", "total_count").collect()
+    got = spark.read.parquet(out).select("window_end", "total_count").collect()
+    last = max(r.window_end for r in expected)  # still open when the stream ends
+    assert sorted(got) == sorted(r for r in expected if r.window_end < last)
+
+
+def test_average_speed_stream_equals_batch_for_closed_windows(spark):
+    base = data_dir("sf0.001")
+    streamed = {(r.pts_id, r.window_end): r for r in streams.average_speed_stream(spark, base).collect()}
+    batch = {(r.pts_id, r.window_end): r for r in analyses.average_speed(spark, base).collect()}
+    assert len(streamed) > 0.9 * len(batch)
+    assert all(abs(r.average_speed - batch[key].average_speed) < 1e-9 for key, r in streamed.items())
+
+
+def test_second_backfill_keeps_rows_of_the_first(spark, tmp_path):
+    source = data_dir("sf0.001")
+    history = spark.read.parquet(f"{source}/sighting_history.parquet")
+    target, tables = str(tmp_path / "target"), []
+    for name, rows in (("a", history.where("pts_id = 'LPR1'")), ("b", history.where("pts_id != 'LPR1'"))):
+        rows.write.parquet(str(tmp_path / name / "sighting_history.parquet"))
+        spark.read.parquet(f"{source}/total_traffic.parquet").limit(0).write.parquet(str(tmp_path / name / "total_traffic.parquet"))
+        tables.append(backfills.history_backfill_totals(spark, str(tmp_path / name), target))
+    both = backfills.history_backfill_totals(spark, str(tmp_path / "b"), target)
+    assert tables[0].count() > 0 and tables[0].exceptAll(both).isEmpty()
+    assert both.count() == tables[1].count() and both.exceptAll(tables[1]).isEmpty()
