@@ -25,7 +25,7 @@ SPLIT_PATTERN = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 # Longer matches are rare and are not kept in a task's cache; the cache starts anew at this many entries.
-CACHED_LENGTH, CACHED_PIECES = 40, 500_000
+CACHED_LENGTH, CACHED_PIECES = 40, 200_000
 
 
 def read_ranks(spark: SparkSession, path: str) -> list[bytes]:

@@ -135,11 +135,11 @@ def identify_language(
     inner = F.struct("*").alias("row")
     given = [
         (F.col(f"`{name}`").cast("string") if name else F.lit(None).cast("string")).alias(alias)
-        for name, alias in ((text, "text"), (declared, "declared"), (host, "host"), (suffix, "suffix"))
+        for name, alias in ((declared, "declared"), (host, "host"), (suffix, "suffix"))
     ]
     kept = [c for c in rows.columns if c.lower() not in ("language", "probability", "accepted")]
-    scored = add_text_evidence(rows.select(inner, *given), model).drop("text")
-    evidence_only = add_text_evidence(rows.select(*given), model).drop("text")
+    scored = add_text_evidence(rows.select(inner, *given), model, f"row.{text}")
+    evidence_only = add_text_evidence(rows.select(F.col(text).alias("text"), *given), model).drop("text")
     priors = written(rows.sparkSession, host_priors(evidence_only, count).toDF("of_host", "of_suffix", "prior"), "host-priors")
     priors = broadcast_if_small(priors, LARGEST_BROADCAST_HOSTS)
     joined = scored.join(priors, F.col("host").eqNullSafe(F.col("of_host")) & F.col("suffix").eqNullSafe(F.col("of_suffix")), "left")

@@ -5,12 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plateflow.sources.sinks import new_run_dir, shared_root
 
+# Bytes of a batch that are worked on at a time, so that a task's memory hardly depends on Spark's batch size.
+PART_BYTES = 4_000_000
+
 
 def add_arrow_columns(
     df: DataFrame, fields: str, prepare: Callable[[], Callable[[pa.RecordBatch], list[pa.Array]]]
@@ -27,16 +31,20 @@ def add_arrow_columns(
 
     def run(batches):
         compute = prepare()
-        for batch in batches:
-            columns = [*(batch.column(i) for i in kept), *compute(batch)]
-            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+        for whole in batches:
+            rows = max(1, whole.num_rows * PART_BYTES // max(whole.nbytes, 1))
+            for batch in (whole.slice(at, rows) for at in range(0, whole.num_rows, rows)):
+                columns = [*(batch.column(i) for i in kept), *compute(batch)]
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return df.mapInArrow(run, schema)
 
 
 def utf8(batch: pa.RecordBatch, name: str) -> list[bytes | None]:
-    """The UTF-8 bytes of a string column, null as ``None``."""
-    column = batch.column(batch.schema.get_field_index(name))
+    """The UTF-8 bytes of a string column, or of a field in a struct column (``struct.field``), null as ``None``."""
+    outer, _, inner = name.partition(".")
+    column = batch.column(batch.schema.get_field_index(outer if inner else name))
+    column = pc.struct_field(column, [inner]) if inner else column
     return column.cast(pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()).to_pylist()
 
 
