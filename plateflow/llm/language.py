@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plateflow.functions.joins import broadcast_if_small
-from plateflow.llm.rows import add_arrow_columns, utf8, written
+from plateflow.llm.rows import add_arrow_columns, parts_of, utf8, written
 
 # Letters in lower case; everything else parts words. Non-ASCII bytes count as letters.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
@@ -56,7 +56,7 @@ def fit_trigrams(labelled: DataFrame, text: str, language: str, rows: int = FIT_
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(stride)) == 0)
 
     def count(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts_of(whole)):
             names, codes = np.unique(batch["language"].to_pylist(), return_inverse=True)
             bucket, row = trigrams(utf8(batch, "text"))
             pairs, times = np.unique(codes[row] * BUCKETS + bucket.astype(np.int64), return_counts=True)

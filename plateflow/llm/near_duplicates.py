@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from plateflow.llm.components import connected_components
 from plateflow.llm.hashes import PrefixHashes, mixed
-from plateflow.llm.rows import utf8, with_row_key, written
+from plateflow.llm.rows import parts_of, utf8, with_row_key, written
 
 SHINGLE_WORDS = 5
 ROWS, COLLECTION = 2, 8
-# Texts hashed at a time, and the shingles of a candidate group that one task compares.
-SKETCHED_TEXTS, BLOCK_SHINGLES = 1_000, 3_000_000
+# Shingles of a candidate group that one task compares.
+BLOCK_SHINGLES = 1_000_000
 _U = np.uint64
 
 
@@ -72,8 +72,7 @@ def sketch(texts: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for at in range(0, batch.num_rows, SKETCHED_TEXTS):
-                part = batch.slice(at, SKETCHED_TEXTS)
+            for part in parts_of(batch):
                 shingles, counts = unique_shingles(utf8(part, "text"))
                 full = np.flatnonzero(counts)
                 starts = (counts.cumsum() - counts)[full]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plateflow.llm.hashes import PrefixHashes, mixed
-from plateflow.llm.rows import add_arrow_columns, utf8, with_row_key, written
+from plateflow.llm.rows import add_arrow_columns, parts_of, utf8, with_row_key, written
 
 LENGTH = 100
 # Bytes of the k-grams whose smallest hash files a string. Strings under very common keys are filed once more by
@@ -262,7 +262,7 @@ def repeated_strings(rows: np.ndarray, places: np.ndarray, keys: np.ndarray, par
     for size in (GRAM, LONG_GRAM):
         chosen = np.flatnonzero(gram == size)
         grams = hashes.grams(size)
-        for some in np.array_split(chosen, len(chosen) // 10_000 + 1):
+        for some in np.array_split(chosen, len(chosen) // 5_000 + 1):
             last = (begins + lengths - 1)[some]
             anchor[some] = last + grams[last[:, None] + np.arange(LENGTH - size + 1)].argmin(axis=1)
     part = np.repeat(np.arange(len(parts)), lengths)
@@ -276,7 +276,7 @@ def repeated_strings(rows: np.ndarray, places: np.ndarray, keys: np.ndarray, par
     a, b = ranked[:-1], ranked[1:]
     near = np.flatnonzero((group[a] == group[b]) & (hashes.ranges(start[a], start[a] + LENGTH) == hashes.ranges(start[b], start[b] + LENGTH)))
     equal = np.zeros(len(near), bool)
-    for some in np.array_split(np.arange(len(near)), len(near) // 100_000 + 1):
+    for some in np.array_split(np.arange(len(near)), len(near) // 10_000 + 1):
         span = np.arange(LENGTH)
         left, right = start[a[near[some]]][:, None] + span, start[b[near[some]]][:, None] + span
         equal[some] = (hashes.data[left] == hashes.data[right]).all(axis=1)
@@ -298,7 +298,7 @@ def compare_parts(texts: DataFrame, partial: DataFrame) -> DataFrame:
     wanted = partial.groupBy("row_key").agg(F.collect_list(F.struct("key", "start")).alias("wanted"))
 
     def fetch(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts_of(whole)):
             out = []
             for row, text, runs in zip(batch["row_key"].to_pylist(), utf8(batch, "text"), batch["wanted"], strict=True):
                 for run in runs.as_py():

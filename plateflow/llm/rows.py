@@ -16,6 +16,12 @@ from plateflow.sources.sinks import new_run_dir, shared_root
 PART_BYTES = 4_000_000
 
 
+def parts_of(batch: pa.RecordBatch):
+    """The batch in slices of about ``PART_BYTES``."""
+    rows = max(1, batch.num_rows * PART_BYTES // max(batch.nbytes, 1))
+    return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
 def add_arrow_columns(
     df: DataFrame, fields: str, prepare: Callable[[], Callable[[pa.RecordBatch], list[pa.Array]]]
 ) -> DataFrame:
@@ -31,11 +37,9 @@ def add_arrow_columns(
 
     def run(batches):
         compute = prepare()
-        for whole in batches:
-            rows = max(1, whole.num_rows * PART_BYTES // max(whole.nbytes, 1))
-            for batch in (whole.slice(at, rows) for at in range(0, whole.num_rows, rows)):
-                columns = [*(batch.column(i) for i in kept), *compute(batch)]
-                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+        for batch in (part for whole in batches for part in parts_of(whole)):
+            columns = [*(batch.column(i) for i in kept), *compute(batch)]
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return df.mapInArrow(run, schema)
 
