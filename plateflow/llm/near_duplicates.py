@@ -8,6 +8,8 @@ their full shingle sets decide.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from plateflow.llm.components import connected_components
 from plateflow.llm.hashes import PrefixHashes, mixed
-from plateflow.llm.rows import parts_of, utf8, with_row_key, written
+from plateflow.llm.rows import PART_BYTES, parts_of, utf8, with_row_key, written
 
 SHINGLE_WORDS = 5
 ROWS, COLLECTION = 2, 8
@@ -58,13 +60,22 @@ def table_keys(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def unique_shingles(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingle hashes of each text, sorted, one text after the other, and how many each has."""
-    shingles, counts = shingle_hashes(texts)
-    text = np.repeat(np.arange(len(counts)), counts)
-    order = np.lexsort((shingles, text))
-    shingles, text = shingles[order], text[order]
-    new = np.append(True, (shingles[1:] != shingles[:-1]) | (text[1:] != text[:-1]))[: len(text)]
-    return shingles[new], np.bincount(text[new], minlength=len(texts))
+    """The distinct shingle hashes of each text, sorted, one text after the other, and how many each has.
+
+    Works on about ``PART_BYTES`` of text at a time, since hashing takes many times the memory of its result.
+    """
+    ends = np.cumsum([len(text or b"") for text in texts], dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ends // PART_BYTES, prepend=0))
+    found = []
+    for start, end in pairwise([0, *cuts[cuts > 0].tolist(), len(texts)]):
+        shingles, counts = shingle_hashes(texts[start:end])
+        text = np.repeat(np.arange(len(counts)), counts)
+        order = np.lexsort((shingles, text))
+        shingles, text = shingles[order], text[order]
+        new = np.append(True, (shingles[1:] != shingles[:-1]) | (text[1:] != text[:-1]))[: len(text)]
+        found.append((shingles[new], np.bincount(text[new], minlength=end - start)))
+    shingles, counts = zip(*found, strict=True)
+    return np.concatenate(shingles), np.concatenate(counts)
 
 
 def sketch(texts: DataFrame) -> DataFrame:

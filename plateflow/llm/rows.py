@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from plateflow.sources.sinks import new_run_dir, shared_root
 
 # Bytes of a batch that are worked on at a time, so that a task's memory hardly depends on Spark's batch size.
-PART_BYTES = 4_000_000
+PART_BYTES = 1_000_000
 
 
 def parts_of(batch: pa.RecordBatch):
