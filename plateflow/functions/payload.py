@@ -18,6 +18,10 @@ PAYLOAD_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 PAYLOAD_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 PAYLOAD_ZONE_OFFSET = "-07:00"
 
+# UTC timestamps that some firmware sends instead; only the recovery of rejected payloads reads them.
+ISO_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ssXXX"
+ISO_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
+
 # Rejection reasons, in the order they are checked; a payload is reported with the first that applies.
 REJECT_REASONS = ("malformed_json", "unknown_field", "missing_key", "bad_speed", "bad_timestamp")
 

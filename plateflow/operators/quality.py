@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plateflow.functions.joins import broadcast_if_small
 from plateflow.functions.time import floor_to, seconds_between, shift, utc_date
+from plateflow.sources.decode import READING_COLUMNS
 
+# Unicode White_Space as a regular expression.
+WHITE_SPACE = r"\p{IsWhite_Space}"
 WATERMARK_DELAY_SECONDS = 10
 OUTAGE_SECONDS = 3600
 
@@ -26,13 +29,35 @@ def reject_reason_counts(classified: DataFrame) -> DataFrame:
     ).where(F.col("reason").isNotNull())
 
 
+def payload_digest() -> Column:
+    """The message value's SHA-256 digest, in binary."""
+    return F.unhex(F.sha2("msg_value", 256)).alias("payload_digest")
+
+
+def clean_sightings(classified: DataFrame) -> DataFrame:
+    """One row per true sighting, from classified messages that still have ``msg_key`` and ``msg_value``.
+
+    Messages of a partition with the same key and value are retries: the first stays and ``copies`` counts them.
+    Vehicle types lose outer white space and become lower case; plates lose all white space and become upper case.
+    """
+    reading = F.struct("msg_offset", *READING_COLUMNS)
+    sightings = classified.where(F.col("reason").isNull()).groupBy(
+        "topic", "topic_partition", "msg_key", payload_digest()
+    ).agg(F.min(reading).alias("first"), F.count(F.lit(1)).alias("copies"))
+    return sightings.select("topic", "topic_partition", "first.*", "copies").withColumns({
+        "vehicle_type": F.lower(F.regexp_replace("vehicle_type", rf"^{WHITE_SPACE}+|{WHITE_SPACE}+\z", "")),
+        "plate_number": F.upper(F.regexp_replace("plate_number", WHITE_SPACE, "")),
+    })
+
+
 def retried_messages(messages: DataFrame) -> DataFrame:
     """Producer retries: the same key and value delivered more than once to the same partition.
 
-    Values are compared byte for byte; a null key groups with other null keys.
+    Values are compared by their SHA-256 digests, so that payloads are not shuffled; a null key groups with other
+    null keys.
     """
     candidates = messages.where(F.col("msg_value").isNotNull() & (F.length("msg_value") > 0))
-    groups = candidates.groupBy("topic", "topic_partition", "msg_key", "msg_value").agg(
+    groups = candidates.groupBy("topic", "topic_partition", "msg_key", payload_digest()).agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("msg_offset").alias("first_offset"),
         F.max("msg_offset").alias("last_offset"),

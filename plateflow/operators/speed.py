@@ -8,7 +8,7 @@ many readings the sensor sent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plateflow.functions.time import floor_to, seconds_between, sliding_window, utc_date
@@ -100,6 +100,8 @@ def arrival_lag_quantiles(readings: DataFrame, accuracy: int = PERCENTILE_ACCURA
 
 
 EARTH_RADIUS_KM = 6371.0
+# A plate not seen for longer than this has ended its trip.
+TRIP_GAP_SECONDS = 3600
 
 
 def placed_sightings(readings: DataFrame, positions: DataFrame) -> DataFrame:
@@ -109,29 +111,54 @@ def placed_sightings(readings: DataFrame, positions: DataFrame) -> DataFrame:
     return readings.select("plate_number", "pts_id", "event_time").distinct().join(places, "pts_id")
 
 
-def travel_speed(sightings: DataFrame) -> DataFrame:
-    """Distance, time and speed between neighbouring sightings of a plate at different sensors.
+def neighbouring_sightings(sightings: DataFrame) -> DataFrame:
+    """``plate_number`` with neighbouring sightings ``from`` and ``to`` at different sensors, each a struct.
 
     Sightings are ordered by time, then sensor. A plate's days are ordered by themselves and each takes over the last
-    sighting of the day before, so that a plate read everywhere spreads over many tasks. The speed is null for two
-    sightings at the same instant.
+    sighting of the day before, so that a plate read everywhere spreads over many tasks.
     """
-    point = F.struct("event_time", "pts_id", "lat", "lon")
+    place = [c for c in sightings.columns if c not in ("plate_number", "event_time", "pts_id")]
+    point = F.struct("event_time", "pts_id", *place)
     dated = sightings.select("plate_number", utc_date("event_time").alias("day"), point.alias("to"))
     days = dated.groupBy("plate_number", "day").agg(F.max("to").alias("last"))
     before = F.lag("last").over(Window.partitionBy("plate_number").orderBy("day"))
     within = F.lag("to").over(Window.partitionBy("plate_number", "day").orderBy("to"))
     steps = dated.withColumn("from", within).join(days.select("plate_number", "day", before.alias("carried")), ["plate_number", "day"])
-    steps = steps.select("plate_number", F.coalesce("from", "carried").alias("from"), "to").where("from.pts_id != to.pts_id")
+    return steps.select("plate_number", F.coalesce("from", "carried").alias("from"), "to").where("from.pts_id != to.pts_id")
+
+
+def _seconds_apart() -> Column:
+    return (F.unix_micros("to.event_time") - F.unix_micros("from.event_time")) / 1_000_000
+
+
+def travel_speed(sightings: DataFrame) -> DataFrame:
+    """Distance, time and speed between neighbouring sightings of a plate at different sensors.
+
+    The speed is null for two sightings at the same instant.
+    """
     a, b = F.col("from"), F.col("to")
     half_chord = (
         F.pow(F.sin((b["lat"] - a["lat"]) / 2), 2)
         + F.cos(a["lat"]) * F.cos(b["lat"]) * F.pow(F.sin((b["lon"] - a["lon"]) / 2), 2)
     )
     distance = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half_chord, F.lit(1.0))))
-    seconds = (F.unix_micros(b["event_time"]) - F.unix_micros(a["event_time"])) / 1_000_000
-    return steps.select(
+    return neighbouring_sightings(sightings).select(
         "plate_number", a["pts_id"].alias("from_pts_id"), a["event_time"].alias("from_time"),
         b["pts_id"].alias("to_pts_id"), b["event_time"].alias("to_time"),
-        distance.alias("distance_km"), seconds.alias("seconds"),
+        distance.alias("distance_km"), _seconds_apart().alias("seconds"),
     ).withColumn("speed_kmh", F.when(F.col("seconds") > 0, F.col("distance_km") * 3600 / F.col("seconds")))
+
+
+def sensor_travel_times(sightings: DataFrame, longest_s: int = TRIP_GAP_SECONDS) -> DataFrame:
+    """Passages and their median duration per sensor pair, direction and UTC hour of arrival.
+
+    ``sightings`` holds distinct (plate, sensor, time) rows. A gap of more than ``longest_s`` ends a trip; two
+    sightings at the same instant are no passage.
+    """
+    passages = neighbouring_sightings(sightings).select(
+        F.col("from.pts_id").alias("from_pts_id"), F.col("to.pts_id").alias("to_pts_id"),
+        F.col("to.event_time").alias("arrived"), _seconds_apart().alias("seconds"),
+    ).where((F.col("seconds") > 0) & (F.col("seconds") <= longest_s))
+    return passages.groupBy("from_pts_id", "to_pts_id", floor_to("arrived", 3600).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("passages"), F.median("seconds").alias("median_seconds")
+    )

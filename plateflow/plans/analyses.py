@@ -291,6 +291,12 @@ def plate_travel_speed(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.travel_speed(materialize(spark, sightings))
 
 
+def sensor_travel_times(spark: SparkSession, base_dir: str, longest_s: int = S.TRIP_GAP_SECONDS) -> DataFrame:
+    """Hourly travel times from each sensor to the next one that vehicles reach."""
+    sightings = readings(spark, base_dir).select("plate_number", "pts_id", "event_time").distinct()
+    return S.sensor_travel_times(materialize(spark, sightings), longest_s)
+
+
 def stream_lag_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Input, rejects and watermark lag of every finished micro-batch in the progress log."""
     classified = classify_messages(_envelope(spark, base_dir))

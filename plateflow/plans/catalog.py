@@ -52,7 +52,10 @@ JOBS = {
     "daily_sensor_summary": analyses.daily_sensor_summary,
     "sensor_type_hourly_profile": analyses.sensor_type_hourly_profile,
     "plate_travel_speed": analyses.plate_travel_speed,
+    "sensor_travel_times": analyses.sensor_travel_times,
     "stream_lag_report": analyses.stream_lag_report,
+    "recover_rejected_readings": history.recover_rejected_readings,
+    "clean_sightings": history.clean_sightings,
     "history_backfill_totals": history.history_backfill_totals,
     "history_backfill_window_traffic": history.history_backfill_window_traffic,
     "history_backfill_plate_alerts": history.history_backfill_plate_alerts,

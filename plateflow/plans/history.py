@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plateflow.operators import alerts as A
 from plateflow.operators import counts as C
+from plateflow.operators import quality as Q
 from plateflow.operators import speed as S
 from plateflow.operators import tables as T
 from plateflow.plans.analyses import history_readings
-from plateflow.sources.decode import classify_messages
+from plateflow.sources.decode import classify_messages, recovered_readings, rejected_readings
 from plateflow.sources.sinks import KeyedTable, land_readings, materialize, new_run_dir
 from plateflow.sources.tables import (
     AVERAGE_SPEED_TRAFFIC,
@@ -66,3 +67,27 @@ def land_decoded_readings(spark: SparkSession, base_dir: str, target: str | None
     root = target or new_run_dir(spark, "landed_readings")
     classified = classify_messages(read_messages(spark, base_dir))
     return land_readings(spark, classified, f"{root}/readings", f"{root}/quarantine")
+
+
+def recover_rejected_readings(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Win back usable readings of rejected payloads, such as those of sensors whose firmware adds a field.
+
+    They join the readings landed under ``target``; payloads that stay unusable go to ``still_rejected`` there, which
+    replaces the strict quarantine. Reruns add nothing. Returns the recovered readings.
+    """
+    root = target or new_run_dir(spark, "landed_readings")
+    messages = read_messages(spark, base_dir)
+    land_readings(spark, classify_messages(messages, lenient=True), f"{root}/readings", f"{root}/still_rejected")
+    return recovered_readings(rejected_readings(messages))
+
+
+def clean_sightings(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Write one table of true sightings for later analyses and return it as read back.
+
+    Recovered readings are included, producer retries count once, and types and plates are spelt uniformly.
+    ``target`` must not exist yet.
+    """
+    path = target or new_run_dir(spark, "clean_sightings")
+    sightings = Q.clean_sightings(classify_messages(read_messages(spark, base_dir), lenient=True))
+    sightings.write.parquet(path)
+    return spark.read.schema(sightings.schema).parquet(path)

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from plateflow.functions.payload import (
     INTEGER_KIND_REGEX,
+    ISO_TIME_PATTERN,
+    ISO_TIME_REGEX,
     JSON_NULL_KIND,
     LARGEST_EPOCH_MILLIS,
     NUMBER_KIND_REGEX,
@@ -86,12 +88,13 @@ def _absent_or_null(kind: Column) -> Column:
 
 
 def classify_messages(
-    messages: DataFrame, value_col: str = "msg_value", arrival_col: str = "arrival_time"
+    messages: DataFrame, value_col: str = "msg_value", arrival_col: str = "arrival_time", lenient: bool = False
 ) -> DataFrame:
     """All messages with the decoded reading columns, ``speed_reported``, ``time_reported`` and ``reason``.
 
     ``reason`` is null for a message that decodes, else the first failing check: ``malformed_json``,
     ``unknown_field``, ``missing_key``, ``bad_speed`` or ``bad_timestamp``. Works on batch and streaming frames.
+    ``lenient`` ignores unknown fields and also reads ISO timestamps in UTC (``2024-01-31T12:00:00Z``).
 
     Three projections: parse each value once into a VARIANT map, read every field's kind and value once, then
     derive the reading and the reason from those plain columns. The result passes through a one-row ``inline``
@@ -131,6 +134,9 @@ def classify_messages(
         time_text.rlike(PAYLOAD_TIME_REGEX),
         F.try_to_timestamp(F.concat(time_text, F.lit(" " + PAYLOAD_ZONE_OFFSET)), F.lit(PAYLOAD_TIME_PATTERN + " XXX")),
     )
+    if lenient:
+        iso = F.when(time_text.rlike(ISO_TIME_REGEX), F.try_to_timestamp(time_text, F.lit(ISO_TIME_PATTERN)))
+        from_text = F.coalesce(from_text, iso)
     millis = F.col("_time_millis")
     event_time = (
         F.when(_absent_or_null(time_kind), F.col(arrival_col))
@@ -150,7 +156,7 @@ def classify_messages(
     )
     reason = (
         F.when(F.col("_malformed"), F.lit("malformed_json"))
-        .when(F.col("_unknown"), F.lit("unknown_field"))
+        .when(F.lit(not lenient) & F.col("_unknown"), F.lit("unknown_field"))
         .when(F.col("_missing_key"), F.lit("missing_key"))
         .when(F.col("speed").isNull(), F.lit("bad_speed"))
         .when(F.col("event_time").isNull(), F.lit("bad_timestamp"))
@@ -186,3 +192,15 @@ def decode_readings(messages: DataFrame, with_flags: bool = False) -> DataFrame:
 def rejected_readings(messages: DataFrame) -> DataFrame:
     """The messages that do not decode, each with the first reason it fails."""
     return rejected(classify_messages(messages.select(*MESSAGE_PLACE, "msg_value", "arrival_time")))
+
+
+def recovered_readings(rejects: DataFrame) -> DataFrame:
+    """Readings won back from ``rejected_readings`` by lenient decoding, with the ``reason`` they were refused for.
+
+    Sensors whose firmware adds a field or sends ISO timestamps lose no sightings; all other checks still hold.
+    """
+    messages = rejects.where(F.col("reason").isin("unknown_field", "bad_timestamp")).select(
+        *MESSAGE_PLACE, F.col("payload").alias("msg_value"), "arrival_time", F.col("reason").alias("refused_for")
+    )
+    again = classify_messages(messages, lenient=True).where(F.col("reason").isNull())
+    return again.select(*DECODED_COLUMNS, F.col("refused_for").alias("reason"))

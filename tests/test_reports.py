@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from plateflow.operators import alerts, counts, quality, speed
+from plateflow.sources.decode import classify_messages, recovered_readings, rejected_readings
 
 T = dt.datetime(2024, 1, 1, 12, 0, tzinfo=dt.timezone.utc)  # 05:00 local time
 
@@ -50,3 +51,27 @@ def test_sensor_id_with_a_comma_is_one_sensor(spark):
     sets = alerts.alert_sets(_readings(spark, [("A,B", "x", 0), ("C", "x", 0)]))
     assert {(r.sensor_a, r.sensor_b) for r in alerts.sensor_pairs(sets).collect()} == {("A,B", "C")}
     assert alerts.repeat_alert_plates(sets).first().sensors_seen == 2
+
+
+def test_sensor_travel_times(spark):
+    rows = _readings(spark, [("A", "x", 0), ("B", "x", 0.25), ("A", "y", 0), ("B", "y", 0.5), ("A", "y", 1.5), ("B", "y", 2.6), ("C", "z", 0), ("D", "z", 0)])
+    found = speed.sensor_travel_times(rows).collect()
+    assert {(r.from_pts_id, r.to_pts_id, r.passages, r.median_seconds) for r in found} == {("A", "B", 2, 1350.0), ("B", "A", 1, 3600.0)}
+
+
+def test_recovered_and_clean_sightings(spark):
+    # Made-up payloads: an extra field, ISO time, a retry, an impossible ISO date, a missing plate beside an extra field.
+    def payload(plate='"ab 1\u2003"', more="", time="2024-01-01 05:00:00"):
+        return f'{{"ptsId":"A","plateNumber":{plate},"vehicleType":"\u00a0Car\\n","timestamp":"{time}"{more}}}'.encode()
+
+    values = [
+        payload(), payload(), payload(more=',"lane":{"a":[1]}'), payload(time="2024-01-01T12:00:00Z"),
+        payload(time="2024-13-01T12:00:00Z"), payload(plate="null", more=',"lane":1'), None, b"{",
+    ]
+    rows = [(None, value, "t", 0, at, T) for at, value in enumerate(values)]
+    messages = spark.createDataFrame(rows, "msg_key binary, msg_value binary, topic string, topic_partition int, msg_offset long, arrival_time timestamp")
+    found = recovered_readings(rejected_readings(messages)).collect()
+    assert {(r.msg_offset, r.reason) for r in found} == {(2, "unknown_field"), (3, "bad_timestamp")}
+    assert len({r.event_time for r in found}) == 1
+    clean = quality.clean_sightings(classify_messages(messages, lenient=True)).collect()
+    assert {(r.msg_offset, r.copies, r.plate_number, r.vehicle_type) for r in clean} == {(0, 2, "AB1", "car"), (2, 1, "AB1", "car"), (3, 1, "AB1", "car")}
