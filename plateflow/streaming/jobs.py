@@ -20,7 +20,8 @@ Two families:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.util import inheritable_thread_target
 
 from plateflow.functions.time import duration, floor_to, shift, sliding_window
 from plateflow.operators import alerts as A
@@ -411,6 +413,8 @@ class TrafficTablesJob:
         self.tables = tuple(tables)
         self.existing = existing
         self._delta_schemas: dict[str, StructType] = {}
+        self._snapshots: dict[str, set[int]] = {}
+        self._seeded: set[str] = set()
 
     @property
     def checkpoint(self) -> str:
@@ -426,64 +430,72 @@ class TrafficTablesJob:
     def compacted_dir(self, table: str) -> str:
         return f"{self.state_dir}/compacted/{table}"
 
-    def process_batch(self, batch: DataFrame, batch_id: int, publish: bool = True) -> None:
+    def _for_each_table(self, step: Callable[[str], None]) -> None:
+        """Run ``step`` for all tables at once, since each one's Spark jobs are small and need no other table's."""
+        with ThreadPoolExecutor(len(self.tables)) as pool:
+            # Each thread gets its own copy of the stream's job properties, so that stopping the query stops its jobs.
+            for done in [pool.submit(inheritable_thread_target(self.spark)(step), table) for table in self.tables]:
+                done.result()
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Decode one micro-batch once, quarantine its rejects, add its pane deltas, refresh the tables."""
         classified = classify_messages(spread_over_cores(self.spark, batch)).persist()
+
+        def write_delta(table: str) -> None:
+            delta = pane_deltas(accepted(classified), table)
+            self._delta_schemas[table] = delta.schema
+            delta.write.mode("overwrite").parquet(self._batch_dir(self.delta_dir(table), batch_id))
+
         try:
-            rejected(classified).write.mode("overwrite").parquet(f"{self.quarantine_dir}/batch_id={batch_id}")
-            readings = accepted(classified)
-            for table in self.tables:
-                delta = pane_deltas(readings, table)
-                self._delta_schemas[table] = delta.schema
-                delta.write.mode("overwrite").parquet(f"{self.delta_dir(table)}/batch_id={batch_id}")
+            rejected(classified).write.mode("overwrite").parquet(self._batch_dir(self.quarantine_dir, batch_id))
+            self._for_each_table(write_delta)
         finally:
             classified.unpersist()
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
-            self.compact(batch_id)
-        if publish:
-            self.publish(batch_id)
-
-    def _reader(self, table: str, partition: str):
-        schema = self._delta_schemas.get(table)
-        if schema is None:
-            return self.spark.read
-        return self.spark.read.schema(StructType(schema.fields + [StructField(partition, LongType())]))
-
-    def _latest_compaction(self, table: str, upto_batch: int | None) -> int | None:
-        return self._latest_mark(self.compacted_dir(table), upto_batch)
-
-    def _latest_mark(self, path: str, upto_batch: int | None) -> int | None:
-        if not path_exists(self.spark, path):
-            return None
-        marks = self.spark.read.parquet(path).select("upto").distinct()
-        if upto_batch is not None:
-            marks = marks.where(F.col("upto") <= upto_batch)
-        return marks.agg(F.max("upto")).first()[0]
-
-    def all_deltas(self, table: str, upto_batch: int | None = None) -> DataFrame:
-        """The window state: the newest compaction plus the deltas of later batches (older folders are pruned)."""
-        deltas = self._reader(table, "batch_id").parquet(self.delta_dir(table))
-        if upto_batch is not None:
-            deltas = deltas.where(F.col("batch_id") <= upto_batch)
-        done = self._latest_compaction(table, upto_batch)
-        if done is None:
-            return deltas.drop("batch_id")
-        base = self._reader(table, "upto").parquet(self.compacted_dir(table)).where(F.col("upto") == done)
-        return base.drop("upto").unionByName(deltas.where(F.col("batch_id") > done).drop("batch_id"))
-
-    def compact(self, batch_id: int) -> None:
-        """Merge the state and the change sets up to the previous batch into compacted snapshots.
-
-        Deterministic, so a retried batch rewrites the same snapshots; later reads prune older folders.
+            self._for_each_table(lambda table: self.compact(table, batch_id - 1))
+        self._for_each_table(lambda table: self.publish(table, batch_id))
+
+    @staticmethod
+    def _batch_dir(path: str, batch_id: int) -> str:
+        return f"{path}/batch_id={batch_id}"
+
+    def _newest_snapshot(self, path: str, before: int | None = None) -> int | None:
+        """The last batch in the newest snapshot of ``path``, or in the newest that ends before batch ``before``.
+
+        The folder is listed once per job; later snapshots are the job's own.
+        """
+        if path not in self._snapshots:
+            found = self.spark.read.parquet(path).select("upto").distinct().collect() if path_exists(self.spark, path) else []
+            self._snapshots[path] = {row["upto"] for row in found}
+        return max((upto for upto in self._snapshots[path] if before is None or upto < before), default=None)
+
+    def _later_batches(self, path: str, snapshot: int | None, last: int) -> list[str]:
+        """The folders of the batches after ``snapshot`` up to ``last``, named without listing ``path``."""
+        return [self._batch_dir(path, n) for n in range(0 if snapshot is None else snapshot + 1, last + 1)]
+
+    def window_state(self, table: str, last: int) -> DataFrame:
+        """The pane deltas up to batch ``last``: the newest snapshot that ends before it, and the batches since."""
+        done = self._newest_snapshot(self.compacted_dir(table), last)
+        folders = self._later_batches(self.delta_dir(table), done, last)
+        if done is not None:
+            folders.append(f"{self.compacted_dir(table)}/upto={done}")
+        return self.spark.read.schema(self._delta_schemas[table]).parquet(*folders)
+
+    def compact(self, table: str, last: int) -> None:
+        """Merge the state and the change sets up to batch ``last`` into snapshots.
+
+        They are made from earlier snapshots only, so a repeated batch rewrites them without reading them.
         """
-        upto = batch_id - 1
-        for table in self.tables:
-            merged = merge_deltas(self.all_deltas(table, upto), table)
-            order = "window_end" if table == TOTAL_TRAFFIC else "pane_start"
-            merged.sortWithinPartitions(order).write.mode("overwrite").parquet(f"{self.compacted_dir(table)}/upto={upto}")
-            if path_exists(self.spark, self.changes_dir(table)):
-                current = self.current_rows(table, upto)
-                current.write.mode("overwrite").parquet(f"{self.compacted_dir(table)}-changes/upto={upto}")
+        order = "window_end" if table == TOTAL_TRAFFIC else "pane_start"
+        merged = merge_deltas(self.window_state(table, last), table).sortWithinPartitions(order)
+        for path, rows in (
+            (self.compacted_dir(table), merged), (self.compacted_changes_dir(table), self.current_rows(table, last))
+        ):
+            rows.write.mode("overwrite").parquet(f"{path}/upto={last}")
+            self._snapshots[path].add(last)
+
+    def compacted_changes_dir(self, table: str) -> str:
+        return f"{self.compacted_dir(table)}-changes"
 
     def changes_dir(self, table: str) -> str:
         return f"{self.state_dir}/changes/{table}"
@@ -493,36 +505,33 @@ class TrafficTablesJob:
 
     def seed(self, table: str) -> DataFrame:
         """The table as it was when the job took it over, written once so that restarts see the same rows."""
-        path = self.seed_dir(table)
-        if not path_exists(self.spark, path):
-            self.existing[table].select(*TABLE_COLUMNS[table]).write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        path, rows = self.seed_dir(table), self.existing[table].select(*TABLE_COLUMNS[table])
+        if table not in self._seeded and not path_exists(self.spark, path):
+            rows.write.mode("overwrite").parquet(path)
+        self._seeded.add(table)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
-    def publish(self, batch_id: int) -> None:
+    def publish(self, table: str, batch_id: int) -> None:
         """Recompute the table groups this batch touched and write them as the batch's change set."""
-        for table in self.tables:
-            self.seed(table)
-            batch_delta = self._reader(table, "batch_id").parquet(self.delta_dir(table)).where(
-                F.col("batch_id") == batch_id
-            ).drop("batch_id")
-            lower = state_lower_bound(batch_delta, table)
-            rows = changed_rows(self.all_deltas(table, batch_id), batch_delta, table, lower).select(*TABLE_COLUMNS[table])
-            rows.write.mode("overwrite").parquet(f"{self.changes_dir(table)}/batch_id={batch_id}")
-
-    def _changes_schema(self, table: str) -> StructType:
-        return self.existing[table].select(*TABLE_COLUMNS[table]).schema
-
-    def current_rows(self, table: str, upto_batch: int | None = None) -> DataFrame:
-        """Each touched group's rows from the newest batch that recomputed it, with that ``batch_id``."""
-        schema = StructType(self._changes_schema(table).fields + [StructField("batch_id", LongType())])
-        changes = self.spark.read.schema(schema).parquet(self.changes_dir(table))
-        if upto_batch is not None:
-            changes = changes.where(F.col("batch_id") <= upto_batch)
-        done = self._latest_mark(f"{self.compacted_dir(table)}-changes", upto_batch)
+        self.seed(table)
+        delta = self.spark.read.schema(self._delta_schemas[table]).parquet(self._batch_dir(self.delta_dir(table), batch_id))
+        lower = state_lower_bound(delta, table)
+        rows = changed_rows(self.window_state(table, batch_id), delta, table, lower).select(*TABLE_COLUMNS[table])
+        rows.write.mode("overwrite").parquet(self._batch_dir(self.changes_dir(table), batch_id))
+
+    def current_rows(self, table: str, last: int | None = None) -> DataFrame:
+        """Each touched group's rows from the newest batch that recomputed it, with that ``batch_id``.
+
+        With ``last``, as they were after that batch, found without listing the folders of all batches.
+        """
+        path, compacted = self.changes_dir(table), self.compacted_changes_dir(table)
+        stored = self.existing[table].select(*TABLE_COLUMNS[table]).schema
+        reader = self.spark.read.schema(StructType([*stored.fields, StructField("batch_id", LongType())]))
+        done = self._newest_snapshot(compacted, last)
+        folders = [path] if last is None else self._later_batches(path, done, last)
+        changes = reader.option("basePath", path).parquet(*folders)
         if done is not None:
-            base = self.spark.read.schema(StructType(schema.fields + [StructField("upto", LongType())])).parquet(
-                f"{self.compacted_dir(table)}-changes"
-            ).where(F.col("upto") == done).drop("upto")
+            base = self.spark.read.schema(changes.schema).parquet(f"{compacted}/upto={done}")
             changes = base.unionByName(changes.where(F.col("batch_id") > done))
         groups = list(TABLE_GROUPS[table])
         newest = changes.groupBy(*groups).agg(F.max("batch_id").alias("batch_id"))

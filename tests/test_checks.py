@@ -141,6 +141,9 @@ def test_table_job_over_many_batches_with_compaction(spark, tmp_path):
     existing = {t: read_table(spark, base, t) for t in J.ALL_TABLES}
     job = J.TrafficTablesJob(spark, str(tmp_path / "state"), existing, J.ALL_TABLES, compact_every=2)
     job.start(file_message_stream(spark, source, max_files_per_trigger=1), available_now=True).awaitTermination()
+    # A batch repeated after a failure rewrites its snapshots and change sets and leaves the tables as they were.
+    job = J.TrafficTablesJob(spark, str(tmp_path / "state"), existing, J.ALL_TABLES, compact_every=2)
+    job.process_batch(spark.read.parquet(f"{source}/5"), 4)
     con = duck(base)
     for table, name in [
         (J.TOTAL_TRAFFIC, "total_traffic_job"),
