@@ -86,24 +86,29 @@ def partition_offset_ranges(messages: DataFrame) -> DataFrame:
 
 
 def late_arrivals(
-    readings: DataFrame, delay_s: int = WATERMARK_DELAY_SECONDS, bucket_s: int = 60
+    readings: DataFrame, delay_s: int = WATERMARK_DELAY_SECONDS, bucket_s: int = 1, period_s: int = 3600
 ) -> DataFrame:
     """Readings that an event-time watermark of ``delay_s`` would call late, given the arrival order.
 
     The watermark seen by a reading is the greatest event time among readings that arrived strictly earlier,
-    minus the delay. It is a running maximum over the whole topic, computed in two levels so no task holds
-    more than one arrival bucket: the maximum of every earlier ``bucket_s`` arrival bucket (a running maximum
-    over one small row per bucket), combined with a running maximum inside the reading's own bucket.
+    minus the delay. It is a running maximum over the whole topic, computed in three levels so that no task sorts
+    more than the readings of one ``bucket_s`` arrival bucket: over the reading's own bucket, over the earlier
+    buckets of its ``period_s`` (one row each), and over all earlier periods (one row each).
     """
     timed = readings.select(
         "topic", "topic_partition", "msg_offset", "pts_id", "event_time", "arrival_time",
         floor_to("arrival_time", bucket_s).alias("bucket"),
         F.unix_micros("arrival_time").alias("arrival_us"),
     )
-    per_bucket = timed.groupBy("bucket").agg(F.max("event_time").alias("bucket_max"))
-    before_bucket = per_bucket.select(
-        "bucket",
-        F.max("bucket_max").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("prior_max"),
+    earlier = (Window.unboundedPreceding, -1)
+    buckets = timed.groupBy("bucket").agg(F.max("event_time").alias("bucket_max"))
+    buckets = buckets.withColumn("period", floor_to("bucket", period_s))
+    periods = buckets.groupBy("period").agg(F.max("bucket_max").alias("period_max")).select(
+        "period", F.max("period_max").over(Window.orderBy("period").rowsBetween(*earlier)).alias("period_prior_max")
+    )
+    in_period = F.max("bucket_max").over(Window.partitionBy("period").orderBy("bucket").rowsBetween(*earlier))
+    before_bucket = buckets.withColumn("in_period", in_period).join(periods, "period").select(
+        "bucket", F.greatest("period_prior_max", "in_period").alias("prior_max")
     )
     within = Window.partitionBy("bucket").orderBy("arrival_us").rangeBetween(Window.unboundedPreceding, -1)
     # The window leaves the readings hash-partitioned by bucket, so only the small bucket table moves.

@@ -259,7 +259,8 @@ def partition_offset_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, base_dir: str, delay_s: int = Q.WATERMARK_DELAY_SECONDS) -> DataFrame:
-    return Q.late_arrivals(readings(spark, base_dir), delay_s)
+    timed = readings(spark, base_dir).select(*MESSAGE_PLACE, "pts_id", "event_time", "arrival_time")
+    return Q.late_arrivals(materialize(spark, timed), delay_s)
 
 
 def sensor_activity(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -307,9 +308,9 @@ def daily_sensor_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """One report row per sensor and UTC day: sightings, distinct plates, mean speed, alerts and peak window.
 
     The three parts aggregate on the same (sensor, day) key, so their joins line up with the aggregations'
-    own partitioning.
+    own partitioning. The few columns they need are written once, so the topic is decoded once.
     """
-    r = readings(spark, base_dir)
+    r = materialize(spark, readings(spark, base_dir).select("pts_id", "plate_number", "speed", "event_time"))
     daily = r.groupBy("pts_id", utc_date("event_time").alias("event_date")).agg(
         F.count(F.lit(1)).alias("sightings"),
         F.countDistinct("plate_number").alias("distinct_plates"),

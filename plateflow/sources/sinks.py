@@ -47,7 +47,7 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
     """``df`` written once to the session's checkpoint folder when it has one, so that several branches of a
     plan read it instead of each recomputing it (and its lineage is cut). Without a checkpoint folder ``df`` is
-    returned unchanged. Use it for small pre-aggregated frames, not for raw readings.
+    returned unchanged. Use it for pre-aggregated frames or a few columns, not for whole readings.
     """
     if spark.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
@@ -113,7 +113,9 @@ def land_readings(
 
     Messages already landed are skipped: the new rows are anti-joined on the message place plus the partition
     column, so dynamic partition pruning limits the lookup to the days being written. A rerun or a replayed
-    stream therefore leaves every message once. Returns the readings table as written.
+    stream therefore leaves every message once. The new rows are brought together by day before they are written,
+    large days over several tasks, so that a task does not leave a small file in every day. Returns the readings
+    table as written.
     """
     new_readings = (
         accepted(classified).withColumn("event_date", utc_date("event_time")).dropDuplicates(list(MESSAGE_PLACE))
@@ -125,5 +127,5 @@ def land_readings(
         if path_exists(spark, path):
             landed = spark.read.schema(rows.schema).parquet(path).select(*MESSAGE_PLACE, part)
             rows = rows.join(landed, on=[*MESSAGE_PLACE, part], how="left_anti")
-        rows.write.mode("append").partitionBy(part).parquet(path)
+        rows.hint("rebalance", part).write.mode("append").partitionBy(part).parquet(path)
     return spark.read.schema(new_readings.schema).parquet(readings_path).select(*DECODED_COLUMNS, "event_date")
