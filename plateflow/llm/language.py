@@ -20,8 +20,8 @@ from plateflow.llm.rows import add_arrow_columns, parts_of, utf8, written
 # Letters in lower case; everything else parts words. Non-ASCII bytes count as letters.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 BUCKETS = 1 << 15
-# Labelled rows that the trigram model is fitted on, at most about so many.
-FIT_ROWS = 20_000
+# Different texts of each language that the trigram model is fitted on, at most about so many; of a rarer one, all.
+FIT_TEXTS = 5_000
 # Neighbouring trigrams are not independent, so a text counts as this many at most.
 MOST_EVIDENCE = 200.0
 # A declared language is right this often; a host and a suffix weigh as much as so many rows of their parent.
@@ -46,20 +46,24 @@ def trigrams(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     return (code >> np.uint32(17))[inside], text[2:][inside]
 
 
-def fit_trigrams(labelled: DataFrame, text: str, language: str, rows: int = FIT_ROWS) -> TrigramModel:
-    """A model of the languages in ``labelled``, from a sample of about ``rows`` rows; null labels are left out.
+def fit_trigrams(labelled: DataFrame, text: str, language: str, texts: int = FIT_TEXTS) -> TrigramModel:
+    """A model of all languages in ``labelled``, from about ``texts`` different texts of each; null labels are left out.
 
-    Without labelled text the only language is ``und`` and every trigram is as likely.
+    The sample is drawn per language, so a rare one is in the model however large the table is. A text counts as
+    often as it occurs. Languages whose texts have no letters are unknown. Without labelled text the only language is ``und`` and every trigram is as likely.
     """
     labelled = labelled.where(F.col(language).isNotNull()).select(F.col(text).alias("text"), F.col(language).alias("language"))
-    stride = max(1, round(labelled.count() / rows))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(stride)) == 0)
+    stride = F.greatest(F.lit(1), F.round(F.approx_count_distinct("text") / texts)).cast("long")
+    strides = labelled.groupBy("language").agg(stride.alias("stride"))
+    drawn = labelled.join(F.broadcast(strides), "language").where(F.pmod(F.xxhash64("text"), "stride") == 0)
+    sample = drawn.groupBy("language", "text").agg(F.count(F.lit(1)).alias("copies"))
 
     def count(batches):
         for batch in (part for whole in batches for part in parts_of(whole)):
             names, codes = np.unique(batch["language"].to_pylist(), return_inverse=True)
             bucket, row = trigrams(utf8(batch, "text"))
-            pairs, times = np.unique(codes[row] * BUCKETS + bucket.astype(np.int64), return_counts=True)
+            pairs, pair = np.unique(codes[row] * BUCKETS + bucket.astype(np.int64), return_inverse=True)
+            times = np.bincount(pair, batch["copies"].to_numpy()[row], len(pairs)).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([str(n) for n in names[pairs // BUCKETS]], pa.string()), pa.array(pairs % BUCKETS), pa.array(times)], names=["language", "bucket", "times"]
             )

@@ -121,7 +121,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document and of every crawled page.
 
     Documents declare ``lang`` and come from a ``source``, which serves as their host. Pages declare a language in
-    their markup and have an address. The trigram model is fitted on a bounded sample of labelled documents.
+    their markup and have an address. The trigram model is fitted on a bounded sample of each language's documents.
     """
     docs, pages = table(spark, folder, "documents"), table(spark, folder, "pages")
     model = language.fit_trigrams(docs, "text", "lang")

@@ -194,6 +194,21 @@ def test_language_on_held_out_texts(spark):
     assert language.identify_language(table.limit(0), model).count() == 0
 
 
+def test_rare_languages_are_known_at_any_size(spark):
+    # Made-up languages of different letters: one common, one of two texts, one of many copies of a single text.
+    def text(seed, letters):
+        pick = random.Random(seed)
+        return " ".join("".join(pick.choice(letters) for _ in range(5)) for _ in range(30))
+
+    rows = [(text(i, "abcde"), "aa") for i in range(600)] + [(text(i, "vwxyz"), "vv") for i in range(2)]
+    rows += [(text(1, "klmno"), "kk")] * 100
+    table = spark.createDataFrame(rows, "text string, lang string")
+    model = language.fit_trigrams(table, "text", "lang", 20)
+    assert model.languages == ["aa", "kk", "vv"]
+    found = language.identify_language(table, model).collect()
+    assert len(found) == len(rows) and all(r.accepted and r.language == r.lang for r in found)
+
+
 LEGAL = re.compile(r"(<\|system\|>\n[^<]*<\|end\|>\n)?(<\|user\|>\n[^<]*<\|end\|>\n<\|assistant\|>\n[^<]*<\|end\|>\n)*")
 
 
