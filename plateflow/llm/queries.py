@@ -11,6 +11,7 @@ from plateflow.llm import (
     byte_bpe, chat, decontaminate, language, licences, near_duplicates, repeated_text, resharding, top_k, url_rules,
 )
 from plateflow.llm.rows import byte_size, written
+from plateflow.sources.sinks import new_run_dir
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # Rules on the crawl's hosts and paths.
@@ -19,6 +20,8 @@ URL_RULES = [
 ]
 SHARDS = 24
 SHARD_ROW_OVERHEAD = 8
+# Text that a file of a new shard holds, about.
+SHARD_FILE_BYTES = 128_000_000
 NEIGHBOURS = 10
 QUERY_STRIDE = 100
 SIMILAR_PERCENT = 85
@@ -51,18 +54,31 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reshard_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents' files as old shards, moved into 24 shards of near-equal bytes."""
-    rows = table(spark, folder, "documents").select(
-        "doc_id", (byte_size("text") + SHARD_ROW_OVERHEAD).alias("size"),
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+    """The documents' files as old shards, moved into 24 shards of near-equal bytes.
+
+    Shards that gain or lose documents are written to the shared folder; the result describes the documents as they
+    lie in those and in the untouched files.
+    """
+    docs = table(spark, folder, "documents").select(
+        "doc_id", "text", (byte_size("text") + SHARD_ROW_OVERHEAD).alias("size"),
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("position"),
     )
-    rows = written(spark, rows, "shard-rows")
-    files = sorted(row.file for row in rows.select("file").distinct().collect())
-    numbered = spark.createDataFrame(list(enumerate(files)), "old int, file string")
-    moved = resharding.reshard(rows.join(numbered, "file"), SHARDS, "old", "position", "size")
-    return moved.select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+    rows = written(spark, docs.select("size", "file", "position"), "shard-rows")
+    held = rows.groupBy("file").agg(F.sum("size").alias("bytes")).orderBy("file").collect()
+    numbered = spark.createDataFrame([(i, row.file) for i, row in enumerate(held)], "old int, file string")
+    planned = resharding.reshard(rows.join(numbered, "file"), SHARDS, "old", "position", "size")
+    runs = resharding.row_runs(planned, "old", "position")
+    moved = docs.join(F.broadcast(numbered), "file").join(F.broadcast(runs), "old").where("position BETWEEN first AND last").select(
+        "doc_id", "text", "size", "old", "shard", (F.col("first_slot") + F.col("position") - F.col("first")).alias("slot"),
+        (F.col("shard") != F.col("old")).alias("moved"),
+    )
+    shards = new_run_dir(spark, "shards")
+    files_per_shard = 1 + sum(row.bytes for row in held) // (SHARDS * SHARD_FILE_BYTES)
+    affected = resharding.rewrite_affected(moved, "old", shards, files_per_shard)
+    untouched = moved.join(F.broadcast(affected), "shard", "left_anti")
+    return spark.read.schema(moved.schema).parquet(shards).unionByName(untouched).select(
+        "doc_id", (byte_size("text") + SHARD_ROW_OVERHEAD).alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), F.col("old").alias("old_shard"),
     )
 

@@ -137,6 +137,17 @@ def reshard(rows: DataFrame, shards: int, old: str, position: str, size: str) ->
     )
 
 
+def row_runs(resharded: DataFrame, old: str, position: str) -> DataFrame:
+    """The runs of rows that go to the same shard: ``old``, ``first`` and ``last`` position, ``shard`` and ``first_slot``.
+
+    Positions must be gapless. With the few runs, wide rows find their shard and slot without being shuffled.
+    """
+    runs = resharded.groupBy(F.col(old).cast("int").alias("old"), "shard").agg(
+        F.min(position).cast("long").alias("first"), F.max(position).cast("long").alias("last"), F.min("slot").alias("first_slot")
+    )
+    return resharded.sparkSession.createDataFrame(runs.collect(), "old int, shard int, first long, last long, first_slot long")
+
+
 def rewrite_affected(resharded: DataFrame, old: str, folder: str, files_per_shard: int = 1) -> DataFrame:
     """Write the shards that gain or lose rows to ``folder`` (``shard=N``) and return the names of those shards.
 

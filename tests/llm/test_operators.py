@@ -6,13 +6,16 @@ import base64
 import os
 import random
 import re
+import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import tiktoken
 
 from plateflow.llm import (
-    byte_bpe, chat, decontaminate, language, licences, near_duplicates, repeated_text, resharding, top_k, url_rules,
+    byte_bpe, chat, decontaminate, language, licences, near_duplicates, queries, repeated_text, resharding, top_k, url_rules,
 )
 from plateflow.llm.queries import RANK_FILE
 
@@ -79,6 +82,23 @@ def test_resharding_keeps_rows_and_moves_little(spark):
     assert resharding.reshard(table.limit(0), 4, "old", "position", "size").count() == 0
 
 
+def test_resharding_writes_the_affected_shards(spark, tmp_path, monkeypatch):
+    # Shard 0 is as large as it shall be; shard 1 gives half of its rows to the new shard 2.
+    texts = [[f"{old}-{at:03}" for at in range(n)] for old, n in enumerate((50, 100))]
+    (tmp_path / "documents.parquet").mkdir()
+    for old, held in enumerate(texts):
+        rows = pa.table({"doc_id": [1000 * old + at for at in range(len(held))], "text": held})
+        pq.write_table(rows, tmp_path / "documents.parquet" / f"part-{old}.parquet")
+    monkeypatch.setattr(queries, "SHARDS", 3)
+    monkeypatch.setattr(queries, "new_run_dir", lambda spark, job: str(tmp_path / job))
+    found = queries.reshard_documents(spark, str(tmp_path)).collect()
+    crc = {1000 * old + at: zlib.crc32(text.encode()) for old, held in enumerate(texts) for at, text in enumerate(held)}
+    assert {r.doc_id: r.text_crc32 for r in found} == crc and len(found) == 150
+    assert all(sorted(r.slot for r in found if r.shard == s) == list(range(50)) for s in range(3))
+    rewritten = spark.read.parquet(str(tmp_path / "shards")).collect()
+    assert sorted(r.text for r in rewritten) == texts[1] and {r.shard for r in rewritten} == {1, 2}
+
+
 def test_flow_is_cheapest():
     runs = resharding.plan_transfers({0: 10, 1: 0, 5: 6}, {0: 6, 1: 5, 2: 5})
     assert sum(end - start for old, start, end, new in runs if old != new) == 10
