@@ -198,6 +198,42 @@ def test_licences(spark):
     assert found == {0: ["MIT"], 1: [], 2: ["Apache-2.0"], 3: [], 4: ["CC-BY-NC-4.0"]}
 
 
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+ENDORSE = """3. Neither the name of Example Inc. nor the names of its contributors may be used
+   to endorse or promote products derived from this software without specific prior written permission."""
+LGPL = """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+
+
+@pytest.mark.parametrize(("text", "licences_found"), [
+    ("This project is licensed under the MIT License", ["MIT"]),
+    ("This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.", ["MIT"]),
+    ("No part of this is licensed under the MIT License.", []), ("It is provided by MIT.", []),
+    (BSD, ["BSD-2-Clause"]), (BSD + ENDORSE, ["BSD-3-Clause"]), (BSD + ENDORSE.replace("Example Inc.", "the copyright holder"), ["BSD-3-Clause"]),
+    (LGPL, ["LGPL-2.1-or-later"]), (LGPL.replace("Lesser", "Affero").replace("2.1", "3"), ["AGPL-3.0-or-later"]),
+    (LGPL.replace("Lesser ", "").replace("2.1", "3").replace("library", "program"), ["GPL-3.0-or-later"]), (ISC, ["ISC"]),
+    ("/* SPDX-License-Identifier: GPL-2.0-only */\nint x;", ["GPL-2.0-only"]), ("# SPDX-License-Identifier: GPL-2.0+", ["GPL-2.0-or-later"]),
+    ("// SPDX-License-Identifier: MIT OR Apache-2.0", ["MIT", "Apache-2.0"]), ("// SPDX-License-Identifier: MIT-0", []),
+    ("Released under the GNU AGPLv3.", ["AGPL-3.0-only"]), ("Licensed under BSL 1.1", []), ("License: BSD-3-Clause", ["BSD-3-Clause"]),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+])
+def test_standard_licence_texts(text, licences_found):
+    reader = licences.SentenceReader(licences.SENTENCES, licences.NAMES)
+    assert licences.match_rules(reader.identifiers(text.encode()), licences.RULES) == licences_found
+
+
 def test_language_on_held_out_texts(spark):
     # Two made-up languages; the host decides where the text says nothing either way.
     def text(seed, letters):
