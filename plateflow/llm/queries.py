@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateflow.llm import (
-    byte_bpe, chat, decontaminate, language, licences, near_duplicates, repeated_text, resharding, top_k, url_rules,
+    byte_bpe, chat, common_lines, decontaminate, language, licences, near_duplicates, repeated_text, resharding, top_k, url_rules,
 )
 from plateflow.llm.rows import byte_size, written
 from plateflow.sources.sinks import new_run_dir
@@ -155,3 +155,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
     found = language.identify_language(rows, model, declared="declared", host="host", suffix="suffix")
     return found.select("doc_id", "page_id", "language", "probability", "accepted")
+
+
+def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the lines that at least ten documents share."""
+    kept = common_lines.drop_common_lines(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
