@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateflow.llm import (
-    byte_bpe, chat, common_lines, decontaminate, language, licences, near_duplicates, repeated_text, resharding, top_k, url_rules,
+    byte_bpe, chat, common_lines, decontaminate, language, licences, near_duplicates, repeated_text, resharding, token_alignment,
+    top_k, url_rules,
 )
 from plateflow.llm.rows import byte_size, written
 from plateflow.sources.sinks import new_run_dir
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+ALIGNED_FILES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # Rules on the crawl's hosts and paths.
 URL_RULES = [
     ("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"),
@@ -161,3 +163,16 @@ def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFram
     """What is left of every document without the lines that at least ten documents share."""
     kept = common_lines.drop_common_lines(table(spark, folder, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def align_document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers correspond in every document, and how usual its links are."""
+    files = (os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_FILES)
+    first, second = token_alignment.read_tokenizers(*files)
+    aligned = token_alignment.align_tokens(table(spark, folder, "documents").select("doc_id", "text"), first, second)
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    # Written, since tokens are needed again once all documents are counted.
+    aligned = written(spark, aligned.withColumn("groups_sha256", digest).drop("text", "groups"), "aligned-tokens")
+    return aligned.join(token_alignment.score_links(aligned, first, second), "doc_id").select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256"
+    )
