@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from plateflow.llm.components import connected_components
 from plateflow.llm.hashes import PrefixHashes, mixed
-from plateflow.llm.rows import PART_BYTES, parts_of, utf8, with_row_key, written
+from plateflow.llm.rows import PART_BYTES, map_batches, parts_of, set_aside, utf8, with_row_key, written
 
 SHINGLE_WORDS = 5
 ROWS, COLLECTION = 2, 8
@@ -103,7 +103,7 @@ def sketch(texts: DataFrame) -> DataFrame:
                 )
 
     fields = "row_key long, n_shingles long, set_a long, set_b long, keys array<long>"
-    return texts.select("row_key", "text").mapInArrow(run, fields)
+    return map_batches(texts.select("row_key", "text"), run, fields)
 
 
 def groups_of(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
@@ -162,7 +162,7 @@ def confirmed_links(texts: DataFrame, candidates: DataFrame, percent: int) -> Da
             return keys[other], keys[found[other]]
 
         task, keys, words = None, [], []
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts_of(whole)):
             out = [(np.empty(0, np.int64),) * 2]
             for cluster, pair, key, text in zip(*(batch[c].to_pylist() for c in ("cluster", "pair", "row_key")), utf8(batch, "text"), strict=True):
                 if (cluster, pair) != task:
@@ -176,7 +176,7 @@ def confirmed_links(texts: DataFrame, candidates: DataFrame, percent: int) -> Da
 
     # Each text moves once to its row's tasks, then with each task.
     rows = texts.select("row_key", "text").join(tasks, "row_key").select("task.cluster", "task.pair", "row_key", "text")
-    return rows.repartition("cluster", "pair").sortWithinPartitions("cluster", "pair", "row_key").mapInArrow(run, "a long, b long")
+    return map_batches(rows.repartition("cluster", "pair").sortWithinPartitions("cluster", "pair", "row_key"), run, "a long, b long")
 
 
 def components_of(keyed: DataFrame, percent: int) -> DataFrame:
@@ -219,6 +219,7 @@ def find_near_duplicates(docs: DataFrame, percent: int = 80, row_id: str = "doc_
 
 def keep_one_of_each(docs: DataFrame, percent: int = 80, row_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without near duplicates: of each component the row with the smallest id stays, of equal ids one."""
-    keyed = with_row_key(docs.drop("row_key"), row_id, "near-rows")
+    docs, given = set_aside(docs, "row_key")
+    keyed = with_row_key(docs, row_id, "near-rows")
     found = components_of(keyed.select("row_key", F.col(text).alias("text")), percent)
-    return keyed.join(found.where("row_key != root").select("row_key"), "row_key", "left_anti").drop("row_key")
+    return keyed.join(found.where("row_key != root").select("row_key"), "row_key", "left_anti").drop("row_key").withColumnsRenamed(given)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plateflow.llm.hashes import PrefixHashes, mixed
-from plateflow.llm.rows import add_arrow_columns, parts_of, utf8, with_row_key, written
+from plateflow.llm.rows import add_arrow_columns, map_batches, parts_of, set_aside, utf8, with_row_key, written
 
 LENGTH = 100
 # Bytes of the k-grams whose smallest hash files a string. Strings under very common keys are filed once more by
@@ -123,7 +123,7 @@ def find_runs(texts: DataFrame, common: np.ndarray) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(common)
 
     def run(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts_of(whole)):
             for group in pieces_of(batch["row_key"].to_pylist(), utf8(batch, "text")):
                 row, start, length, key, content = filed_runs(group, shared.value)
                 order = np.lexsort((start, row, content, key))
@@ -137,7 +137,7 @@ def find_runs(texts: DataFrame, common: np.ndarray) -> DataFrame:
                 )
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], names=RUN_COLUMNS)
 
-    return texts.select("row_key", "text").mapInArrow(run, ", ".join(f"{c} long" for c in RUN_COLUMNS))
+    return map_batches(texts.select("row_key", "text"), run, ", ".join(f"{c} long" for c in RUN_COLUMNS))
 
 
 def common_keys(texts: DataFrame) -> np.ndarray:
@@ -146,12 +146,12 @@ def common_keys(texts: DataFrame) -> np.ndarray:
     sample = texts.sample(min(1.0, SAMPLE_DOCUMENTS / max(count, 1)), seed=7)
 
     def keys(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts_of(whole)):
             for group in pieces_of(batch["row_key"].to_pylist(), utf8(batch, "text")):
                 values, times = np.unique(filed_runs(group, np.empty(0, _U))[3], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(times)], names=["key", "times"])
 
-    often = sample.select("row_key", "text").mapInArrow(keys, "key long, times long").groupBy("key")
+    often = map_batches(sample.select("row_key", "text"), keys, "key long, times long").groupBy("key")
     found = often.agg(F.sum("times").alias("times")).where(F.col("times") >= COMMON_IN_SAMPLE)
     found = found.orderBy(F.desc("times"), "key").limit(MOST_COMMON_KEYS).collect()
     return np.sort(np.array([row.key for row in found], np.int64).view(_U))
@@ -201,7 +201,7 @@ def compare_runs(runs: DataFrame) -> DataFrame:
             )
 
     ordered = runs.repartition("key").sortWithinPartitions(*RUN_COLUMNS)
-    return ordered.mapInArrow(run, "key long, row_key long, start long, strings long")
+    return map_batches(ordered, run, "key long, row_key long, start long, strings long")
 
 
 def sorted_suffixes(hashes: PrefixHashes, start: np.ndarray, group: np.ndarray) -> np.ndarray:
@@ -332,8 +332,8 @@ def compare_parts(texts: DataFrame, partial: DataFrame) -> DataFrame:
             yield from strings(pa.Table.from_batches(held))
 
     parts = texts.join(wanted, "row_key").select("row_key", "text", "wanted")
-    parts = parts.mapInArrow(fetch, "key long, row_key long, place long, part binary")
-    return parts.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "row_key long, start long, strings long")
+    parts = map_batches(parts, fetch, "key long, row_key long, place long, part binary")
+    return map_batches(parts.repartition("key").sortWithinPartitions("key"), compare, "row_key long, start long, strings long")
 
 
 def remove_repeats(
@@ -348,7 +348,8 @@ def remove_repeats(
     ``whole_characters`` asks to spare the characters that a cut would break. Existing columns of the two names are replaced.
     """
     spark = docs.sparkSession
-    keyed = with_row_key(docs.drop("row_key", "removed_spans", "kept_text"), row_id, "repeat-rows")
+    docs, given = set_aside(docs.drop("removed_spans", "kept_text"), "row_key", "found")
+    keyed = with_row_key(docs, row_id, "repeat-rows")
     texts = keyed.select("row_key", F.col(text).alias("text"))
     compared = written(spark, compare_runs(find_runs(texts, common_keys(texts))), "repeated-runs")
     found = compared.where("key IS NULL").select("row_key", "start", "strings")
@@ -380,5 +381,5 @@ def remove_repeats(
 
         return compute
 
-    joined = keyed.join(found, "row_key", "left").drop("row_key").withColumnRenamed("found", "removed_spans")
-    return add_arrow_columns(joined, "removed_spans array<struct<start:long,end:long>>, kept_text binary", prepare)
+    marked = keyed.join(found, "row_key", "left").drop("row_key").withColumnRenamed("found", "removed_spans").withColumnsRenamed(given)
+    return add_arrow_columns(marked, "removed_spans array<struct<start:long,end:long>>, kept_text binary", prepare)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import ctypes
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,6 +23,28 @@ def parts_of(batch: pa.RecordBatch):
     return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
 
 
+def map_batches(df: DataFrame, run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema) -> DataFrame:
+    """``df.mapInArrow``, whose tasks give unused memory back to the system when they end.
+
+    Spark keeps a Python worker for later stages, which would else run beside what earlier ones have left in it.
+    """
+
+    def run_and_return(batches):
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+        if trim:
+            trim(0)
+
+    return df.mapInArrow(run_and_return, schema)
+
+
+def set_aside(df: DataFrame, *names: str) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` with columns of these names renamed, and the mapping that names them back."""
+    given = {f"given {name}": name for name in df.columns if name.lower() in names}
+    return df.withColumnsRenamed({name: aside for aside, name in given.items()}), given
+
+
 def add_arrow_columns(
     df: DataFrame, fields: str, prepare: Callable[[], Callable[[pa.RecordBatch], list[pa.Array]]]
 ) -> DataFrame:
@@ -41,7 +64,7 @@ def add_arrow_columns(
             columns = [*(batch.column(i) for i in kept), *compute(batch)]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    return df.mapInArrow(run, schema)
+    return map_batches(df, run, schema)
 
 
 def utf8(batch: pa.RecordBatch, name: str) -> list[bytes | None]:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plateflow.llm.rows import set_aside
+
 PREFIX_HEX_DIGITS = 8
 ALLOW, BLOCK = "allow", "block"
 
@@ -56,6 +58,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
             F.col("expression").alias("rule"), "verdict",
         ).alias("fit"),
     )
+    pages, given = set_aside(pages, "fit")
     judged = pages.drop("host", "path", "rule", "verdict").withColumns(
         {"host": url_host(F.col(url)), "path": url_path(F.col(url))}
     )
@@ -79,4 +82,5 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     return (
         judged.join(fits, ["host", "path"], "left")
         .select(*judged.columns, F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", F.lit(default)).alias("verdict"))
+        .withColumnsRenamed(given)
     )

@@ -152,6 +152,18 @@ def test_near_duplicates_equal_brute_force(spark):
     assert [(len(sets[i]), root[i]) for i in ids] == [(found[i].n_shingles, found[i].component_id) for i in ids]
 
 
+def test_columns_named_like_those_of_an_operator_stay(spark):
+    rows = [(i, prose(i // 2, 40), "http://a.net/x", f"{i}a", f"{i}b", f"{i}c") for i in range(4)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, url string, row_key string, found string, fit string")
+    rules = spark.createDataFrame([("net", "/", "block")], "host string, path string, verdict string")
+    kept = {
+        "near": near_duplicates.keep_one_of_each(table), "cut": repeated_text.remove_repeats(table), "judged": url_rules.judge_urls(table, rules)
+    }
+    for name, result in kept.items():
+        want = [row for row in rows if name != "near" or row[0] % 2 == 0]
+        assert sorted(map(tuple, result.select(*table.columns).collect())) == want, name
+
+
 def test_one_of_each_with_null_and_repeated_ids(spark):
     text = prose(6, 60)
     table = docs(spark, [text, text, text + " end", prose(7, 60), None, None], [1, 1, None, 2, None, None])
