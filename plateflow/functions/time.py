@@ -17,11 +17,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def epoch_day(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp as days since 1970-01-01."""
+    micros = F.unix_micros(_col(ts))
+    return ((micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("int")
+
+
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of a timestamp, as a DateType column."""
-    micros = F.unix_micros(_col(ts))
-    days = (micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)
-    return F.date_from_unix_date(days.cast("int"))
+    return F.date_from_unix_date(epoch_day(ts))
 
 
 def utc_date_text(ts: Column | str) -> Column:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plateflow.functions.time import floor_to, shift, sliding_window, utc_date
+from plateflow.operators.quality import uniform_plate
+from plateflow.sources.decode import MESSAGE_PLACE
 
 # Plate-alert defaults of the streaming analysis: 120 s windows sliding by 10 s.
 ALERT_WINDOW_SECONDS = 120
@@ -185,3 +187,31 @@ def plate_daily_paths(readings: DataFrame) -> DataFrame:
         "plate_number", "event_date", F.transform("steps", lambda s: s["pts_id"]).alias("path"),
         "sightings", "first_event", "last_event",
     )
+
+
+def reported_plates(alerts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What a watch for reported plates looks up: per plate the times of its alerts, and per plate and sensor the first
+    alert that names the sensor.
+
+    ``alerts`` are ``plate_alerts`` rows; those without a time are left out. A plate has at most one alert time per slide.
+    """
+    timed = alerts.where("time_stamp IS NOT NULL").select(uniform_plate("platenumber").alias("plate"), "duplicates", "time_stamp")
+    times = timed.groupBy("plate").agg(F.collect_list("time_stamp").alias("alert_times"))
+    sensors = timed.select("plate", F.explode(F.split("duplicates", ",")).alias("pts_id"), "time_stamp")
+    return times, sensors.groupBy("plate", "pts_id").agg(F.min("time_stamp").alias("first_named"))
+
+
+def sightings_of_reported_plates(readings: DataFrame, times: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Readings whose plate an alert reported no later than the reading, from ``reported_plates``.
+
+    ``earlier_alerts`` counts those alerts, ``last_alert`` is the newest, and ``known_sensor`` says whether one of them
+    names the reading's sensor. Every reading is looked up by itself, so ``readings`` may be a stream without a
+    watermark and a late reading counts like any other. Plates are compared without white space and in upper case.
+    """
+    seen = readings.withColumn("plate", uniform_plate("plate_number")).join(times, "plate")
+    earlier = F.filter("alert_times", lambda at: at <= F.col("event_time"))
+    seen = seen.withColumn("earlier", earlier).where(F.size("earlier") > 0).join(sensors, ["plate", "pts_id"], "left")
+    return seen.select(
+        *MESSAGE_PLACE, "plate_number", "pts_id", "event_time", F.size("earlier").cast("long").alias("earlier_alerts"),
+        F.array_max("earlier").alias("last_alert"), F.coalesce(F.col("first_named") <= F.col("event_time"), F.lit(False)).alias("known_sensor"),
+    )

@@ -48,62 +48,77 @@ def running_totals(
     return totals_with_idle_restart(interval_counts(readings, interval_s, time_col), idle_timeout_s=None)
 
 
-def totals_with_idle_restart(counts: DataFrame, idle_timeout_s: int | None = IDLE_TIMEOUT_SECONDS) -> DataFrame:
-    """Running totals over interval counts that restart when a key's consecutive intervals end more than
-    ``idle_timeout_s`` apart (exactly the timeout continues the run); ``None`` never restarts.
-
-    Two levels, so no task orders more than one key-day: (1) ordered passes inside each (key, UTC day) block
-    give local running sums and restarts; (2) an ordered pass over one summary row per block carries the
-    total into each day (a run may continue over midnight, or restart exactly at a day's first interval);
-    (3) the carried total is joined back to the block's intervals.
-    """
-    timeout_us = None if idle_timeout_s is None else idle_timeout_s * 1_000_000
-
-    def gap_exceeds(later: Column, earlier: Column) -> Column:
-        if timeout_us is None:
-            return F.lit(False)
-        return (F.unix_micros(later) - F.unix_micros(earlier)) > F.lit(timeout_us)
-
-    block = [*KEYS, "day"]
-    in_block = Window.partitionBy(*block).orderBy("window_end")
-    upto = in_block.rowsBetween(Window.unboundedPreceding, 0)
+def _gap_exceeds(later: Column, earlier: Column, idle_timeout_s: int | None) -> Column:
+    """Whether two instants lie further apart than the timeout; never without one, nor if either is missing."""
+    if idle_timeout_s is None:
+        return F.lit(False)
+    gap = F.unix_micros(later) - F.unix_micros(earlier)
+    return F.coalesce(gap > F.lit(idle_timeout_s * 1_000_000), F.lit(False))
+
+
+def _runs_in_day(counts: DataFrame, idle_timeout_s: int | None) -> DataFrame:
+    """Interval counts with their UTC ``day``, the restarts before them in it (``local_run``) and the readings so far in
+    the day (``block_cum``) and in the current run within the day (``run_cum``)."""
+    in_day = Window.partitionBy(*KEYS, "day").orderBy("window_end")
+    upto = in_day.rowsBetween(Window.unboundedPreceding, 0)
     dated = counts.select(*KEYS, "window_end", "total_count", utc_date("window_end").alias("day"))
-    flagged = dated.withColumn(
-        "restarts_here", F.coalesce(gap_exceeds(F.col("window_end"), F.lag("window_end").over(in_block)), F.lit(False))
-    )
+    flagged = dated.withColumn("restarts_here", _gap_exceeds(F.col("window_end"), F.lag("window_end").over(in_day), idle_timeout_s))
     local = flagged.withColumn("local_run", F.sum(F.col("restarts_here").cast("int")).over(upto)).withColumn(
         "block_cum", F.sum("total_count").over(upto)
     )
-    # Running sum inside the block's current local run: the block sum minus what came before the run began.
+    # The day's sum minus what came before the run began.
     run_start_base = F.last(F.when(F.col("restarts_here"), F.col("block_cum") - F.col("total_count")), ignorenulls=True).over(upto)
-    local = local.withColumn("run_cum", F.col("block_cum") - F.coalesce(run_start_base, F.lit(0)))
+    return local.withColumn("run_cum", F.col("block_cum") - F.coalesce(run_start_base, F.lit(0)))
+
 
-    blocks = local.groupBy(*block).agg(
+def _summaries(local: DataFrame) -> DataFrame:
+    return local.groupBy(*KEYS, "day").agg(
         F.min("window_end").alias("first_end"),
         F.max("window_end").alias("last_end"),
-        F.sum("total_count").alias("block_total"),
-        F.max("local_run").alias("restarts"),
-        F.max(F.struct("window_end", "run_cum")).alias("tail"),
+        F.sum("total_count").alias("day_total"),
+        (F.max("local_run") > 0).alias("restarted"),
+        F.max(F.struct("window_end", "run_cum"))["run_cum"].alias("tail"),
     )
+
+
+def day_summaries(counts: DataFrame, idle_timeout_s: int | None = IDLE_TIMEOUT_SECONDS) -> DataFrame:
+    """What the running totals of other days need to know of a key's day, from its interval counts.
+
+    One row per key and UTC ``day``: the ends of its first and last interval, all its readings (``day_total``), whether
+    the total ``restarted`` between its intervals, and the readings since the last restart in it (``tail``).
+    """
+    return _summaries(_runs_in_day(counts, idle_timeout_s))
+
+
+def day_end_totals(summaries: DataFrame, idle_timeout_s: int | None = IDLE_TIMEOUT_SECONDS) -> DataFrame:
+    """``day_summaries`` of whole keys with the total that each day starts from (``carry_in``) and ends with
+    (``carry_out``). An ordered pass over one row per key and day; a run may go on over midnight.
+    """
     over_days = Window.partitionBy(*KEYS).orderBy("day")
     days_upto = over_days.rowsBetween(Window.unboundedPreceding, 0)
     previous_end = F.lag("last_end").over(over_days)
-    starts_run = previous_end.isNull() | F.coalesce(gap_exceeds(F.col("first_end"), previous_end), F.lit(False))
-    carried = blocks.withColumn("starts_run", starts_run).withColumn(
-        "resets", F.col("starts_run") | (F.col("restarts") > 0)
-    )
-    carried = carried.withColumn("group", F.sum(F.col("resets").cast("int")).over(days_upto))
-    in_group = Window.partitionBy(*KEYS, "group").orderBy("day")
-    group_upto = in_group.rowsBetween(Window.unboundedPreceding, 0)
-    # The reset block contributes only what follows its last restart; later blocks of the group add in full.
-    first_block_base = F.first(F.when(F.col("restarts") > 0, F.col("tail.run_cum")).otherwise(F.col("block_total"))).over(group_upto)
-    first_block_total = F.first("block_total").over(group_upto)
-    carry_out = first_block_base + F.sum("block_total").over(group_upto) - first_block_total
+    starts_run = previous_end.isNull() | _gap_exceeds(F.col("first_end"), previous_end, idle_timeout_s)
+    carried = summaries.withColumn("starts_run", starts_run)
+    carried = carried.withColumn("group", F.sum((F.col("starts_run") | F.col("restarted")).cast("int")).over(days_upto))
+    # A group's first day counts from its last restart; later days of the group add in full.
+    group_upto = Window.partitionBy(*KEYS, "group").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    carry_out = F.first("tail").over(group_upto) + F.sum("day_total").over(group_upto) - F.first("day_total").over(group_upto)
     carried = carried.withColumn("carry_out", carry_out)
     carry_in = F.when(F.col("starts_run"), F.lit(0)).otherwise(F.coalesce(F.lag("carry_out").over(over_days), F.lit(0)))
-    offsets = carried.select(*block, carry_in.alias("carry_in"))
+    return carried.withColumn("carry_in", carry_in).drop("starts_run", "group")
+
 
-    joined = local.join(offsets, on=block, how="inner")
+def totals_with_idle_restart(counts: DataFrame, idle_timeout_s: int | None = IDLE_TIMEOUT_SECONDS) -> DataFrame:
+    """Running totals over interval counts that restart when a key's consecutive intervals end more than
+    ``idle_timeout_s`` apart (exactly the timeout continues the run); ``None`` never restarts.
+
+    Two levels, so no task orders more than one key-day: (1) ordered passes inside each key's UTC day give local
+    running sums and restarts; (2) an ordered pass over one summary row per key and day carries the total into each
+    day; (3) the carried total is joined back to the day's intervals.
+    """
+    local = _runs_in_day(counts, idle_timeout_s)
+    carried = day_end_totals(_summaries(local), idle_timeout_s).select(*KEYS, "day", "carry_in")
+    joined = local.join(carried, on=[*KEYS, "day"], how="inner")
     total = F.when(F.col("local_run") == 0, F.col("carry_in") + F.col("block_cum")).otherwise(F.col("run_cum"))
     return joined.select(*KEYS, "window_end", total.cast("long").alias("total_count"))
 

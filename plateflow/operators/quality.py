@@ -34,6 +34,11 @@ def payload_digest() -> Column:
     return F.unhex(F.sha2("msg_value", 256)).alias("payload_digest")
 
 
+def uniform_plate(plate: str) -> Column:
+    """A plate without white space and in upper case."""
+    return F.upper(F.regexp_replace(plate, WHITE_SPACE, ""))
+
+
 def clean_sightings(classified: DataFrame) -> DataFrame:
     """One row per true sighting, from classified messages that still have ``msg_key`` and ``msg_value``.
 
@@ -46,7 +51,7 @@ def clean_sightings(classified: DataFrame) -> DataFrame:
     ).agg(F.min(reading).alias("first"), F.count(F.lit(1)).alias("copies"))
     return sightings.select("topic", "topic_partition", "first.*", "copies").withColumns({
         "vehicle_type": F.lower(F.regexp_replace("vehicle_type", rf"^{WHITE_SPACE}+|{WHITE_SPACE}+\z", "")),
-        "plate_number": F.upper(F.regexp_replace("plate_number", WHITE_SPACE, "")),
+        "plate_number": uniform_plate("plate_number"),
     })
 
 
@@ -232,13 +237,22 @@ def stream_lag_report(offset_commits: DataFrame, classified: DataFrame, delay_s:
         *place, "msg_offset", F.floor(F.col("msg_offset") / OFFSET_BLOCK).alias("block"), "reason", "event_time"
     )
     read = messages.join(ranges, [*place, "block"]).where("msg_offset >= start_offset AND msg_offset < end_offset")
-    counts = read.groupBy(*keys).agg(
+    return watermark_lag(batches.join(read.groupBy(*keys).agg(*batch_figures()), keys, "left"), delay_s)
+
+
+def batch_figures() -> list[Column]:
+    """What a lag report needs to know of a batch's classified messages."""
+    return [
         F.count(F.lit(1)).alias("input_rows"), F.count("reason").alias("rejected_rows"),
         F.max(F.when(F.col("reason").isNull(), F.col("event_time"))).alias("newest"),
-    )
+    ]
+
+
+def watermark_lag(batches: DataFrame, delay_s: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
+    """The lag report of batches with their ``batch_figures`` and ``committed_at``."""
     so_far = Window.partitionBy("query_name").orderBy("batch_id")
-    report = batches.join(counts, keys, "left").withColumn("watermark", shift(F.max("newest").over(so_far), -delay_s))
+    report = batches.withColumn("watermark", shift(F.max("newest").over(so_far), -delay_s))
     return report.select(
-        *keys, F.coalesce("input_rows", F.lit(0)).alias("input_rows"), F.coalesce("rejected_rows", F.lit(0)).alias("rejected_rows"),
+        "query_name", "batch_id", F.coalesce("input_rows", F.lit(0)).alias("input_rows"), F.coalesce("rejected_rows", F.lit(0)).alias("rejected_rows"),
         "watermark", "committed_at", seconds_between("committed_at", "watermark").alias("lag_seconds"),
     )

@@ -124,3 +124,23 @@ def upsert_by_key(existing: DataFrame, produced: DataFrame, key: tuple[str, ...]
     cols = list(produced.columns)
     kept = existing.select(*cols).join(produced.select(*key), on=list(key), how="left_anti")
     return kept.unionByName(produced.select(*cols)).select(*cols)
+
+
+def sensor_status(total_traffic: DataFrame, window_traffic: DataFrame, plate_alerts: DataFrame, average_speed: DataFrame) -> DataFrame:
+    """Each sensor's current state from the four result tables; a figure is null where a table has nothing for it.
+
+    Per sensor of ``total_traffic``: its newest ``recorddate``, the sum of its vehicle types' newest totals, the vehicles
+    in its newest window, its newest average speed, and the plate alerts of that day that name it.
+    """
+    totals = total_traffic.groupBy("ptsid", "vehicletype").agg(
+        F.max("recorddate").alias("recorddate"), F.max_by("totalcount", "recorddate").alias("total")
+    ).groupBy("ptsid").agg(F.max("recorddate").alias("recorddate"), F.sum("total").alias("total_count"))
+    windows = window_traffic.where("time_stamp IS NOT NULL").groupBy("ptsid", "time_stamp").agg(F.sum("totalcount").alias("total"))
+    windows = windows.groupBy("ptsid").agg(F.max_by("total", "time_stamp").alias("window_count"))
+    speeds = latest_average_speed(average_speed).select("ptsid", F.col("averagespeed").alias("average_speed"))
+    sensors = F.explode(F.array_distinct(F.split("duplicates", ","))).alias("ptsid")
+    alerts = plate_alerts.select(sensors, "recorddate").groupBy("ptsid", "recorddate").agg(F.count(F.lit(1)).alias("alerts"))
+    board = totals.join(windows, "ptsid", "left").join(speeds, "ptsid", "left").join(alerts, ["ptsid", "recorddate"], "left")
+    return board.select(
+        "ptsid", "recorddate", "total_count", "window_count", "average_speed", F.coalesce("alerts", F.lit(0)).alias("alerts")
+    )

@@ -72,4 +72,7 @@ JOBS = {
     "plate_alert_job": streams.plate_alert_job,
     "average_speed_job": streams.average_speed_job,
     "traffic_stream_all": streams.traffic_stream_all,
+    "sensor_status_board": streams.sensor_status_board,
+    "reported_plate_watch": streams.reported_plate_watch,
+    "running_state_audit": streams.running_state_audit,
 }

@@ -458,6 +458,43 @@ AVERAGE_SPEED_JOB_SQL = _upsert(
     "ptsid, averagespeed, time_stamp, recorddate",
 )
 
+SENSOR_STATUS_BOARD_SQL = f"""
+WITH totals AS ({TOTAL_TRAFFIC_JOB_SQL}),
+windows AS ({WINDOW_TRAFFIC_JOB_SQL}),
+alerts AS ({PLATE_ALERT_JOB_SQL}),
+speeds AS ({AVERAGE_SPEED_JOB_SQL}),
+sensors AS (
+  SELECT ptsid, max(recorddate) AS recorddate, sum(totalcount) AS total_count
+  FROM (SELECT *, row_number() OVER (PARTITION BY ptsid, vehicletype ORDER BY recorddate DESC) AS age FROM totals)
+  WHERE age = 1 GROUP BY ptsid
+),
+newest_windows AS (
+  SELECT ptsid, sum(totalcount) AS window_count
+  FROM (SELECT *, rank() OVER (PARTITION BY ptsid ORDER BY time_stamp DESC) AS age FROM windows WHERE time_stamp IS NOT NULL)
+  WHERE age = 1 GROUP BY ptsid
+),
+newest_speeds AS (
+  SELECT ptsid, averagespeed FROM speeds
+  QUALIFY row_number() OVER (PARTITION BY ptsid ORDER BY time_stamp DESC) = 1
+)
+SELECT ptsid, recorddate, total_count, window_count, averagespeed AS average_speed,
+       (SELECT count(*) FROM alerts a WHERE a.recorddate = s.recorddate AND list_contains(string_split(a.duplicates, ','), s.ptsid)) AS alerts
+FROM sensors s LEFT JOIN newest_windows USING (ptsid) LEFT JOIN newest_speeds USING (ptsid)
+"""
+
+
+def _plate(column: str) -> str:
+    white_space = r"[\x{9}-\x{D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+    return f"upper(regexp_replace({column}, '{white_space}', '', 'g'))"
+
+
+REPORTED_PLATE_WATCH_SQL = "WITH " + READINGS_CTE + f"""
+SELECT topic, topic_partition, msg_offset, plate_number, pts_id, event_time, count(*) AS earlier_alerts,
+       max(time_stamp) AS last_alert, bool_or(list_contains(string_split(duplicates, ','), pts_id)) AS known_sensor
+FROM readings JOIN plate_alerts ON {_plate("plate_number")} = {_plate("platenumber")} AND time_stamp <= event_time
+GROUP BY ALL
+"""
+
 RUNNING_TOTALS_STREAM_SQL = "WITH " + READINGS_CTE + """
 SELECT pts_id, vehicle_type, count(*) AS total_count FROM readings GROUP BY ALL"""
 
@@ -470,6 +507,8 @@ REFERENCE_SQL.update(
         "window_traffic_job": WINDOW_TRAFFIC_JOB_SQL,
         "plate_alert_job": PLATE_ALERT_JOB_SQL,
         "average_speed_job": AVERAGE_SPEED_JOB_SQL,
+        "sensor_status_board": SENSOR_STATUS_BOARD_SQL,
+        "reported_plate_watch": REPORTED_PLATE_WATCH_SQL,
         "running_totals_stream": RUNNING_TOTALS_STREAM_SQL,
         "read_message_stream": READ_MESSAGE_STREAM_SQL,
     }

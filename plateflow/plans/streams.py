@@ -11,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plateflow.operators import alerts as A
 from plateflow.operators import counts as C
-from plateflow.sources.sinks import new_run_dir
+from plateflow.operators import tables as T
+from plateflow.sources.decode import decode_readings
+from plateflow.sources.result_tables import create_result_tables
+from plateflow.sources.sinks import materialize, new_run_dir
 from plateflow.sources.tables import MESSAGES, read_table
 from plateflow.streaming import jobs as J
 from plateflow.streaming.source import file_message_stream, kafka_message_stream, read_message_stream
@@ -83,15 +87,44 @@ def average_speed_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables_job(spark, base_dir, (J.AVERAGE_SPEED_TRAFFIC,), "average_speed_job").table(J.AVERAGE_SPEED_TRAFFIC)
 
 
-def keep_tables_current(
-    spark: SparkSession, base_dir: str, servers: str, state_dir: str, tables: tuple[str, ...] = J.ALL_TABLES
-) -> None:
-    """Read the live topic from Kafka every 5 s and keep the result tables current until stopped.
+def declared_tables_job(spark: SparkSession, base_dir: str, state_dir: str, database: str) -> J.TrafficTablesJob:
+    """A job over all four analyses that writes into the tables declared in ``database``.
 
-    ``state_dir`` holds the offsets, state and tables; a restart with the same folder resumes there.
+    Tables that are not there yet are created under ``state_dir`` and start with the directory's rows.
     """
-    existing = {t: read_table(spark, base_dir, t) for t in tables}
-    job = J.TrafficTablesJob(spark, state_dir, existing, tables)
+    absent = [t for t in J.ALL_TABLES if not spark.catalog.tableExists(f"{database}.{t}")]
+    create_result_tables(spark, f"{state_dir}/tables", database)
+    for t in absent:
+        read_table(spark, base_dir, t).select(*J.TABLE_COLUMNS[t]).write.insertInto(f"{database}.{t}")
+    return J.TrafficTablesJob(spark, state_dir, {t: spark.table(f"{database}.{t}") for t in J.ALL_TABLES}, database=database)
+
+
+def sensor_status_board(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each sensor's current state, read from the declared tables once the stream has brought them up to date."""
+    run = new_run_dir(spark, "sensor_status_board")
+    database = f"traffic_{run.rpartition('/')[2]}"
+    declared_tables_job(spark, base_dir, run, database).run_available(topic_stream(spark, base_dir))
+    return T.sensor_status(*(spark.table(f"{database}.{t}") for t in J.ALL_TABLES))
+
+
+def reported_plate_watch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live readings of plates that earlier alerts reported, so that a suspected clone can be stopped where it appears."""
+    times, sensors = (materialize(spark, t) for t in A.reported_plates(read_table(spark, base_dir, J.PLATE_ALERTS)))
+    found = A.sightings_of_reported_plates(decode_readings(topic_stream(spark, base_dir)), times, sensors)
+    return _append_run(spark, "reported_plate_watch", found)
+
+
+def running_state_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The live running totals in the stopped stream's state beside those it last wrote."""
+    return tables_job(spark, base_dir, (J.TOTAL_TRAFFIC,), "running_state_audit").audit_totals()
+
+
+def keep_tables_current(spark: SparkSession, base_dir: str, servers: str, state_dir: str, database: str = "traffic") -> None:
+    """Read the live topic from Kafka every 5 s and keep the result tables in ``database`` current until stopped.
+
+    ``state_dir`` holds the offsets and state; a restart with the same folder resumes there.
+    """
+    job = declared_tables_job(spark, base_dir, state_dir, database)
     job.start(kafka_message_stream(spark, servers)).awaitTermination()
 
 

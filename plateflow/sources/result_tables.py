@@ -1,6 +1,7 @@
 """The four result tables as catalog tables: create, empty and drop them with Spark SQL.
 
-Each table is a Parquet table at ``<root>/<name>``; its primary key is documented in
+Each table is a Parquet table at ``<root>/<name>``, partitioned by ``recorddate``. Overwriting it with ``insertInto``
+replaces only the days that the new rows have, which is how the streaming jobs keep it current. Its primary key is documented in
 ``plateflow.operators.tables`` and kept by the jobs that write it (newest row per key).
 """
 
@@ -33,7 +34,10 @@ def create_result_tables(spark: SparkSession, root: str | None = None, database:
     for table, columns in RESULT_TABLE_DDL.items():
         name = _name(table, database)
         location = f" LOCATION '{root.rstrip('/')}/{table}'" if root else ""
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet{location}")
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (recorddate){location}"
+        )
         names.append(name)
     return names
 
@@ -41,13 +45,15 @@ def create_result_tables(spark: SparkSession, root: str | None = None, database:
 def truncate_result_table(spark: SparkSession, table: str, database: str | None = None) -> None:
     """Remove every row of one result table, keeping its definition.
 
-    Managed tables are truncated; Spark refuses TRUNCATE on external tables, so those are overwritten with no rows.
+    Managed tables are truncated; Spark refuses TRUNCATE on external tables, so their days are overwritten with no rows.
     """
     name = _name(table, database)
     qualified = f"{database}.{table}" if database else table
     if spark.catalog.getTable(qualified).tableType == "EXTERNAL":
-        empty = spark.createDataFrame([], RESULT_TABLE_DDL[table])
-        empty.write.insertInto(qualified, overwrite=True)
+        columns = ", ".join(f"CAST(NULL AS {column.split()[1]})" for column in RESULT_TABLE_DDL[table].split(", ")[:-1])
+        for day in [row["recorddate"] for row in spark.table(qualified).select("recorddate").distinct().collect()]:
+            value = "NULL" if day is None else f"'{day}'"
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (recorddate = {value}) SELECT {columns} WHERE false")
     else:
         spark.sql(f"TRUNCATE TABLE {name}")
 

@@ -7,15 +7,13 @@ Two families:
   dropped, as Structured Streaming does.
 * **Table jobs** (``TrafficTablesJob``): one ``foreachBatch`` query feeds every micro-batch to all analyses. Each
   batch is decoded once; rejected payloads go to a quarantine folder and accepted readings are reduced to small
-  mergeable *pane deltas* (5 s interval counts, 10 s pane counts, 10 s plate/sensor sets, 30 s speed sums). The
-  deltas are the job's window state. Each batch then recomputes only the table groups it touched (a sensor and
-  vehicle type, a sensor-type-day, a plate-day, a sensor window) from the merged state and writes them as its
-  change set; a reader sees, per group, the newest change upserted over the table as it was when the job took it
-  over. Because panes only add up, every reading counts however late it arrives, and the tables equal the batch
-  analyses over all readings. Each batch writes its own ``batch_id=N`` folders with overwrite, so a batch replayed
-  after a failure or a restart replaces exactly its own output; Spark's checkpoint keeps the offsets. Every
-  ``compact_every`` batches the state and the change sets are merged into compacted snapshots, so a batch reads
-  one snapshot plus a bounded number of small folders.
+  mergeable *panes* (5 s interval counts, 10 s pane counts, 10 s plate/sensor sets, 30 s speed sums), stored by day.
+  The batch then recomputes only the table groups it touched, from the panes of their days, and writes them as its
+  changes; running totals take all other days from one summary row each. A reader sees, per group, the newest change
+  over the table as it was when the job took it over. Because panes only add up, every reading counts however late it
+  arrives, and the tables equal the batch analyses over all readings. A batch replayed after a failure or a restart
+  replaces exactly its own output; Spark's checkpoint keeps the offsets. Every ``compact_every`` batches the days
+  touched since the last time are merged, so a batch reads one merged folder a day plus a bounded number of small ones.
 """
 
 from __future__ import annotations
@@ -31,15 +29,17 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
 from pyspark.util import inheritable_thread_target
 
-from plateflow.functions.time import duration, floor_to, shift, sliding_window
+from plateflow.functions.time import duration, epoch_day, floor_to, shift, utc_date
 from plateflow.operators import alerts as A
 from plateflow.operators import counts as C
+from plateflow.operators import quality as Q
 from plateflow.operators import speed as S
 from plateflow.operators import tables as T
 from plateflow.sources.decode import accepted, classify_messages, decode_readings, rejected
 from plateflow.operators.tables import upsert_by_key
 from plateflow.sources.sinks import path_exists
 from plateflow.sources.tables import spread_over_cores
+from plateflow.streaming.day_store import DayStore
 
 WATERMARK_SECONDS = 10
 # Default trigger of the table jobs: a 5 s micro-batch interval.
@@ -85,9 +85,15 @@ def window_counts_stream(messages: DataFrame, delay_s: int = WATERMARK_SECONDS)
 def plate_alerts_stream(messages: DataFrame, delay_s: int = WATERMARK_SECONDS) -> DataFrame:
     """120 s / 10 s plate alerts, emitted once per window when it closes (append mode).
 
-    Streams allow no ordered window functions, so every reading is windowed directly (no candidate filter).
+    Each plate's sensors are first collected per slide, and those sets are merged in the twelve windows they belong to,
+    so a reading is not copied into every window.
     """
-    return A.alerts_from_sets(A.plate_sensor_sets(watermarked_readings(messages, delay_s)))
+    slide, length = duration(A.ALERT_SLIDE_SECONDS), duration(A.ALERT_WINDOW_SECONDS)
+    readings = watermarked_readings(messages, delay_s)
+    panes = readings.groupBy("plate_number", F.window("event_time", slide).alias("pane")).agg(F.collect_set("pts_id").alias("seen"))
+    windows = panes.groupBy("plate_number", F.window(F.window_time("pane"), length, slide).alias("w")).agg(F.collect_set("seen").alias("seen"))
+    sensors = F.array_sort(F.array_distinct(F.flatten("seen")))
+    return A.alerts_from_sets(windows.select("plate_number", F.col("w.end").alias("window_end"), sensors.alias("sensors")))
 
 
 def average_speed_stream(messages: DataFrame, delay_s: int = WATERMARK_SECONDS) -> DataFrame:
@@ -248,7 +254,7 @@ def merge_deltas(deltas: DataFrame, table: str) -> DataFrame:
     if table == WINDOW_TRAFFIC:
         return deltas.groupBy(*C.KEYS, "pane_start").agg(F.sum("total_count").alias("total_count"))
     if table == PLATE_ALERTS:
-        return deltas.distinct()
+        return deltas.select("plate_number", "pane_start", "pts_id").distinct()
     if table == AVERAGE_SPEED_TRAFFIC:
         return deltas.groupBy("pts_id", "pane_start").agg(
             F.sum("speed_sum").alias("speed_sum"), F.sum("reading_count").alias("reading_count")
@@ -256,31 +262,20 @@ def merge_deltas(deltas: DataFrame, table: str) -> DataFrame:
     raise ValueError(f"unknown result table {table!r}")
 
 
-def table_from_deltas(deltas: DataFrame, table: str) -> DataFrame:
-    """A result table from the pane deltas of any number of batches (repeats merge exactly)."""
-    if table == TOTAL_TRAFFIC:
-        counts = deltas.groupBy(*C.KEYS, "window_end").agg(F.sum("total_count").alias("total_count"))
-        return T.total_traffic_table(C.totals_with_idle_restart(counts))
-    if table == WINDOW_TRAFFIC:
-        windows = deltas.groupBy(*C.KEYS, sliding_window("pane_start", C.WINDOW_SECONDS, C.SLIDE_SECONDS).alias("w")).agg(
-            F.sum("total_count").alias("total_count")
-        )
-        return T.window_traffic_table(windows.select(*C.KEYS, F.col("w.end").alias("window_end"), "total_count"))
-    if table == PLATE_ALERTS:
-        return T.plate_alert_table(A.plate_alerts(deltas, time_col="pane_start"))
-    if table == AVERAGE_SPEED_TRAFFIC:
-        return T.average_speed_table(S.average_speed_from_panes(deltas))
-    raise ValueError(f"unknown result table {table!r}")
-
-
-# Rows of a result table that one recomputation rewrites together. A batch recomputes every group it touched,
-# from the whole window state of that group; a reader takes each group from the newest batch that touched it.
+# Rows of a result table that one recomputation rewrites together. A batch recomputes every group it touched; a reader
+# takes each group from the newest batch that touched it.
 TABLE_GROUPS = {
-    TOTAL_TRAFFIC: ("ptsid", "vehicletype"),
+    TOTAL_TRAFFIC: ("ptsid", "vehicletype", "recorddate"),
     WINDOW_TRAFFIC: ("ptsid", "vehicletype", "recorddate"),
     PLATE_ALERTS: ("platenumber", "recorddate"),
     AVERAGE_SPEED_TRAFFIC: ("ptsid", "time_stamp"),
 }
+# The keys, length and slide of the windows behind a table, and what tells apart the windows of a group.
+WINDOWS = {
+    WINDOW_TRAFFIC: (C.KEYS, C.WINDOW_SECONDS, C.SLIDE_SECONDS, "epoch_day"),
+    PLATE_ALERTS: (("plate_number",), A.ALERT_WINDOW_SECONDS, A.ALERT_SLIDE_SECONDS, "epoch_day"),
+    AVERAGE_SPEED_TRAFFIC: (("pts_id",), S.SPEED_WINDOW_SECONDS, S.SPEED_SLIDE_SECONDS, "window_end"),
+}
 
 
 def _window_ends(pane_start: str, length_s: int, slide_s: int) -> Column:
@@ -293,110 +288,71 @@ def _window_ends(pane_start: str, length_s: int, slide_s: int) -> Column:
 
 
 def _placed(panes: DataFrame, length_s: int, slide_s: int) -> DataFrame:
-    return panes.select("*", F.explode(_window_ends("pane_start", length_s, slide_s)).alias("window_end"))
+    placed = panes.drop("epoch_day", "batch_id").withColumn("window_end", F.explode(_window_ends("pane_start", length_s, slide_s)))
+    return placed.withColumn("epoch_day", epoch_day("window_end"))
 
 
-# How far before the start of the earliest touched day (or window) a recomputation must look back, per table;
-# None when a group may need its whole history (running totals chain back through every earlier run).
-STATE_LOOKBACK_SECONDS = {
-    TOTAL_TRAFFIC: None,
-    WINDOW_TRAFFIC: C.WINDOW_SECONDS,
-    PLATE_ALERTS: A.ALERT_WINDOW_SECONDS,
-    AVERAGE_SPEED_TRAFFIC: S.SPEED_WINDOW_SECONDS,
-}
+def _days(rows: DataFrame) -> set[int]:
+    return {row["epoch_day"] for row in rows.select("epoch_day").distinct().collect()}
 
 
-def state_lower_bound(batch_delta: DataFrame, table: str):
-    """The earliest pane (epoch microseconds) a recomputation of this batch's groups can need, or None.
+def changed_windows(state: DayStore, delta: DataFrame, table: str, last: int) -> DataFrame:
+    """The rows of every table group that a batch touched, recomputed from the stored panes.
 
-    Day-grouped tables need the whole earliest touched UTC day; the average speed needs only the touched
-    windows. One small aggregate over the batch's own deltas, collected as a single value.
+    Reads the days whose groups changed and the day before each, as windows reach back over midnight.
     """
-    lookback = STATE_LOOKBACK_SECONDS[table]
-    if lookback is None:
-        return None
-    first = F.min("pane_start")
-    if table in (WINDOW_TRAFFIC, PLATE_ALERTS):
-        first = floor_to(first, 86_400)
-    return batch_delta.agg(F.unix_micros(shift(first, -lookback)).alias("lower_us")).first()["lower_us"]
-
-
-def _windows_in_touched_range(
-    state: DataFrame,
-    batch_delta: DataFrame,
-    keys: list[str],
-    length_s: int,
-    slide_s: int,
-    whole_days: bool,
-    aggregate,
-) -> DataFrame:
-    """Windows of each key that a batch's panes fall in, recomputed completely from the state.
+    keys, length_s, slide_s, group = WINDOWS[table]
+    touched = _placed(delta, length_s, slide_s).select(*keys, group, *({"epoch_day"} - {group})).distinct()
+    days = _days(touched)
+    panes = state.read(last, days | {day - 1 for day in days}).join(touched.select(*keys).distinct(), [*keys], "left_semi")
+    placed = _placed(panes, length_s, slide_s).join(touched.select(*keys, group), [*keys, group], "left_semi")
+    windows = placed.groupBy(*keys, "window_end")
+    if table == WINDOW_TRAFFIC:
+        return T.window_traffic_table(windows.agg(F.sum("total_count").alias("total_count")))
+    if table == PLATE_ALERTS:
+        return T.plate_alert_table(A.alerts_from_sets(windows.agg(F.array_sort(F.collect_set("pts_id")).alias("sensors"))))
+    return T.average_speed_table(windows.agg((F.sum("speed_sum") / F.sum("reading_count")).alias("average_speed")))
 
-    Per key, the batch's earliest and latest pane give a range of window ends (widened to whole UTC days for
-    tables grouped by day). The state is cut to the panes those windows need, windowed, aggregated, and cut to
-    the range again. A window inside the range that the batch did not change is recomputed to the value it
-    already had, so no exact list of touched windows is needed: the range table has one row per key.
-    """
-    first_end = shift("lo", slide_s)
-    last_end = shift("hi", length_s)
-    if whole_days:
-        first_end = floor_to(first_end, 86_400)
-        last_end = shift(floor_to(last_end, 86_400), 86_400 - 1)
-    ranges = batch_delta.groupBy(*keys).agg(F.min("pane_start").alias("lo"), F.max("pane_start").alias("hi")).select(
-        *keys, first_end.alias("first_end"), last_end.alias("last_end")
+
+SUMMARY_COLUMNS = ("first_end", "day_total", "restarted", "tail")
+SUMMARY_TYPES = "first_end timestamp, day_total long, restarted boolean, tail long"
+TOTAL_PANES = "pts_id string, vehicle_type string, window_end timestamp, total_count long"
+# Where the time stands among the columns of a table's panes.
+PANE_TIME = {TOTAL_TRAFFIC: 2, WINDOW_TRAFFIC: 2, PLATE_ALERTS: 1, AVERAGE_SPEED_TRAFFIC: 1}
+
+
+def stored_summaries(changes: DataFrame) -> DataFrame:
+    """The day summaries in a job's ``total_traffic`` rows, with the total that each row shows (``stored_total``)."""
+    return changes.select(
+        F.col("ptsid").alias("pts_id"), F.col("vehicletype").alias("vehicle_type"), F.col("time_stamp").alias("last_end"),
+        utc_date("time_stamp").alias("day"), *SUMMARY_COLUMNS, F.col("totalcount").alias("stored_total"),
     )
-    needed = state.join(ranges, keys, "inner").where(
-        (F.col("pane_start") >= shift("first_end", -length_s)) & (F.col("pane_start") < F.col("last_end"))
-    ).drop("first_end", "last_end")
-    windows = aggregate(_placed(needed, length_s, slide_s))
-    return windows.join(ranges, keys, "inner").where(
-        (F.col("window_end") >= F.col("first_end")) & (F.col("window_end") <= F.col("last_end"))
-    ).drop("first_end", "last_end")
 
 
-def changed_rows(state: DataFrame, batch_delta: DataFrame, table: str, lower_bound=None) -> DataFrame:
-    """The rows of every table group a batch touched, recomputed from the merged window state.
+def changed_totals(state: DayStore, summaries: DataFrame, delta: DataFrame, last: int) -> DataFrame:
+    """``total_traffic`` rows that a batch changed, with the day summaries they follow from.
 
-    Only the state the touched groups need is aggregated: panes before ``lower_bound`` are skipped at the scan,
-    and each touched key's time range is found from the batch's own deltas and joined back (one row per key,
-    which adaptive execution broadcasts when it is small).
+    Only the touched days of a key are counted again. Its other days come from ``summaries``, one stored row each, and
+    get a new row only if the total carried into them changes the one they end with.
     """
-    if lower_bound is not None:
-        state = state.where(F.col("pane_start") >= F.timestamp_micros(F.lit(lower_bound)))
-    if table == TOTAL_TRAFFIC:
-        touched = batch_delta.select(*C.KEYS).distinct()
-        return table_from_deltas(state.join(touched, list(C.KEYS), "left_semi"), table)
-    if table == WINDOW_TRAFFIC:
-        counts = _windows_in_touched_range(
-            state, batch_delta, list(C.KEYS), C.WINDOW_SECONDS, C.SLIDE_SECONDS, whole_days=True,
-            aggregate=lambda placed: placed.groupBy(*C.KEYS, "window_end").agg(F.sum("total_count").alias("total_count")),
-        )
-        return T.window_traffic_table(counts)
-    if table == PLATE_ALERTS:
-        sets = _windows_in_touched_range(
-            state, batch_delta, ["plate_number"], A.ALERT_WINDOW_SECONDS, A.ALERT_SLIDE_SECONDS, whole_days=True,
-            aggregate=lambda placed: placed.groupBy("plate_number", "window_end").agg(
-                F.array_sort(F.collect_set("pts_id")).alias("sensors")
-            ),
-        )
-        return T.plate_alert_table(A.alerts_from_sets(sets))
-    if table == AVERAGE_SPEED_TRAFFIC:
-        windows = _windows_in_touched_range(
-            state, batch_delta, ["pts_id"], S.SPEED_WINDOW_SECONDS, S.SPEED_SLIDE_SECONDS, whole_days=False,
-            aggregate=lambda placed: placed.groupBy("pts_id", "window_end").agg(
-                F.sum("speed_sum").alias("speed_sum"), F.sum("reading_count").alias("reading_count")
-            ),
-        )
-        averages = windows.select("pts_id", "window_end", (F.col("speed_sum") / F.col("reading_count")).alias("average_speed"))
-        return T.average_speed_table(averages)
-    raise ValueError(f"unknown result table {table!r}")
+    touched = delta.select(*C.KEYS, "epoch_day").distinct()
+    counts = merge_deltas(state.read(last, _days(delta)).join(touched, [*C.KEYS, "epoch_day"], "left_semi"), TOTAL_TRAFFIC)
+    new = C.day_summaries(counts).withColumn("stored_total", F.lit(None).cast("long"))
+    stored = stored_summaries(summaries).join(touched.select(*C.KEYS).distinct(), [*C.KEYS], "left_semi").join(new.select(*C.KEYS, "day"), [*C.KEYS, "day"], "left_anti")
+    totals = C.day_end_totals(new.unionByName(stored)).where(~F.col("carry_out").eqNullSafe(F.col("stored_total")))
+    return totals.select(
+        F.col("pts_id").alias("ptsid"), F.col("vehicle_type").alias("vehicletype"), F.col("carry_out").cast("long").alias("totalcount"),
+        F.col("last_end").alias("time_stamp"), F.col("day").cast("string").alias("recorddate"), *SUMMARY_COLUMNS,
+    )
 
 
 class TrafficTablesJob:
     """Keeps result tables current from a message stream.
 
-    ``state_dir`` holds the stream checkpoint, the quarantine, the pane deltas, the change sets and the seed
-    tables; ``existing`` maps each table to its rows before the job started (kept where the job produces no key).
+    ``state_dir`` holds the stream checkpoint, the quarantine, a row of figures per batch and, for each table, the panes,
+    the changes and the rows before the job started (``existing``, kept where the job produces no key). With
+    ``database``, every batch also writes the days it changed into the declared tables there (see
+    ``plateflow.sources.result_tables``).
     """
 
     def __init__(
@@ -406,15 +362,16 @@ class TrafficTablesJob:
         existing: dict[str, DataFrame],
         tables: tuple[str, ...] = ALL_TABLES,
         compact_every: int = 100,
+        database: str | None = None,
     ):
         self.spark = spark
         self.compact_every = compact_every
         self.state_dir = state_dir.rstrip("/")
         self.tables = tuple(tables)
         self.existing = existing
-        self._delta_schemas: dict[str, StructType] = {}
-        self._snapshots: dict[str, set[int]] = {}
+        self.database = database
         self._seeded: set[str] = set()
+        self._stores: dict[tuple[str, str], DayStore] = {}
 
     @property
     def checkpoint(self) -> str:
@@ -424,11 +381,18 @@ class TrafficTablesJob:
     def quarantine_dir(self) -> str:
         return f"{self.state_dir}/quarantine"
 
-    def delta_dir(self, table: str) -> str:
-        return f"{self.state_dir}/deltas/{table}"
-
-    def compacted_dir(self, table: str) -> str:
-        return f"{self.state_dir}/compacted/{table}"
+    @property
+    def progress_dir(self) -> str:
+        return f"{self.state_dir}/progress"
+
+    def _store(self, kind: str, table: str, columns: StructType | None = None) -> DayStore:
+        if (kind, table) not in self._stores:
+            if columns is None:
+                columns = self.existing[table].select(*TABLE_COLUMNS[table]).schema
+                if table == TOTAL_TRAFFIC:
+                    columns = StructType([*columns.fields, *StructType.fromDDL(SUMMARY_TYPES).fields])
+            self._stores[kind, table] = DayStore(self.spark, f"{self.state_dir}/{kind}/{table}", columns)
+        return self._stores[kind, table]
 
     def _for_each_table(self, step: Callable[[str], None]) -> None:
         """Run ``step`` for all tables at once, since each one's Spark jobs are small and need no other table's."""
@@ -438,104 +402,59 @@ class TrafficTablesJob:
                 done.result()
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Decode one micro-batch once, quarantine its rejects, add its pane deltas, refresh the tables."""
+        """Decode one micro-batch once, quarantine its rejects, add its panes, refresh the tables, note its figures."""
         classified = classify_messages(spread_over_cores(self.spark, batch)).persist()
+        deltas: dict[str, DataFrame] = {}
 
-        def write_delta(table: str) -> None:
+        def add_panes(table: str) -> None:
             delta = pane_deltas(accepted(classified), table)
-            self._delta_schemas[table] = delta.schema
-            delta.write.mode("overwrite").parquet(self._batch_dir(self.delta_dir(table), batch_id))
+            store = self._store("panes", table, delta.schema)
+            deltas[table] = store.add(delta.withColumn("epoch_day", epoch_day(delta.columns[PANE_TIME[table]])), batch_id)
 
         try:
-            rejected(classified).write.mode("overwrite").parquet(self._batch_dir(self.quarantine_dir, batch_id))
-            self._for_each_table(write_delta)
+            rejected(classified).write.mode("overwrite").parquet(f"{self.quarantine_dir}/batch_id={batch_id}")
+            self._for_each_table(add_panes)
+            figures = classified.agg(*Q.batch_figures()).withColumn("query_name", F.lit(",".join(self.tables))).toArrow()
         finally:
             classified.unpersist()
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             self._for_each_table(lambda table: self.compact(table, batch_id - 1))
-        self._for_each_table(lambda table: self.publish(table, batch_id))
-
-    @staticmethod
-    def _batch_dir(path: str, batch_id: int) -> str:
-        return f"{path}/batch_id={batch_id}"
-
-    def _newest_snapshot(self, path: str, before: int | None = None) -> int | None:
-        """The last batch in the newest snapshot of ``path``, or in the newest that ends before batch ``before``.
-
-        The folder is listed once per job; later snapshots are the job's own.
-        """
-        if path not in self._snapshots:
-            found = self.spark.read.parquet(path).select("upto").distinct().collect() if path_exists(self.spark, path) else []
-            self._snapshots[path] = {row["upto"] for row in found}
-        return max((upto for upto in self._snapshots[path] if before is None or upto < before), default=None)
-
-    def _later_batches(self, path: str, snapshot: int | None, last: int) -> list[str]:
-        """The folders of the batches after ``snapshot`` up to ``last``, named without listing ``path``."""
-        return [self._batch_dir(path, n) for n in range(0 if snapshot is None else snapshot + 1, last + 1)]
-
-    def window_state(self, table: str, last: int) -> DataFrame:
-        """The pane deltas up to batch ``last``: the newest snapshot that ends before it, and the batches since."""
-        done = self._newest_snapshot(self.compacted_dir(table), last)
-        folders = self._later_batches(self.delta_dir(table), done, last)
-        if done is not None:
-            folders.append(f"{self.compacted_dir(table)}/upto={done}")
-        return self.spark.read.schema(self._delta_schemas[table]).parquet(*folders)
+        self._for_each_table(lambda table: self.publish(table, batch_id, deltas[table]))
+        done = self.spark.createDataFrame(figures).withColumn("committed_at", F.current_timestamp())
+        done.write.mode("overwrite").parquet(f"{self.progress_dir}/batch_id={batch_id}")
 
     def compact(self, table: str, last: int) -> None:
-        """Merge the state and the change sets up to batch ``last`` into snapshots.
+        """Merge the panes and the changes of the days touched since the last time, up to batch ``last``."""
 
-        They are made from earlier snapshots only, so a repeated batch rewrites them without reading them.
-        """
-        order = "window_end" if table == TOTAL_TRAFFIC else "pane_start"
-        merged = merge_deltas(self.window_state(table, last), table).sortWithinPartitions(order)
-        for path, rows in (
-            (self.compacted_dir(table), merged), (self.compacted_changes_dir(table), self.current_rows(table, last))
-        ):
-            rows.write.mode("overwrite").parquet(f"{path}/upto={last}")
-            self._snapshots[path].add(last)
+        def combined(panes: DataFrame) -> DataFrame:
+            merged = merge_deltas(panes, table)
+            time = merged.columns[PANE_TIME[table]]
+            return merged.withColumn("epoch_day", epoch_day(time)).hint("rebalance", "epoch_day").sortWithinPartitions("epoch_day", time)
 
-    def compacted_changes_dir(self, table: str) -> str:
-        return f"{self.compacted_dir(table)}-changes"
-
-    def changes_dir(self, table: str) -> str:
-        return f"{self.state_dir}/changes/{table}"
-
-    def seed_dir(self, table: str) -> str:
-        return f"{self.state_dir}/seed/{table}"
+        self._store("panes", table).merge(last, combined)
+        self._store("changes", table).merge(last, lambda changes: newest_rows(changes, table).drop("batch_id"))
 
     def seed(self, table: str) -> DataFrame:
         """The table as it was when the job took it over, written once so that restarts see the same rows."""
-        path, rows = self.seed_dir(table), self.existing[table].select(*TABLE_COLUMNS[table])
+        path, rows = f"{self.state_dir}/seed/{table}", self.existing[table].select(*TABLE_COLUMNS[table])
         if table not in self._seeded and not path_exists(self.spark, path):
             rows.write.mode("overwrite").parquet(path)
         self._seeded.add(table)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def publish(self, table: str, batch_id: int) -> None:
-        """Recompute the table groups this batch touched and write them as the batch's change set."""
+    def publish(self, table: str, batch_id: int, delta: DataFrame) -> None:
+        """Recompute the table groups this batch touched, write them as its changes and bring declared tables up to date."""
         self.seed(table)
-        delta = self.spark.read.schema(self._delta_schemas[table]).parquet(self._batch_dir(self.delta_dir(table), batch_id))
-        lower = state_lower_bound(delta, table)
-        rows = changed_rows(self.window_state(table, batch_id), delta, table, lower).select(*TABLE_COLUMNS[table])
-        rows.write.mode("overwrite").parquet(self._batch_dir(self.changes_dir(table), batch_id))
-
-    def current_rows(self, table: str, last: int | None = None) -> DataFrame:
-        """Each touched group's rows from the newest batch that recomputed it, with that ``batch_id``.
-
-        With ``last``, as they were after that batch, found without listing the folders of all batches.
-        """
-        path, compacted = self.changes_dir(table), self.compacted_changes_dir(table)
-        stored = self.existing[table].select(*TABLE_COLUMNS[table]).schema
-        reader = self.spark.read.schema(StructType([*stored.fields, StructField("batch_id", LongType())]))
-        done = self._newest_snapshot(compacted, last)
-        folders = [path] if last is None else self._later_batches(path, done, last)
-        changes = reader.option("basePath", path).parquet(*folders)
-        if done is not None:
-            base = self.spark.read.schema(changes.schema).parquet(f"{compacted}/upto={done}")
-            changes = base.unionByName(changes.where(F.col("batch_id") > done))
-        groups = list(TABLE_GROUPS[table])
-        newest = changes.groupBy(*groups).agg(F.max("batch_id").alias("batch_id"))
-        return changes.join(newest, [*groups, "batch_id"], "left_semi")
+        panes, changes = self._store("panes", table), self._store("changes", table)
+        if table == TOTAL_TRAFFIC:
+            earlier = newest_rows(changes.read(batch_id - 1), table) if batch_id else self.spark.createDataFrame([], changes.schema)
+            rows = changed_totals(panes, earlier, delta, batch_id)
+        else:
+            rows = changed_windows(panes, delta, table, batch_id).select(*TABLE_COLUMNS[table])
+        changed = changes.add(rows.withColumn("epoch_day", epoch_day("time_stamp")), batch_id)
+        if self.database:
+            days = [row["recorddate"] for row in changed.select("recorddate").distinct().collect()]
+            self.table(table, batch_id).where(F.col("recorddate").isin(days)).write.insertInto(f"{self.database}.{table}", overwrite=True)
 
     def start(self, messages: DataFrame, available_now: bool = False, trigger_s: int = TRIGGER_SECONDS) -> StreamingQuery:
         writer = (
@@ -549,9 +468,59 @@ class TrafficTablesJob:
         query = self.start(messages, available_now=True)
         query.awaitTermination()
 
-    def table(self, table: str) -> DataFrame:
-        """The table as a reader sees it: the job's current rows upserted over the rows it took over."""
-        if not path_exists(self.spark, self.changes_dir(table)):
-            return self.existing[table].select(*TABLE_COLUMNS[table])
-        current = self.current_rows(table).select(*TABLE_COLUMNS[table])
+    def audit_totals(self) -> DataFrame:
+        """Each live running total as a restart would go on from it (``state_total``) and as last written.
+
+        A total is live if the key's newest interval ends at most the idle timeout before the newest of all
+        (``last_seen``). The state's total is counted again from the stored panes of the last two days and the summaries of
+        earlier ones; nothing is written. Null where the state or the table has no such key.
+        """
+        last = self.last_batch()
+        written = stored_summaries(newest_rows(self._store("changes", TOTAL_TRAFFIC).read(last), TOTAL_TRAFFIC))
+        panes = self._store("panes", TOTAL_TRAFFIC, StructType.fromDDL(TOTAL_PANES)).read(last)
+        newest = panes.agg(F.max("window_end")).union(written.agg(F.max("last_end"))).toDF("end").agg(F.max("end").alias("end")).select(
+            "end", (epoch_day("end") - 1).alias("first_day")
+        ).first()
+        first_day = newest["first_day"] or 0
+        counted = C.day_summaries(merge_deltas(panes.where(F.col("epoch_day") >= first_day), TOTAL_TRAFFIC))
+        earlier = written.where(F.unix_date("day") < first_day).drop("stored_total")
+
+        def latest(days: DataFrame, total: str, name: str) -> DataFrame:
+            return days.groupBy(*C.KEYS).agg(F.max(F.struct("last_end", F.col(total).alias(name))).alias(name))
+
+        state = latest(C.day_end_totals(counted.unionByName(earlier)).where(F.unix_date("day") >= first_day), "carry_out", "state_total")
+        found = state.join(latest(written, "stored_total", "written_total"), list(C.KEYS), "full")
+        totals = [F.col(f"{name}.{name}").cast("long").alias(name) for name in ("state_total", "written_total")]
+        seen = F.greatest("state_total.last_end", "written_total.last_end").alias("last_seen")
+        audited = found.select(F.col("pts_id").alias("ptsid"), F.col("vehicle_type").alias("vehicletype"), seen, *totals)
+        audited = audited.withColumn("differs", ~F.col("state_total").eqNullSafe(F.col("written_total")))
+        return audited.where(F.col("last_seen") >= shift(F.lit(newest["end"]), -C.IDLE_TIMEOUT_SECONDS))
+
+    def lag_report(self) -> DataFrame:
+        """Rows, rejects, watermark and lag of every finished batch, as ``stream_lag_report`` has them for a progress log."""
+        return Q.watermark_lag(self.progress())
+
+    def last_batch(self) -> int | None:
+        """The newest finished batch."""
+        return self.progress().agg(F.max("batch_id")).first()[0] if path_exists(self.spark, self.progress_dir) else None
+
+    def progress(self) -> DataFrame:
+        """The figures of every finished batch."""
+        return self.spark.read.parquet(self.progress_dir).withColumn("batch_id", F.col("batch_id").cast("long"))
+
+    def table(self, table: str, last: int | None = None) -> DataFrame:
+        """The table as a reader sees it after batch ``last`` (default: the newest finished one): the job's current rows
+        upserted over the rows it took over."""
+        if last is None:
+            last = self.last_batch()
+            if last is None:
+                return self.existing[table].select(*TABLE_COLUMNS[table])
+        current = newest_rows(self._store("changes", table).read(last), table).select(*TABLE_COLUMNS[table])
         return upsert_by_key(self.seed(table), current, TABLE_KEYS[table])
+
+
+def newest_rows(changes: DataFrame, table: str) -> DataFrame:
+    """Each group's rows from the newest batch that recomputed it."""
+    groups = list(TABLE_GROUPS[table])
+    newest = changes.groupBy(*groups).agg(F.max("batch_id").alias("batch_id"))
+    return changes.join(newest, [*groups, "batch_id"], "left_semi")

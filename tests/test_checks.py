@@ -159,7 +159,10 @@ def test_command_line_lists_every_job_and_runs_one(spark, capsys):
     from plateflow.__main__ import main
     from plateflow.plans.catalog import JOBS
 
-    assert len(JOBS) == 64
+    with pytest.raises(SystemExit):
+        main(["--help"])
+    listed = capsys.readouterr().out
+    assert all(name in listed for name in JOBS)
     main(["partition_offset_ranges", data_dir("sf0.001"), "--show", "3"])
     assert "topic_partition" in capsys.readouterr().out
 
