@@ -13,14 +13,14 @@ PAYLOAD_FIELDS = ("ptsId", "plateNumber", "color", "speed", "vehicleType", "time
 # Fields that must be present, non-null and non-empty: the grouping keys of the analyses.
 REQUIRED_FIELDS = ("ptsId", "plateNumber", "vehicleType")
 
-# Payload text timestamps: local time of a fixed UTC-07:00 zone without daylight saving.
+# Payload text timestamps: local time of a fixed UTC-07:00 zone without daylight saving, from year 1 on.
 PAYLOAD_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
-PAYLOAD_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+PAYLOAD_TIME_REGEX = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 PAYLOAD_ZONE_OFFSET = "-07:00"
 
 # UTC timestamps that some firmware sends instead; only the recovery of rejected payloads reads them.
 ISO_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ssXXX"
-ISO_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
+ISO_TIME_REGEX = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 # Rejection reasons, in the order they are checked; a payload is reported with the first that applies.
 REJECT_REASONS = ("malformed_json", "unknown_field", "missing_key", "bad_speed", "bad_timestamp")
@@ -28,8 +28,12 @@ REJECT_REASONS = ("malformed_json", "unknown_field", "missing_key", "bad_speed",
 # JSON value kinds as Spark's ``schema_of_variant`` names them.
 NUMBER_KIND_REGEX = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\([0-9]+,[0-9]+\))$"
 INTEGER_KIND_REGEX = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$"
+DOUBLE_KIND = "DOUBLE"
 JSON_NULL_KIND = "VOID"
 STRING_KIND = "STRING"
 
+# A number in a quoted speed, blanks around it allowed.
+NUMBER_TEXT_REGEX = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 # Epoch milliseconds that a Spark timestamp (microseconds in 64 bits) holds with room for window arithmetic.
 LARGEST_EPOCH_MILLIS = 9_200_000_000_000_000

@@ -16,8 +16,8 @@ from plateflow.operators import quality as Q
 from plateflow.operators import speed as S
 from plateflow.operators import tables as T
 from plateflow.plans.analyses import history_readings
-from plateflow.sources.decode import classify_messages, recovered_readings, rejected_readings
-from plateflow.sources.sinks import KeyedTable, land_readings, materialize, new_run_dir
+from plateflow.sources.decode import classify_messages
+from plateflow.sources.sinks import KeyedTable, land_readings, materialize, new_run_dir, recover_quarantined
 from plateflow.sources.tables import (
     AVERAGE_SPEED_TRAFFIC,
     PLATE_ALERTS,
@@ -72,13 +72,13 @@ def land_decoded_readings(spark: SparkSession, base_dir: str, target: str | None
 def recover_rejected_readings(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Win back usable readings of rejected payloads, such as those of sensors whose firmware adds a field.
 
-    They join the readings landed under ``target``; payloads that stay unusable go to ``still_rejected`` there, which
-    replaces the strict quarantine. Reruns add nothing. Returns the recovered readings.
+    Messages that are not in the tables under ``target`` yet are landed first. Recovered payloads then move from the
+    quarantine to the readings there, so the quarantine holds only those still rejected; another run changes neither.
+    Returns the readings that this run recovered.
     """
     root = target or new_run_dir(spark, "landed_readings")
-    messages = read_messages(spark, base_dir)
-    land_readings(spark, classify_messages(messages, lenient=True), f"{root}/readings", f"{root}/still_rejected")
-    return recovered_readings(rejected_readings(messages))
+    land_decoded_readings(spark, base_dir, root)
+    return recover_quarantined(spark, f"{root}/readings", f"{root}/quarantine")
 
 
 def clean_sightings(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:

@@ -17,12 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plateflow.functions.payload import (
+    DOUBLE_KIND,
     INTEGER_KIND_REGEX,
     ISO_TIME_PATTERN,
     ISO_TIME_REGEX,
     JSON_NULL_KIND,
     LARGEST_EPOCH_MILLIS,
     NUMBER_KIND_REGEX,
+    NUMBER_TEXT_REGEX,
     PAYLOAD_FIELDS,
     PAYLOAD_TIME_PATTERN,
     PAYLOAD_TIME_REGEX,
@@ -54,8 +56,15 @@ def _kind(name: str) -> Column:
 
 
 def _text(name: str) -> Column:
-    """A field as text: strings as sent, numbers as their decimal text; null when absent or JSON null."""
-    return F.try_variant_get(_field(name), "$", "string")
+    """A field as text: strings as sent, numbers as their decimal text; null when absent or JSON null.
+
+    Equal numbers have the same text, without an exponent or zeros at the end: ``1e3``, ``1000.0`` and ``1000`` are
+    ``1000``. Those with more than 20 digits before the point keep the exponent.
+    """
+    text = F.try_variant_get(_field(name), "$", "string")
+    # Numbers written with an exponent come as doubles, whose text always has a point.
+    plain = F.regexp_replace(text.try_cast("double").try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
+    return F.when(text.contains(".") & (_kind(name) == F.lit(DOUBLE_KIND)), F.coalesce(plain, text)).otherwise(text)
 
 
 def _payload_object(text: Column) -> Column:
@@ -96,6 +105,9 @@ def classify_messages(
     ``unknown_field``, ``missing_key``, ``bad_speed`` or ``bad_timestamp``. Works on batch and streaming frames.
     ``lenient`` ignores unknown fields and also reads ISO timestamps in UTC (``2024-01-31T12:00:00Z``).
 
+    Numbers count by value, however they are written: any whole number is an epoch-millisecond timestamp. Quoted speeds
+    are decimal numbers, with or without an exponent; other notations such as ``12d`` or ``0x1p3`` are ``bad_speed``.
+
     Three projections: parse each value once into a VARIANT map, read every field's kind and value once, then
     derive the reading and the reason from those plain columns. The result passes through a one-row ``inline``
     so that a later filter on ``reason`` (accepted or rejected) stays above the decoder instead of being pushed
@@ -119,6 +131,7 @@ def classify_messages(
         F.try_variant_get(_field("speed"), "$", "double").alias("_speed_number"),
         _text("speed").alias("_speed_text"),
         _kind("timestamp").alias("_time_kind"),
+        F.try_variant_get(_field("timestamp"), "$", "double").alias("_time_number"),
         F.try_variant_get(_field("timestamp"), "$", "long").alias("_time_millis"),
         _text("timestamp").alias("_time_text"),
     )
@@ -126,7 +139,7 @@ def classify_messages(
     speed = (
         F.when(_absent_or_null(speed_kind), F.lit(0.0))
         .when(speed_kind.rlike(NUMBER_KIND_REGEX), F.col("_speed_number"))
-        .when(speed_kind == F.lit(STRING_KIND), F.expr("try_cast(_speed_text AS DOUBLE)"))
+        .when((speed_kind == F.lit(STRING_KIND)) & F.col("_speed_text").rlike(NUMBER_TEXT_REGEX), F.col("_speed_text").try_cast("double"))
     )
     speed = F.when(~F.isnan(speed) & (F.abs(speed) != float("inf")), speed)
     time_text = F.col("_time_text")
@@ -138,9 +151,10 @@ def classify_messages(
         iso = F.when(time_text.rlike(ISO_TIME_REGEX), F.try_to_timestamp(time_text, F.lit(ISO_TIME_PATTERN)))
         from_text = F.coalesce(from_text, iso)
     millis = F.col("_time_millis")
+    whole = time_kind.rlike(INTEGER_KIND_REGEX) | ((time_kind == F.lit(DOUBLE_KIND)) & (F.col("_time_number") % 1 == 0))
     event_time = (
         F.when(_absent_or_null(time_kind), F.col(arrival_col))
-        .when(time_kind.rlike(INTEGER_KIND_REGEX), F.when(millis.between(-LARGEST_EPOCH_MILLIS, LARGEST_EPOCH_MILLIS), F.timestamp_millis(millis)))
+        .when(whole, F.when(millis.between(-LARGEST_EPOCH_MILLIS, LARGEST_EPOCH_MILLIS), F.timestamp_millis(millis)))
         .when(time_kind == F.lit(STRING_KIND), from_text)
     )
     # The decoded columns of the required payload fields ptsId, plateNumber and vehicleType.

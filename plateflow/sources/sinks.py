@@ -17,10 +17,11 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plateflow.functions.time import utc_date
 from plateflow.operators.tables import upsert_by_key
-from plateflow.sources.decode import DECODED_COLUMNS, MESSAGE_PLACE, accepted, rejected
+from plateflow.sources.decode import DECODED_COLUMNS, MESSAGE_PLACE, accepted, recovered_readings, rejected
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -106,26 +107,71 @@ class KeyedTable:
         return self.write_version(upsert_by_key(current, produced, self.key), target)
 
 
+def staged(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh shared folder and read back, for results that several later writes take rows from."""
+    path = new_run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _append_new(spark: SparkSession, rows: DataFrame, path: str, part: str) -> None:
+    """Append the messages of ``rows`` that the table at ``path`` does not hold yet, partitioned by the day in ``part``.
+
+    Rows are compared by message place and day, so dynamic partition pruning limits the lookup to the days being
+    written. They are brought together by day before they are written, large days over several tasks, so that a task
+    does not leave a small file in every day.
+    """
+    rows = rows.dropDuplicates(list(MESSAGE_PLACE))
+    if path_exists(spark, path):
+        landed = spark.read.schema(rows.schema).parquet(path).select(*MESSAGE_PLACE, part)
+        rows = rows.join(landed, on=[*MESSAGE_PLACE, part], how="left_anti")
+    rows.hint("rebalance", part).write.mode("append").partitionBy(part).parquet(path)
+
+
+def _dated_readings(readings: DataFrame) -> DataFrame:
+    return readings.select(*DECODED_COLUMNS, utc_date("event_time").alias("event_date"))
+
+
 def land_readings(
     spark: SparkSession, classified: DataFrame, readings_path: str, quarantine_path: str
 ) -> DataFrame:
     """Append decoded readings (partitioned by UTC ``event_date``) and rejected payloads (by ``arrival_date``).
 
-    Messages already landed are skipped: the new rows are anti-joined on the message place plus the partition
-    column, so dynamic partition pruning limits the lookup to the days being written. A rerun or a replayed
-    stream therefore leaves every message once. The new rows are brought together by day before they are written,
-    large days over several tasks, so that a task does not leave a small file in every day. Returns the readings
-    table as written.
+    Messages already landed are skipped, so a rerun or a replayed stream leaves every message once; a payload whose
+    reading was recovered meanwhile does not go back into the quarantine. Payloads are parsed once for both tables.
+    Returns the readings table as written.
+    """
+    payload = F.when(F.col("reason").isNotNull(), F.col("msg_value")).alias("msg_value")
+    messages = staged(spark, classified.select(*DECODED_COLUMNS, "reason", payload), "classified-messages")
+    readings = _dated_readings(accepted(messages))
+    _append_new(spark, readings, readings_path, "event_date")
+    landed = spark.read.schema(readings.schema).parquet(readings_path)
+
+    rejects = rejected(messages)
+    recovered = _dated_readings(recovered_readings(rejects)).join(landed, [*MESSAGE_PLACE, "event_date"], "left_semi")
+    rejects = rejects.join(recovered.select(*MESSAGE_PLACE), list(MESSAGE_PLACE), "left_anti")
+    _append_new(spark, rejects.withColumn("arrival_date", utc_date("arrival_time")), quarantine_path, "arrival_date")
+    return landed
+
+
+def recover_quarantined(spark: SparkSession, readings_path: str, quarantine_path: str) -> DataFrame:
+    """Move every payload that lenient decoding can read from the quarantine to the readings, both from
+    ``land_readings``; returns the moved readings with the ``reason`` they were refused for.
+
+    Readings are added before the quarantine lets go of them, so a run that failed half-way can be repeated and no
+    message is lost or doubled. Only the arrival days of recovered payloads are rewritten.
     """
-    new_readings = (
-        accepted(classified).withColumn("event_date", utc_date("event_time")).dropDuplicates(list(MESSAGE_PLACE))
-    )
-    new_rejects = (
-        rejected(classified).withColumn("arrival_date", utc_date("arrival_time")).dropDuplicates(list(MESSAGE_PLACE))
-    )
-    for rows, path, part in ((new_readings, readings_path, "event_date"), (new_rejects, quarantine_path, "arrival_date")):
-        if path_exists(spark, path):
-            landed = spark.read.schema(rows.schema).parquet(path).select(*MESSAGE_PLACE, part)
-            rows = rows.join(landed, on=[*MESSAGE_PLACE, part], how="left_anti")
-        rows.hint("rebalance", part).write.mode("append").partitionBy(part).parquet(path)
-    return spark.read.schema(new_readings.schema).parquet(readings_path).select(*DECODED_COLUMNS, "event_date")
+    stored = spark.read.parquet(quarantine_path) if path_exists(spark, quarantine_path) else None
+    if stored is None:
+        return spark.createDataFrame([], spark.read.parquet(readings_path).drop("event_date").schema.add("reason", "string"))
+    recovered = staged(spark, recovered_readings(stored), "recovered-readings")
+    _append_new(spark, _dated_readings(recovered), readings_path, "event_date")
+
+    days = [row[0] for row in recovered.select(utc_date("arrival_time")).distinct().collect()]
+    left = stored.where(F.col("arrival_date").isin(days)).join(recovered, list(MESSAGE_PLACE), "left_anti")
+    left = staged(spark, left, "still-rejected")
+    left.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("arrival_date").parquet(quarantine_path)
+    # A day without rows is not part of that write.
+    for day in set(days) - {row[0] for row in left.select("arrival_date").distinct().collect()}:
+        left.drop("arrival_date").limit(0).write.mode("overwrite").parquet(f"{quarantine_path}/arrival_date={day}")
+    return recovered

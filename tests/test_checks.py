@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from plateflow.functions.time import utc_date
 from plateflow.plans import analyses, history, streams
 from plateflow.plans.reference_sql import REFERENCE_SQL
+from plateflow.sources.decode import MESSAGE_PLACE, classify_messages, recovered_readings
+from plateflow.sources.sinks import land_readings, recover_quarantined
 from tests.conftest import data_dir
 from tests.frames import assert_same_rows, duck, duck_rows, spark_rows
 
@@ -90,6 +93,40 @@ def test_landing_twice_keeps_each_message_once(spark, tmp_path):
     assert second.select("topic", "topic_partition", "msg_offset").distinct().count() == first
 
 
+def test_recovered_payloads_leave_the_quarantine(spark, tmp_path):
+    base, target = data_dir("sf0.001"), str(tmp_path / "landed")
+
+    def tables():
+        return [spark_rows(spark.read.parquet(f"{target}/{name}").drop("event_date", "arrival_date"))[1] for name in ("readings", "quarantine")]
+
+    history.land_decoded_readings(spark, base, target)
+    recovered = history.recover_rejected_readings(spark, base, target)
+    columns, moved = spark_rows(recovered)
+    assert moved
+    assert_same_rows(moved, spark_rows(recovered_readings(analyses.rejected_messages(spark, base)).select(*columns))[1])
+    readings, quarantine = tables()
+    place = len(MESSAGE_PLACE)
+    messages = [tuple(row) for row in spark.read.parquet(f"{base}/plate_messages.parquet").select(*MESSAGE_PLACE).collect()]
+    assert sorted(row[:place] for row in readings + quarantine) == sorted(messages)
+    assert not {row[:place] for row in quarantine} & {row[:place] for row in moved}
+
+    assert history.recover_rejected_readings(spark, base, target).isEmpty()
+    for before, after in zip((readings, quarantine), tables(), strict=True):
+        assert_same_rows(before, after)
+
+
+def test_a_day_without_rejects_left_is_emptied(spark, tmp_path):
+    # Made-up payloads: on the second day only one that can be recovered is refused.
+    good = {"ptsId": "S1", "plateNumber": "P", "vehicleType": "Car"}
+    at = dt.datetime(2024, 1, 1, 12, tzinfo=dt.timezone.utc)
+    rows = [(b"{", "t", 0, 0, at), (json.dumps(good | {"lane": 1}).encode(), "t", 0, 1, at + dt.timedelta(days=1))]
+    messages = spark.createDataFrame(rows, "msg_value binary, topic string, topic_partition int, msg_offset long, arrival_time timestamp")
+    paths = [f"{tmp_path}/{name}" for name in ("readings", "quarantine")]
+    land_readings(spark, classify_messages(messages), *paths)
+    assert [row.msg_offset for row in recover_quarantined(spark, *paths).collect()] == [1]
+    assert [[row.msg_offset for row in spark.read.parquet(path).collect()] for path in paths] == [[1], [0]]
+
+
 def test_backfill_twice_is_unchanged(spark, tmp_path):
     base = data_dir("sf0.001")
     target = str(tmp_path / "totals")

@@ -40,6 +40,17 @@ CASES = {
     "quoted nan": (BASE.replace("55.5", '"NaN"'), "bad_speed", None, None, None),
     "quoted infinity": (BASE.replace("55.5", '"-Infinity"'), "bad_speed", None, None, None),
     "smallest long as time": (BASE.replace('"2024-07-01 20:00:00"', str(-(2**63))), "bad_timestamp", None, None, None),
+    "id with an exponent": (BASE.replace('"PTS_1"', "1e3"), None, None, None, "1000"),
+    "id with a fraction of zero": (BASE.replace('"PTS_1"', "1000.0"), None, None, None, "1000"),
+    "id below one": (BASE.replace('"PTS_1"', "25e-2"), None, None, None, "0.25"),
+    "text id like a double": (BASE.replace('"PTS_1"', '"1000.0"'), None, None, None, "1000.0"),
+    "epoch millis with an exponent": (BASE.replace('"2024-07-01 20:00:00"', "1.7040672e12"), None, None, dt.datetime(2024, 1, 1), None),
+    "epoch millis with a fraction of zero": (BASE.replace('"2024-07-01 20:00:00"', "1704067200000.0"), None, None, dt.datetime(2024, 1, 1), None),
+    "epoch millis with a fraction": (BASE.replace('"2024-07-01 20:00:00"', "1704067200000.5"), "bad_timestamp", None, None, None),
+    "year zero": (BASE.replace("2024-07-01", "0000-07-01"), "bad_timestamp", None, None, None),
+    "quoted exponent": (BASE.replace("55.5", '" 5.5e1 "'), None, 55.0, None, None),
+    "quoted type suffix": (BASE.replace("55.5", '"12.5d"'), "bad_speed", None, None, None),
+    "quoted hexadecimal": (BASE.replace("55.5", '"0x1p3"'), "bad_speed", None, None, None),
     "extra and bad speed": (BASE.replace("55.5", '"fast"').replace("{", '{"lane":2,', 1), "unknown_field", None, None, None),
 }
 
