@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from plateflow.functions.time import utc_date, utc_instant
 from plateflow.operators import alerts as A
 from plateflow.operators import counts as C
+from plateflow.operators import planning as N
+from plateflow.operators import plates as P
 from plateflow.operators import quality as Q
 from plateflow.operators import speed as S
 from plateflow.operators import tables as T
@@ -30,6 +32,8 @@ from plateflow.sources.tables import (
 DEFAULT_AS_OF = "2026-05-07 12:00:00"
 # Default instant where landed history hands over to the live stream.
 DEFAULT_CUTOVER = "2026-05-04 00:00:00"
+# Default start of the day that is forecast.
+DEFAULT_FORECAST_START = "2026-05-10 00:00:00"
 # Default sensor for single-sensor views: the busy toll sensor.
 DEFAULT_SENSOR = "LPR1"
 
@@ -45,6 +49,11 @@ def history_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist.withColumn("speed", F.coalesce("speed", F.lit(0.0)))
 
 
+def clean_sightings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """True sightings of the message topic: recovered readings included, retries removed, plates uniformly spelt."""
+    return Q.clean_sightings(classify_messages(read_messages(spark, base_dir), lenient=True))
+
+
 def _envelope(spark: SparkSession, base_dir: str) -> DataFrame:
     """The message columns the decoder needs (the producer key is never read)."""
     return read_messages(spark, base_dir).select(*MESSAGE_PLACE, "msg_value", "arrival_time")
@@ -298,6 +307,28 @@ def sensor_travel_times(spark: SparkSession, base_dir: str, longest_s: int = S.T
     return S.sensor_travel_times(materialize(spark, sightings), longest_s)
 
 
+def trip_origins_destinations(spark: SparkSession, base_dir: str, gap_s: int = S.TRIP_GAP_SECONDS) -> DataFrame:
+    """Whole trips from the first to the last sensor per hour, as traffic planners and simulations need them."""
+    return N.trip_origins_destinations(clean_sightings(spark, base_dir), gap_s)
+
+
+def congestion_periods(spark: SparkSession, base_dir: str, slow_share: str = N.SLOW_SHARE) -> DataFrame:
+    """Periods in which a sensor's average speed stayed far below its usual speed."""
+    sightings = clean_sightings(spark, base_dir).select("pts_id", "event_time", "speed")
+    return N.congestion_periods(materialize(spark, sightings), slow_share)
+
+
+def hourly_traffic_forecast(spark: SparkSession, base_dir: str, forecast_start: str = DEFAULT_FORECAST_START) -> DataFrame:
+    """The next day's sightings per sensor and hour as the days before let expect them, beside the actual ones."""
+    start = utc_instant(forecast_start)
+    return N.hourly_forecast(materialize(spark, N.sightings_by_hour(clean_sightings(spark, base_dir), start)), start)
+
+
+def misread_plates(spark: SparkSession, base_dir: str, within_s: int = P.MISREAD_SECONDS) -> DataFrame:
+    """Plates that a sensor probably misread by one character, with the plate that was likely meant."""
+    return P.misread_plates(materialize(spark, P.plate_times(clean_sightings(spark, base_dir), within_s)), within_s)
+
+
 def stream_lag_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Input, rejects and watermark lag of every finished micro-batch in the progress log."""
     classified = classify_messages(_envelope(spark, base_dir))

@@ -54,6 +54,11 @@ JOBS = {
     "plate_travel_speed": analyses.plate_travel_speed,
     "sensor_travel_times": analyses.sensor_travel_times,
     "stream_lag_report": analyses.stream_lag_report,
+    "trip_origins_destinations": analyses.trip_origins_destinations,
+    "congestion_periods": analyses.congestion_periods,
+    "hourly_traffic_forecast": analyses.hourly_traffic_forecast,
+    "misread_plates": analyses.misread_plates,
+    "expire_old_plates": history.expire_old_plates,
     "recover_rejected_readings": history.recover_rejected_readings,
     "clean_sightings": history.clean_sightings,
     "history_backfill_totals": history.history_backfill_totals,

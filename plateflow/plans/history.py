@@ -9,24 +9,31 @@ table. Results are written as a new snapshot of a ``KeyedTable`` (by default in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from plateflow.functions.time import utc_date, utc_date_text, utc_instant
 from plateflow.operators import alerts as A
 from plateflow.operators import counts as C
+from plateflow.operators import plates as P
 from plateflow.operators import quality as Q
 from plateflow.operators import speed as S
 from plateflow.operators import tables as T
 from plateflow.plans.analyses import history_readings
 from plateflow.sources.decode import classify_messages
-from plateflow.sources.sinks import KeyedTable, land_readings, materialize, new_run_dir, recover_quarantined
+from plateflow.sources.sinks import KeyedTable, land_readings, materialize, new_run_dir, path_exists, recover_quarantined, replace_days
 from plateflow.sources.tables import (
     AVERAGE_SPEED_TRAFFIC,
     PLATE_ALERTS,
     TOTAL_TRAFFIC,
     WINDOW_TRAFFIC,
+    read_history,
     read_messages,
     read_table,
 )
 
+# Default end of the retention period of plates.
+DEFAULT_RETENTION_CUTOFF = "2026-04-27 00:00:00"
+
 
 def _backfill(
     spark: SparkSession, base_dir: str, table: str, key: tuple[str, ...], produced: DataFrame, target: str | None
@@ -91,3 +98,37 @@ def clean_sightings(spark: SparkSession, base_dir: str, target: str | None = Non
     sightings = Q.clean_sightings(classify_messages(read_messages(spark, base_dir), lenient=True))
     sightings.write.parquet(path)
     return spark.read.schema(sightings.schema).parquet(path)
+
+
+def expire_old_plates(
+    spark: SparkSession, base_dir: str, cutoff: str = DEFAULT_RETENTION_CUTOFF, target: str | None = None
+) -> DataFrame:
+    """Make plates seen before ``cutoff`` (a UTC midnight) unrecognisable and forget the alerts of earlier days.
+
+    ``target`` holds the history by event day and the plate alerts by ``recorddate``; the first run makes both from the
+    directory's tables, later ones rewrite only days with plates that have expired since. Returns the history.
+    """
+    root, end = target or new_run_dir(spark, "retained_plates"), utc_instant(cutoff)
+    history_path, alerts_path = f"{root}/sighting_history", f"{root}/plate_alerts"
+    if path_exists(spark, history_path):
+        stored = spark.read.parquet(history_path)
+        due = stored.where(~F.col("expired") & (F.col("event_time") < end))
+        days = [row[0] for row in due.select("event_date").distinct().collect()]
+        if days:
+            replace_days(spark, P.expired_plates(stored.where(F.col("event_date").isin(days)), end), history_path, "event_date", days)
+    else:
+        history = read_history(spark, base_dir)
+        # A history that an earlier run returned says which plates are pseudonyms.
+        expired = F.col("expired") if "expired" in history.columns else F.lit(False)
+        dated = history.withColumns({"expired": expired, "event_date": utc_date("event_time")})
+        P.expired_plates(dated, end).hint("rebalance", "event_date").write.partitionBy("event_date").parquet(history_path)
+
+    old = F.col("recorddate") < utc_date_text(end)
+    if path_exists(spark, alerts_path):
+        alerts = spark.read.schema(read_table(spark, base_dir, PLATE_ALERTS).schema).parquet(alerts_path)
+        days = [row[0] for row in alerts.where(old).select("recorddate").distinct().collect()]
+        if days:
+            replace_days(spark, alerts.limit(0), alerts_path, "recorddate", days)
+    else:
+        read_table(spark, base_dir, PLATE_ALERTS).where(~old).write.partitionBy("recorddate").parquet(alerts_path)
+    return spark.read.parquet(history_path).drop("event_date")

@@ -154,6 +154,18 @@ def land_readings(
     return landed
 
 
+def replace_days(spark: SparkSession, rows: DataFrame, path: str, part: str, days: list) -> None:
+    """Replace ``days`` of the table at ``path``, partitioned by ``part``, with ``rows``, which may come from it.
+
+    All of ``rows`` must be in ``days``; a day without rows becomes empty, and other days are not touched.
+    """
+    rows = staged(spark, rows, "replaced-days")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
+    # A day without rows is not part of that write.
+    for day in set(days) - {row[0] for row in rows.select(part).distinct().collect()}:
+        rows.drop(part).limit(0).write.mode("overwrite").parquet(f"{path}/{part}={day}")
+
+
 def recover_quarantined(spark: SparkSession, readings_path: str, quarantine_path: str) -> DataFrame:
     """Move every payload that lenient decoding can read from the quarantine to the readings, both from
     ``land_readings``; returns the moved readings with the ``reason`` they were refused for.
@@ -169,9 +181,5 @@ def recover_quarantined(spark: SparkSession, readings_path: str, quarantine_path
 
     days = [row[0] for row in recovered.select(utc_date("arrival_time")).distinct().collect()]
     left = stored.where(F.col("arrival_date").isin(days)).join(recovered, list(MESSAGE_PLACE), "left_anti")
-    left = staged(spark, left, "still-rejected")
-    left.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("arrival_date").parquet(quarantine_path)
-    # A day without rows is not part of that write.
-    for day in set(days) - {row[0] for row in left.select("arrival_date").distinct().collect()}:
-        left.drop("arrival_date").limit(0).write.mode("overwrite").parquet(f"{quarantine_path}/arrival_date={day}")
+    replace_days(spark, left, quarantine_path, "arrival_date", days)
     return recovered
