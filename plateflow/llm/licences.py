@@ -125,8 +125,45 @@ NAMES = {
     },
 }
 
+# The titles of whole licence texts, with the licence that each one is.
+TITLES = {
+    "apache license version 2 0 january 2004": "Apache-2.0",
+    "gnu general public license version 1 february 1989": "GPL-1.0-only",
+    "gnu general public license version 2 june 1991": "GPL-2.0-only",
+    "gnu general public license version 3 29 june 2007": "GPL-3.0-only",
+    "gnu library general public license version 2 june 1991": "LGPL-2.0-only",
+    "gnu lesser general public license version 2 1 february 1999": "LGPL-2.1-only",
+    "gnu lesser general public license version 3 29 june 2007": "LGPL-3.0-only",
+    "gnu affero general public license version 3 19 november 2007": "AGPL-3.0-only",
+    "gnu free documentation license version 1 1 march 2000": "GFDL-1.1-only",
+    "gnu free documentation license version 1 2 november 2002": "GFDL-1.2-only",
+    "gnu free documentation license version 1 3 3 november 2008": "GFDL-1.3-only",
+    "mozilla public license version 1 1": "MPL-1.1",
+    "mozilla public license version 2 0": "MPL-2.0",
+    "eclipse public license v 2 0": "EPL-2.0",
+    "boost software license version 1 0 august 17th 2003": "BSL-1.0",
+    "cc0 1 0 universal": "CC0-1.0",
+    "the artistic license preamble": "Artistic-1.0",
+    "the artistic license 2 0": "Artistic-2.0",
+    "python software foundation license version 2": "PSF-2.0",
+}
+for _title, _licence in TITLES.items():
+    SENTENCES.setdefault(f"{_licence.lower()}-text", []).append(_title)
+
+# Notices that the end of a licence's text gives as an example of how to apply it.
+EXAMPLES = {
+    "Apache-2.0": ["apache-2-name", "apache-compliance", "apache-basis"],
+    "GPL-2.0-only": ["gpl-2-or-later", "gpl-warranty"],
+    "GPL-3.0-only": ["gpl-3-or-later", "gpl-warranty"],
+    "LGPL-2.1-only": ["lgpl-2-1-or-later"],
+    "AGPL-3.0-only": ["agpl-3-or-later", "gpl-warranty"],
+    "MPL-2.0": ["mpl-2"],
+}
+
 # Licences by the sentences that must follow each other, most specific first.
 RULES = [
+    *((licence, [f"{licence.lower()}-text", *example]) for licence, example in EXAMPLES.items()),
+    *((licence, [f"{licence.lower()}-text"]) for licence in TITLES.values()),
     ("MIT", ["mit-grant", "mit-notice"]),
     ("BSD-3-Clause", ["bsd-use", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-use", "bsd-source", "bsd-binary"]),

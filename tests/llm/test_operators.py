@@ -7,6 +7,7 @@ import os
 import random
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -246,6 +247,24 @@ def test_standard_licence_texts(text, licences_found):
     assert licences.match_rules(reader.identifiers(text.encode()), licences.RULES) == licences_found
 
 
+WHOLE_TEXTS = {
+    "Apache-2.0": "Apache-2.0", "Artistic": "Artistic-1.0", "BSD": "BSD-3-Clause", "CC0-1.0": "CC0-1.0", "GFDL-1.2": "GFDL-1.2-only",
+    "GFDL-1.3": "GFDL-1.3-only", "GPL-1": "GPL-1.0-only", "GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only", "LGPL-2": "LGPL-2.0-only",
+    "LGPL-2.1": "LGPL-2.1-only", "LGPL-3": "LGPL-3.0-only", "MPL-1.1": "MPL-1.1", "MPL-2.0": "MPL-2.0",
+}
+
+
+@pytest.mark.parametrize("name", WHOLE_TEXTS)
+def test_whole_licence_texts(name):
+    # Debian systems keep the common licences here.
+    path = Path("/usr/share/common-licenses", name)
+    if not path.exists():
+        pytest.skip("no licence texts on this system")
+    reader, text = licences.SentenceReader(licences.SENTENCES, licences.NAMES), path.read_bytes()
+    for some in (text, text.partition(b"END OF TERMS AND CONDITIONS")[0]):
+        assert licences.match_rules(reader.identifiers(some), licences.RULES) == [WHOLE_TEXTS[name]]
+
+
 def test_language_on_held_out_texts(spark):
     # Two made-up languages; the host decides where the text says nothing either way.
     def text(seed, letters):
