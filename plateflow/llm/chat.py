@@ -93,6 +93,23 @@ def conversation_parts(keys: list) -> list[tuple[int, int]]:
     return [(a, b) for a, b in zip(cuts, cuts[1:], strict=False) if a < b]
 
 
+def whole_conversations(batches):
+    """The rows, in lists of batches that end where a conversation does; only the last conversation is held back."""
+    held, key = [], None
+    for batch in (batch for batch in batches if batch.num_rows):
+        keys = batch["key"].to_pylist()
+        last, _ = conversation_parts(keys)[-1]
+        if held and (last or keys[0] != key):
+            yield [*held, batch.slice(0, last)]
+            held = []
+        elif last:
+            yield [batch.slice(0, last)]
+        held.append(batch.slice(last))
+        key = keys[-1]
+    if held:
+        yield held
+
+
 def repair_chats(
     turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text"
 ) -> DataFrame:
@@ -144,7 +161,10 @@ def repair_chats(
     shared = spark.sparkContext.broadcast(fixed)
 
     def render(batches):
-        table = list(batches)
+        for table in whole_conversations(batches):
+            yield from rendered(table)
+
+    def rendered(table):
         keys = [key for batch in table for key in batch["key"].to_pylist()]
         roles = [r for batch in table for r in batch["role"].to_pylist()]
         pieces = [p for batch in table for p in batch["piece"].to_pylist()]
@@ -164,9 +184,9 @@ def repair_chats(
         for batch in table:
             some = slice(at, at + batch.num_rows)
             at = some.stop
-            rendered = [h + t + e for h, t, e in zip(heads[some], batch["text"].to_pylist(), tails[some], strict=True)]
+            chat = [h + t + e for h, t, e in zip(heads[some], batch["text"].to_pylist(), tails[some], strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch["row"], pa.array(new_roles[some], pa.string()), pa.array(actions[some], pa.string()), pa.array(rendered, pa.string()), batch["piece"]],
+                [batch["row"], pa.array(new_roles[some], pa.string()), pa.array(actions[some], pa.string()), pa.array(chat, pa.string()), batch["piece"]],
                 names=["row", "repaired_role", "action", "rendered", "piece"],
             )
 
