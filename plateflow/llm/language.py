@@ -111,7 +111,8 @@ def host_priors(rows: DataFrame, languages: int) -> DataFrame:
     """``host``, ``suffix`` and ``prior`` (probability per language) from the text evidence of all rows."""
     share = rows.where("fit IS NOT NULL").select("host", "suffix", shares(F.col("text_evidence")).alias("share"))
     sums = [F.sum(F.col("share")[i]).alias(f"s{i}") for i in range(languages)]
-    hosts = share.groupBy("host", "suffix").agg(*sums)
+    # Written, since texts would be scored again for each use of these few rows.
+    hosts = written(rows.sparkSession, share.groupBy("host", "suffix").agg(*sums), "host-sums")
     again = [F.sum(f"s{i}").alias(f"s{i}") for i in range(languages)]
     suffixes = hosts.groupBy("suffix").agg(*again)
     total = suffixes.agg(*again).first()
