@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plateflow.functions.joins import broadcast_if_small
 from plateflow.llm import (
     byte_bpe, chat, common_lines, decontaminate, language, licences, near_duplicates, repeated_text, resharding, token_alignment,
     top_k, url_rules,
@@ -24,6 +25,8 @@ SHARDS = 24
 SHARD_ROW_OVERHEAD = 8
 # Text that a file of a new shard holds, about.
 SHARD_FILE_BYTES = 128_000_000
+# Files that every task may hold a row for.
+LARGEST_BROADCAST_FILES = 1_000_000
 NEIGHBOURS = 10
 QUERY_STRIDE = 100
 SIMILAR_PERCENT = 85
@@ -70,7 +73,8 @@ def reshard_documents(spark: SparkSession, folder: str) -> DataFrame:
     numbered = spark.createDataFrame([(i, row.file) for i, row in enumerate(held)], "old int, file string")
     planned = resharding.reshard(rows.join(numbered, "file"), SHARDS, "old", "position", "size")
     runs = resharding.row_runs(planned, "old", "position")
-    moved = docs.join(F.broadcast(numbered), "file").join(F.broadcast(runs), "old").where("position BETWEEN first AND last").select(
+    numbered, runs = (broadcast_if_small(files, LARGEST_BROADCAST_FILES) for files in (numbered, runs))
+    moved = docs.join(numbered, "file").join(runs, "old").where("position BETWEEN first AND last").select(
         "doc_id", "text", "size", "old", "shard", (F.col("first_slot") + F.col("position") - F.col("first")).alias("slot"),
         (F.col("shard") != F.col("old")).alias("moved"),
     )

@@ -155,7 +155,9 @@ def rewrite_affected(resharded: DataFrame, old: str, folder: str, files_per_shar
     """
     moves = resharded.where("moved")
     affected = moves.select("shard").union(moves.select(F.col(old).cast("int"))).distinct()
+    shards = affected.count()
     rewritten = resharded.join(F.broadcast(affected), "shard", "left_semi")
     salt = F.pmod(F.xxhash64("slot"), F.lit(files_per_shard))
-    rewritten.repartition("shard", salt).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    # Twice as many tasks as files, since some of the hashed pairs meet in one task.
+    rewritten.repartition(max(1, 2 * shards * files_per_shard), "shard", salt).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
     return affected
