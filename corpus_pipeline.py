@@ -44,7 +44,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    tokens = byte_bpe.read_ranks(spark, f"file://{os.path.join(os.environ['TOKENIZER_DIR'], RANK_FILE)}")
+    tokens = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
     decoded = byte_bpe.decode(byte_bpe.encode(docs, tokens), tokens)
     return decoded.select(
         "doc_id", "lang", "source", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"),

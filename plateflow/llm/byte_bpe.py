@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import base64
 import struct
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from plateflow.llm.rows import add_arrow_columns, lists_of, utf8
 
@@ -28,9 +29,9 @@ SPLIT_PATTERN = (
 CACHED_LENGTH, CACHED_PIECES = 40, 200_000
 
 
-def read_ranks(spark: SparkSession, path: str) -> list[bytes]:
-    """The tokens of a rank file in rank order; ranks must run from 0 without gaps."""
-    lines = (row.value.split() for row in spark.read.text(path).collect() if row.value.strip())
+def read_ranks(path: str) -> list[bytes]:
+    """The tokens of a rank file in rank order; ranks must run from 0 without gaps. Only the driver reads the file."""
+    lines = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
     ranked = sorted((int(rank), base64.b64decode(token)) for token, rank in lines)
     if [rank for rank, _ in ranked] != list(range(len(ranked))):
         raise ValueError(f"ranks in {path} are not 0 to {len(ranked) - 1}")

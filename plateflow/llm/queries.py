@@ -38,7 +38,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Token counts and digests of every document's ids and of the bytes they decode to."""
-    tokens = byte_bpe.read_ranks(spark, f"file://{os.path.join(tokenizers or os.environ['TOKENIZER_DIR'], RANK_FILE)}")
+    tokens = byte_bpe.read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANK_FILE))
     encoded = byte_bpe.encode(table(spark, folder, "documents").select("doc_id", "text"), tokens).drop("text")
     return byte_bpe.decode(encoded, tokens).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),

@@ -43,7 +43,7 @@ def test_bpe_equals_tiktoken_and_decodes(spark):
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
     own = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    tokens = byte_bpe.read_ranks(spark, f"file://{path}")
+    tokens = byte_bpe.read_ranks(path)
     found = byte_bpe.decode(byte_bpe.encode(docs(spark, ODD), tokens), tokens).orderBy("doc_id").collect()
     assert [r.token_ids for r in found] == [own.encode_ordinary(t or "") for t in ODD]
     assert [bytes(r.decoded).decode() for r in found] == [t or "" for t in ODD]
