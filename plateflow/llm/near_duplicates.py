@@ -8,6 +8,7 @@ their full shingle sets decide.
 
 from __future__ import annotations
 
+import re
 from itertools import pairwise
 
 import numpy as np
@@ -23,6 +24,7 @@ SHINGLE_WORDS = 5
 ROWS, COLLECTION = 2, 8
 # Shingles of a candidate group that one task compares.
 BLOCK_SHINGLES = 1_000_000
+WHITE_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 _U = np.uint64
 
 
@@ -59,8 +61,35 @@ def table_keys(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.stack([mixed(a + (b << _U(1))) for a in left for b in right], axis=1)
 
 
+def cut_text(text: bytes | None) -> list[bytes | None]:
+    """``text`` in pieces of about ``PART_BYTES`` which together have exactly its shingles: each piece starts with the last
+    words of the one before and has enough words for a shingle."""
+    pieces, start, end = [], 0, PART_BYTES
+    while text and end < len(text) and (cut := WHITE_SPACE.search(text, end)):
+        piece = text[start : cut.start()]
+        before, *last = piece.rsplit(None, SHINGLE_WORDS - 1) or [b""]
+        if len(last) == SHINGLE_WORDS - 1:
+            pieces.append(piece)
+            start += len(before)
+            end = start
+        end = max(end, cut.start()) + PART_BYTES
+    rest = text[start:] if pieces else text
+    return pieces if pieces and len(rest.split(None, SHINGLE_WORDS - 1)) < SHINGLE_WORDS else [*pieces, rest]
+
+
 def unique_shingles(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingle hashes of each text, sorted, one text after the other, and how many each has.
+    """The distinct shingle hashes of each text, sorted, one text after the other, and how many each has."""
+    pieces = [cut_text(text) for text in texts]
+    shingles, counts = piece_shingles([piece for some in pieces for piece in some])
+    if len(counts) == len(texts):
+        return shingles, counts
+    ends = np.append(0, counts.cumsum())[np.cumsum([0, *map(len, pieces)])]
+    found = [np.unique(shingles[a:b]) for a, b in pairwise(ends.tolist())]
+    return np.concatenate(found), np.array([len(some) for some in found])
+
+
+def piece_shingles(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """``unique_shingles`` of texts that are not long.
 
     Works on about ``PART_BYTES`` of text at a time, since hashing takes many times the memory of its result.
     """

@@ -153,6 +153,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert [(len(sets[i]), root[i]) for i in ids] == [(found[i].n_shingles, found[i].component_id) for i in ids]
 
 
+def test_long_texts_have_the_same_shingles_in_pieces(monkeypatch):
+    texts = [None, "", prose(20, 400), "a " * 300, prose(21, 3), "x" * 900 + " " + prose(22, 90) + " \n " * 90, " ".join(c * 300 for c in "abcdefgh"), " " * 700]
+    raw = [text and text.encode() for text in texts]
+    whole = near_duplicates.unique_shingles(raw)
+    monkeypatch.setattr(near_duplicates, "PART_BYTES", 200)
+    assert len(near_duplicates.cut_text(raw[2])) > 5
+    assert [part.tolist() for part in near_duplicates.unique_shingles(raw)] == [part.tolist() for part in whole]
+
+
 def test_columns_named_like_those_of_an_operator_stay(spark):
     rows = [(i, prose(i // 2, 40), "http://a.net/x", f"{i}a", f"{i}b", f"{i}c") for i in range(4)]
     table = spark.createDataFrame(rows, "doc_id long, text string, url string, row_key string, found string, fit string")
