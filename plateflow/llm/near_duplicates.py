@@ -24,6 +24,8 @@ SHINGLE_WORDS = 5
 ROWS, COLLECTION = 2, 8
 # Shingles of a candidate group that one task compares.
 BLOCK_SHINGLES = 1_000_000
+# Sets of which each holds more than one in so many rows; there cannot be more of them than this number.
+MOST_FREQUENT_SETS = 10_000
 WHITE_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 _U = np.uint64
 
@@ -224,11 +226,16 @@ def components_of(keyed: DataFrame, percent: int) -> DataFrame:
     candidates = clusters.join(sketches.select("row_key", "n_shingles"), "row_key")
     components = connected_components(confirmed_links(keyed, candidates, percent))
 
-    names = sketches.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("row_key").alias("node"))
-    names = names.join(components, "node", "left").select("set_a", "set_b", F.coalesce("root", "node").alias("root"))
-    rows = sketches.drop("keys")
-    found = rows.where("n_shingles > 0").join(names, ["set_a", "set_b"]).select("row_key", "n_shingles", "root")
-    return found.union(rows.where("n_shingles = 0").select("row_key", "n_shingles", "row_key"))
+    names = sketches.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("row_key").alias("node"), F.count(F.lit(1)).alias("copies"))
+    names = names.join(components, "node", "left").select("set_a", "set_b", "copies", F.coalesce("root", "node").alias("root"))
+    names = written(spark, names, "near-sets")
+    # Copies of one text would all meet in one task. Sets that hold more than their share of the rows are so few that every
+    # task can hold them; the others are joined by their hashes.
+    frequent = F.col("copies") * MOST_FREQUENT_SETS > sketches.count()
+    rows = sketches.select("row_key", "n_shingles", "set_a", "set_b").join(F.broadcast(names.where(frequent).drop("copies")), ["set_a", "set_b"], "left")
+    others = rows.where("n_shingles > 0 AND root IS NULL").drop("root").join(names.where(~frequent), ["set_a", "set_b"])
+    named = rows.where("n_shingles = 0 OR root IS NOT NULL").select("row_key", "n_shingles", F.coalesce("root", "row_key").alias("root"))
+    return named.union(others.select("row_key", "n_shingles", "root"))
 
 
 def find_near_duplicates(docs: DataFrame, percent: int = 80, row_id: str = "doc_id", text: str = "text") -> DataFrame:
