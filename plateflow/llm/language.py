@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plateflow.functions.joins import broadcast_if_small
-from plateflow.llm.rows import add_arrow_columns, parts_of, utf8, written
+from plateflow.llm.rows import add_arrow_columns, map_batches, parts_of, utf8, written
 
 # Letters in lower case; everything else parts words. Non-ASCII bytes count as letters.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
@@ -68,7 +68,7 @@ def fit_trigrams(labelled: DataFrame, text: str, language: str, texts: int = FIT
                 [pa.array([str(n) for n in names[pairs // BUCKETS]], pa.string()), pa.array(pairs % BUCKETS), pa.array(times)], names=["language", "bucket", "times"]
             )
 
-    counts = sample.mapInArrow(count, "language string, bucket long, times long").groupBy("language", "bucket").agg(F.sum("times").alias("times")).collect()
+    counts = map_batches(sample, count, "language string, bucket long, times long").groupBy("language", "bucket").agg(F.sum("times").alias("times")).collect()
     languages = sorted({row.language for row in counts}) or ["und"]
     table = np.full((BUCKETS, len(languages)), 0.05)
     for row in counts:
