@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
 from pyspark.util import inheritable_thread_target
 
-from plateflow.functions.time import duration, epoch_day, floor_to, shift, utc_date
+from plateflow.functions.time import MICROS_PER_DAY, duration, epoch_day, floor_to, shift, utc_date
 from plateflow.operators import alerts as A
 from plateflow.operators import counts as C
 from plateflow.operators import quality as Q
@@ -96,17 +97,68 @@ def plate_alerts_stream(messages: DataFrame, delay_s: int = WATERMARK_SECONDS) -
     return A.alerts_from_sets(windows.select("plate_number", F.col("w.end").alias("window_end"), sensors.alias("sensors")))
 
 
+SPEED_OUTPUT = "pts_id string, window_end timestamp, reading_count long, average_speed double"
+# The watermark up to which windows are out, and the sums of the slides that later windows need.
+SPEED_STATE = "done_us long, starts_us array<long>, speed_sums array<double>, reading_counts array<long>"
+
+
+def _closing_speeds(length_s: int, slide_s: int):
+    length_us, slide_us = length_s * 1_000_000, slide_s * 1_000_000
+
+    def summed(starts: np.ndarray, speeds: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        starts, place = np.unique(starts, return_inverse=True)
+        return starts, np.bincount(place, speeds, len(starts)), np.bincount(place, counts, len(starts)).astype("int64")
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        done_us, *stored = state.get if state.exists else (None, [], [], [])
+        panes = [np.array(values, kind) for values, kind in zip(stored, ("int64", "float64", "int64"), strict=True)]
+        if not state.hasTimedOut:
+            for batch in batches:
+                new = summed(batch["start_us"].to_numpy(), batch["speed"].to_numpy(), np.ones(len(batch)))
+                panes = summed(*(np.concatenate(both) for both in zip(panes, new, strict=True)))
+        starts, speeds, counts = panes
+        place = (starts - starts[0]) // slide_us
+        speed_sums, reading_counts = np.zeros(place[-1] + length_s // slide_s), np.zeros(place[-1] + length_s // slide_s, "int64")
+        for later in range(length_s // slide_s):
+            speed_sums[place + later] += speeds
+            reading_counts[place + later] += counts
+        ends = starts[0] + slide_us * np.arange(1, len(speed_sums) + 1)
+        waiting = (reading_counts > 0) & (ends // MICROS_PER_DAY == key[1])
+        if done_us is not None:
+            waiting &= ends > done_us
+
+        watermark_ms = state.getCurrentWatermarkMs()
+        closed, open_ends = waiting & (ends <= watermark_ms * 1000), ends[waiting & (ends > watermark_ms * 1000)]
+        if len(open_ends):
+            needed = starts + length_us > watermark_ms * 1000
+            state.update((watermark_ms * 1000, *(values[needed].tolist() for values in panes)))
+            # A timeout fires once the watermark is past it, a window closes when the watermark reaches its end.
+            state.setTimeoutTimestamp(int(open_ends[0]) // 1000 - 1)
+        elif state.exists:
+            state.remove()
+        if closed.any():
+            yield pd.DataFrame({
+                "pts_id": key[0], "window_end": pd.to_datetime(ends[closed], unit="us", utc=True),
+                "reading_count": reading_counts[closed], "average_speed": speed_sums[closed] / reading_counts[closed],
+            })
+
+    return step
+
+
 def average_speed_stream(messages: DataFrame, delay_s: int = WATERMARK_SECONDS) -> DataFrame:
-    """1800 s / 30 s average speed per sensor, emitted once per window when it closes (append mode)."""
-    slide, length = duration(S.SPEED_SLIDE_SECONDS), duration(S.SPEED_WINDOW_SECONDS)
-    sums = [F.sum("speed").alias("speed"), F.sum("reading_count").alias("reading_count")]
-    readings = watermarked_readings(messages, delay_s).withColumn("reading_count", F.lit(1))
-    # One row per sensor and slide goes into the 60 windows it belongs to, not every reading.
-    panes = readings.groupBy("pts_id", F.window("event_time", slide).alias("pane")).agg(*sums)
-    windows = panes.groupBy("pts_id", F.window(F.window_time("pane"), length, slide).alias("w")).agg(*sums)
-    return windows.select(
-        "pts_id", F.col("w.end").alias("window_end"), "reading_count",
-        (F.col("speed") / F.col("reading_count")).alias("average_speed"),
+    """1800 s / 30 s average speed per sensor, emitted once per window when it closes (append mode).
+
+    The state holds one sum per sensor and slide, not the 60 windows that each slide belongs to. A sensor's days are kept
+    by themselves, so that a busy sensor spreads over many tasks.
+    """
+    slide_s, length_s = S.SPEED_SLIDE_SECONDS, S.SPEED_WINDOW_SECONDS
+    readings = watermarked_readings(messages, delay_s).withColumn("pane", F.window("event_time", duration(slide_s)))
+    days = F.sequence(epoch_day("pane.end"), epoch_day(shift("pane.start", length_s)))
+    # The slide's own time goes along for the watermark: a reading is late once its slide has closed.
+    placed = readings.select("pts_id", "speed", F.unix_micros("pane.start").alias("start_us"), F.window_time("pane").alias("pane_time"), days.alias("days"))
+    placed = placed.select("pts_id", "speed", "start_us", "pane_time", F.explode("days").alias("epoch_day"))
+    return placed.groupBy("pts_id", "epoch_day").applyInPandasWithState(
+        _closing_speeds(length_s, slide_s), SPEED_OUTPUT, SPEED_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from plateflow.operators.counts import KEYS, interval_counts, totals_with_idle_restart
+from plateflow.operators.speed import average_speed
 from plateflow.plans import analyses, streams
 from plateflow.plans import history as backfills
 from plateflow.sources.decode import decode_readings
@@ -41,6 +42,22 @@ def test_late_row_behind_watermark_is_dropped(spark, tmp_path):
     assert len(rows) == 3 and all(r["total_count"] == 1 for r in rows)
 
 
+def test_average_speed_stream_keeps_slides_not_windows(spark, tmp_path):
+    """Over midnight, with a late row: the closed windows of the batch analysis, from one state row per sensor and day."""
+    times = ["2024-01-01 16:40:01", "2024-01-01 16:59:59", "2024-01-01 17:10:00", "2024-01-01 16:40:02", "2024-01-01 19:00:10"]
+    messages = [_message(i, t) for i, t in enumerate(times)]
+    for i, message in enumerate(messages):
+        spark.createDataFrame([message], ENVELOPE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "source" / f"{i}"))
+    stream = J.average_speed_stream(file_message_stream(spark, str(tmp_path / "source"), max_files_per_trigger=1))
+    query = J.start_append(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+
+    in_time = decode_readings(spark.createDataFrame(messages[:3] + messages[4:], ENVELOPE_SCHEMA))
+    closed = average_speed(in_time).where(F.col("window_end") <= F.lit(dt.datetime(2024, 1, 2, 2, 0, tzinfo=dt.timezone.utc)))
+    assert sorted(spark.read.parquet(str(tmp_path / "out")).select(*closed.columns).collect()) == sorted(closed.collect())
+    assert max(operator.numRowsTotal for progress in query.recentProgress for operator in progress.stateOperators) <= 2
+
+
 def test_running_totals_continue_after_restart(spark, tmp_path):
     base = data_dir("sf0.001")
     ordered = read_messages(spark, base).withColumn("half", F.ntile(2).over(Window.orderBy("arrival_time", "msg_offset")))
