@@ -55,13 +55,14 @@ def misread_plates(seen: DataFrame, within_s: int = MISREAD_SECONDS) -> DataFram
     once = seen.where("total = 1").select("sighting.*", "plate_number", F.explode(F.sequence(F.col("bucket") - 1, F.col("bucket") + 1)).alias("bucket"))
     keyed = once.withColumn("key", F.explode(_neighbour_keys("plate_number")))
     often = seen.where("total > 1").select(F.col("plate_number").alias("likely_plate"), "bucket", "total")
-    near = keyed.join(often.withColumn("key", F.explode(_neighbour_keys("likely_plate"))), ["bucket", "key"]).where(
+    # Repeated columns make the keyed rows look small where they are stored, but they are too many for one machine's memory.
+    near = keyed.hint("merge").join(often.withColumn("key", F.explode(_neighbour_keys("likely_plate"))), ["bucket", "key"]).where(
         F.levenshtein("plate_number", "likely_plate", 1) == 1
     ).drop("key").distinct()
 
     apart = F.array_min(F.transform("times", lambda time: F.abs(F.unix_micros(time) - F.unix_micros("event_time"))))
     times = seen.select(F.col("plate_number").alias("likely_plate"), "bucket", "times")
-    timed = near.join(times, ["likely_plate", "bucket"]).withColumn("apart", apart).where(F.col("apart") <= within_s * MICROS_PER_SECOND)
+    timed = near.hint("merge").join(times, ["likely_plate", "bucket"]).withColumn("apart", apart).where(F.col("apart") <= within_s * MICROS_PER_SECOND)
     sighting = [*MESSAGE_PLACE, "pts_id", "plate_number", "event_time"]
     best = timed.groupBy(*sighting).agg(F.min(F.struct("apart", (-F.col("total")).alias("fewer"), "likely_plate")).alias("best"))
     return best.select(

@@ -120,6 +120,11 @@ def test_misread_plates(frame, sightings):
     assert_same_rows(spark_rows(plates.misread_plates(plates.plate_times(frame)))[1], want)
 
 
+def test_misread_plates_are_not_looked_up_in_one_machines_memory(frame, capsys):
+    plates.misread_plates(plates.plate_times(frame)).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_forecast_beats_the_day_before_and_ignores_what_follows(spark):
     base, start = data_dir("sf0.01"), F.lit(dt.datetime(2026, 5, 10, 0, tzinfo=dt.timezone.utc))
     found = analyses.hourly_traffic_forecast(spark, base).toPandas()
