@@ -30,7 +30,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
 from pyspark.util import inheritable_thread_target
 
-from plateflow.functions.time import MICROS_PER_DAY, duration, epoch_day, floor_to, shift, utc_date
+from plateflow.functions.time import MICROS_PER_DAY, duration, epoch_day, floor_to, over_sliding_windows, shift, utc_date
 from plateflow.operators import alerts as A
 from plateflow.operators import counts as C
 from plateflow.operators import quality as Q
@@ -322,28 +322,14 @@ TABLE_GROUPS = {
     PLATE_ALERTS: ("platenumber", "recorddate"),
     AVERAGE_SPEED_TRAFFIC: ("ptsid", "time_stamp"),
 }
-# The keys, length and slide of the windows behind a table, and what tells apart the windows of a group.
+# The keys, length and slide of the windows behind a table.
 WINDOWS = {
-    WINDOW_TRAFFIC: (C.KEYS, C.WINDOW_SECONDS, C.SLIDE_SECONDS, "epoch_day"),
-    PLATE_ALERTS: (("plate_number",), A.ALERT_WINDOW_SECONDS, A.ALERT_SLIDE_SECONDS, "epoch_day"),
-    AVERAGE_SPEED_TRAFFIC: (("pts_id",), S.SPEED_WINDOW_SECONDS, S.SPEED_SLIDE_SECONDS, "window_end"),
+    WINDOW_TRAFFIC: (C.KEYS, C.WINDOW_SECONDS, C.SLIDE_SECONDS),
+    PLATE_ALERTS: (("plate_number",), A.ALERT_WINDOW_SECONDS, A.ALERT_SLIDE_SECONDS),
+    AVERAGE_SPEED_TRAFFIC: (("pts_id",), S.SPEED_WINDOW_SECONDS, S.SPEED_SLIDE_SECONDS),
 }
 
 
-def _window_ends(pane_start: str, length_s: int, slide_s: int) -> Column:
-    """Ends of the ``length_s / slide_s`` sliding windows that contain a pane aligned to the slide."""
-    step = F.lit(slide_s * 1_000_000)
-    return F.transform(
-        F.sequence(F.lit(1), F.lit(length_s // slide_s)),
-        lambda j: F.timestamp_micros(F.unix_micros(F.col(pane_start)) + j.cast("long") * step),
-    )
-
-
-def _placed(panes: DataFrame, length_s: int, slide_s: int) -> DataFrame:
-    placed = panes.drop("epoch_day", "batch_id").withColumn("window_end", F.explode(_window_ends("pane_start", length_s, slide_s)))
-    return placed.withColumn("epoch_day", epoch_day("window_end"))
-
-
 def _days(rows: DataFrame) -> set[int]:
     return {row["epoch_day"] for row in rows.select("epoch_day").distinct().collect()}
 
@@ -353,17 +339,25 @@ def changed_windows(state: DayStore, delta: DataFrame, table: str, last: int) ->
 
     Reads the days whose groups changed and the day before each, as windows reach back over midnight.
     """
-    keys, length_s, slide_s, group = WINDOWS[table]
-    touched = _placed(delta, length_s, slide_s).select(*keys, group, *({"epoch_day"} - {group})).distinct()
+    keys, length_s, slide_s = WINDOWS[table]
+    ends = F.sequence(epoch_day(shift("pane_start", slide_s)), epoch_day(shift("pane_start", length_s)))
+    touched = delta.select(*keys, F.explode(ends).alias("epoch_day")).distinct()
     days = _days(touched)
     panes = state.read(last, days | {day - 1 for day in days}).join(touched.select(*keys).distinct(), [*keys], "left_semi")
-    placed = _placed(panes, length_s, slide_s).join(touched.select(*keys, group), [*keys, group], "left_semi")
-    windows = placed.groupBy(*keys, "window_end")
+
+    def windows(**aggregates: Column) -> DataFrame:
+        found = over_sliding_windows(panes.drop("epoch_day"), keys, length_s, slide_s, aggregates)
+        return found.withColumn("epoch_day", epoch_day("window_end"))
+
+    if table == AVERAGE_SPEED_TRAFFIC:
+        # Each window is a group of its own, touched if this batch added to it.
+        sums = windows(speed=F.sum("speed_sum"), reading_count=F.sum("reading_count"), newest=F.max("batch_id")).where(F.col("newest") == last)
+        return T.average_speed_table(sums.withColumn("average_speed", F.col("speed") / F.col("reading_count")))
     if table == WINDOW_TRAFFIC:
-        return T.window_traffic_table(windows.agg(F.sum("total_count").alias("total_count")))
-    if table == PLATE_ALERTS:
-        return T.plate_alert_table(A.alerts_from_sets(windows.agg(F.array_sort(F.collect_set("pts_id")).alias("sensors"))))
-    return T.average_speed_table(windows.agg((F.sum("speed_sum") / F.sum("reading_count")).alias("average_speed")))
+        counts = windows(total_count=F.sum("total_count"))
+        return T.window_traffic_table(counts.join(touched, [*keys, "epoch_day"], "left_semi"))
+    alerts = A.alerts_from_sets(windows(sensors=F.collect_set("pts_id")).withColumn("sensors", F.array_sort("sensors")))
+    return T.plate_alert_table(alerts.withColumn("epoch_day", epoch_day("window_end")).join(touched, [*keys, "epoch_day"], "left_semi"))
 
 
 SUMMARY_COLUMNS = ("first_end", "day_total", "restarted", "tail")
