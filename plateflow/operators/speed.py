@@ -1,9 +1,8 @@
 """Speed and timing statistics per sensor.
 
 The sliding average is computed in two steps: readings are first summed into tumbling panes one slide long
-(30 s), then each pane is added to the ``length / slide`` windows that contain it. A direct sliding window would
-copy every reading 60 times before aggregating; the panes copy one row per sensor and 30 s instead, however
-many readings the sensor sent.
+(30 s), then the windows are added up from the ordered panes of each sensor. A direct sliding window would copy every
+reading 60 times before aggregating.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plateflow.functions.time import floor_to, seconds_between, sliding_window, utc_date
+from plateflow.functions.time import floor_to, over_sliding_windows, seconds_between, utc_date
 
 # Average-speed defaults of the streaming analysis: 1800 s windows sliding by 30 s.
 SPEED_WINDOW_SECONDS = 1800
@@ -35,14 +34,9 @@ def average_speed_from_panes(
     panes: DataFrame, length_s: int = SPEED_WINDOW_SECONDS, slide_s: int = SPEED_SLIDE_SECONDS
 ) -> DataFrame:
     """Sliding averages from (possibly repeated) panes: ``pts_id, window_end, reading_count, average_speed``."""
-    windows = panes.groupBy("pts_id", sliding_window("pane_start", length_s, slide_s).alias("w")).agg(
-        F.sum("speed_sum").alias("speed_sum"), F.sum("reading_count").alias("reading_count")
-    )
-    return windows.select(
-        "pts_id",
-        F.col("w.end").alias("window_end"),
-        "reading_count",
-        (F.col("speed_sum") / F.col("reading_count")).alias("average_speed"),
+    sums = {"speed_sum": F.sum("speed_sum"), "reading_count": F.sum("reading_count")}
+    return over_sliding_windows(panes, ("pts_id",), length_s, slide_s, sums).select(
+        "pts_id", "window_end", "reading_count", (F.col("speed_sum") / F.col("reading_count")).alias("average_speed")
     )
 
 

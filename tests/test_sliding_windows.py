@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from plateflow.functions.time import over_sliding_windows, sliding_window
+from plateflow.operators.speed import average_speed, speed_panes
 
 
 def test_same_windows_as_plain_grouping(spark):
@@ -24,3 +25,10 @@ def test_same_windows_as_plain_grouping(spark):
         assert sorted(map(repr, found.withColumn("seen", F.array_sort("seen")).toArrow().to_pandas().values.tolist())) == sorted(
             map(repr, plain.withColumn("seen", F.array_sort("seen")).toArrow().to_pandas().values.tolist())
         )
+
+
+def test_readings_are_not_copied_into_every_window(spark, capsys):
+    readings = spark.createDataFrame([("a", dt.datetime(2024, 1, 1), 50.0)], "pts_id string, event_time timestamp, speed double")
+    average_speed(readings).explain()
+    assert "Expand" not in capsys.readouterr().out
+    assert average_speed(readings).count() == 60 and speed_panes(readings).count() == 1
