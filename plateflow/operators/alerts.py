@@ -1,9 +1,8 @@
 """Plates seen at several sensors within a short time: likely cloned or misread plates.
 
 Sensor sets are exact: ids are compared whole (``LPR1`` is not ``LPR10``), sorted by code point and joined with a
-comma. Grouping is on the plate *and* the window, so a plate that shows up everywhere still spreads over many
-shuffle partitions; ``collect_set`` combines partially before the shuffle and holds at most one entry per
-distinct sensor.
+comma. Windows are worked out by plate *and* stretch of time, so a plate that shows up everywhere still spreads over many
+shuffle partitions; ``collect_set`` holds at most one entry per distinct sensor.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plateflow.functions.time import floor_to, shift, sliding_window, utc_date
+from plateflow.functions.time import floor_to, over_sliding_windows, shift, utc_date
 from plateflow.operators.quality import uniform_plate
 from plateflow.sources.decode import MESSAGE_PLACE
 
@@ -27,11 +26,9 @@ def plate_sensor_sets(
     time_col: str = "event_time",
 ) -> DataFrame:
     """The distinct sensors that saw each plate in each sliding window: ``plate_number, window_end, sensors``."""
-    return (
-        readings.groupBy("plate_number", sliding_window(time_col, length_s, slide_s).alias("w"))
-        .agg(F.array_sort(F.collect_set("pts_id")).alias("sensors"))
-        .select("plate_number", F.col("w.end").alias("window_end"), "sensors")
-    )
+    panes = readings.select("plate_number", "pts_id", floor_to(time_col, slide_s).alias("pane_start"))
+    sets = over_sliding_windows(panes, ("plate_number",), length_s, slide_s, {"sensors": F.collect_set("pts_id")})
+    return sets.withColumn("sensors", F.array_sort("sensors"))
 
 
 def alerts_from_sets(sets: DataFrame) -> DataFrame:
