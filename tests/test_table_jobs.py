@@ -13,7 +13,7 @@ from plateflow.operators import counts as C
 from plateflow.operators import tables as T
 from plateflow.plans import streams
 from plateflow.plans.reference_sql import REFERENCE_SQL
-from plateflow.sources.decode import decode_readings
+from plateflow.sources.decode import decode_readings, rejected
 from plateflow.streaming import jobs as J
 from plateflow.streaming.source import ENVELOPE_SCHEMA, file_message_stream
 from tests.conftest import data_dir
@@ -106,3 +106,16 @@ def test_audit_finds_an_altered_total(spark, tmp_path):
 def test_audit_of_the_topic_finds_nothing(spark):
     audited = streams.running_state_audit(spark, data_dir("sf0.001"))
     assert audited.count() > 0 and audited.where("differs").isEmpty()
+
+
+def test_batch_keeps_payloads_of_rejects_only(spark, monkeypatch):
+    kept = []
+
+    def counted(classified):
+        kept.append(classified.groupBy(F.col("reason").isNull().alias("accepted")).agg(F.count("msg_value").alias("payloads")).collect())
+        return rejected(classified)
+
+    monkeypatch.setattr(J, "rejected", counted)
+    streams.tables_job(spark, data_dir("sf0.001"), (J.TOTAL_TRAFFIC,), "payloads")
+    payloads = {row.accepted: row.payloads for rows in kept for row in rows}
+    assert payloads[True] == 0 and payloads[False] > 0
