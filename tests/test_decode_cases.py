@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -88,3 +89,11 @@ def test_undecodable_bytes_and_null_values(decoded):
     assert decoded["not utf8"]["reason"] == "malformed_json"
     assert decoded["null value"]["reason"] == "malformed_json"
     assert decoded["color absent"]["color"] is None
+
+
+def test_text_is_not_tried_as_a_number(spark, capsys):
+    messages = spark.createDataFrame([], "topic string, topic_partition int, msg_offset long, msg_value binary, arrival_time timestamp")
+    classify_messages(messages).explain()
+    plan = capsys.readouterr().out
+    tried = re.findall(r"(\S+) try_variant_get\(\S+\[(?:speed|timestamp)\], \$, (?:DoubleType|LongType)", plan)
+    assert tried and set(tried) == {"THEN"}
