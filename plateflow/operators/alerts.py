@@ -123,33 +123,25 @@ def sensor_pairs(sets: DataFrame) -> DataFrame:
     )
 
 
-def alert_sightings(
-    alerts: DataFrame,
-    readings: DataFrame,
-    length_s: int = ALERT_WINDOW_SECONDS,
-    slide_s: int = ALERT_SLIDE_SECONDS,
-) -> DataFrame:
+def alert_sightings(alerts: DataFrame, readings: DataFrame, length_s: int = ALERT_WINDOW_SECONDS) -> DataFrame:
     """The readings behind each alert window: one row per (alert, reading of the plate inside its window).
 
-    Windows are aligned to the slide, so each reading lies in exactly ``length_s / slide_s`` windows; naming
-    them turns the range condition into an equi-join on (plate, window end) that spreads a busy plate over
-    many partitions.
+    Alerts are gathered by the bucket, one window long, in which their window starts. The windows of a reading start in its
+    own bucket or the one before, so two copies of it find them all, and a busy plate still spreads over many partitions.
     """
-    copies = length_s // slide_s
-    first_end = shift(floor_to("event_time", slide_s), slide_s)
-    # Only the few plates with alerts are placed in windows.
-    readings = readings.join(alerts.select("plate_number").distinct(), "plate_number", "left_semi")
+    start = shift("window_end", -length_s)
+    started = alerts.groupBy("plate_number", floor_to(start, length_s).alias("bucket")).agg(
+        F.collect_list(F.struct("window_end", "duplicates")).alias("windows")
+    )
+    own = floor_to("event_time", length_s)
     placed = readings.select(
-        "topic", "topic_partition", "msg_offset", "pts_id", "plate_number", "event_time", "speed",
-        F.explode(
-            F.transform(F.sequence(F.lit(0), F.lit(copies - 1)), lambda j: F.timestamp_micros(F.unix_micros(first_end) + j * F.lit(slide_s * 1_000_000)))
-        ).alias("window_end"),
+        *MESSAGE_PLACE, "pts_id", "plate_number", "event_time", "speed", F.explode(F.array(own, shift(own, -length_s))).alias("bucket")
     )
-    return alerts.select("plate_number", "window_end", "duplicates").join(
-        placed, on=["plate_number", "window_end"], how="inner"
-    ).select(
-        "plate_number", "window_end", "duplicates", "topic", "topic_partition", "msg_offset", "pts_id", "event_time", "speed"
+    holding = F.filter(
+        "windows", lambda w: (w["window_end"] > F.col("event_time")) & (w["window_end"] <= shift(F.col("event_time"), length_s))
     )
+    found = placed.join(started, ["plate_number", "bucket"]).withColumn("window", F.explode(holding))
+    return found.select("plate_number", "window.window_end", "window.duplicates", *MESSAGE_PLACE, "pts_id", "event_time", "speed")
 
 
 def repeat_alert_plates(sets: DataFrame) -> DataFrame:
