@@ -8,6 +8,8 @@ unlike a ``row_number`` window that would sort every row of a key in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -119,10 +121,16 @@ def results_as_json(table: DataFrame) -> DataFrame:
 def upsert_by_key(existing: DataFrame, produced: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """Keyed upsert: every produced row replaces the existing row with its key; other existing rows stay.
 
-    An anti-join plus a union; both sides shuffle on the key once.
+    The replaced keys are looked up first, among the produced rows in the range of the existing keys, so that neither
+    memory nor the shuffle holds the keys of all produced rows. ``produced`` is read twice.
     """
     cols = list(produced.columns)
-    kept = existing.select(*cols).join(produced.select(*key), on=list(key), how="left_anti")
+    # Each key column's range in the existing rows, one row in all.
+    ends = existing.agg(*(end(c).alias(f"{name}_{c}") for c in key for name, end in (("least", F.min), ("most", F.max))))
+    within = reduce(lambda a, b: a & b, (F.col(c).between(F.col(f"least_{c}"), F.col(f"most_{c}")) for c in key))
+    near = produced.select(*key).join(F.broadcast(ends), within).select(*key)
+    replaced = near.join(existing.select(*key), list(key), "left_semi")
+    kept = existing.select(*cols).join(replaced, list(key), "left_anti")
     return kept.unionByName(produced.select(*cols)).select(*cols)
 
 

@@ -20,7 +20,7 @@ from plateflow.operators import speed as S
 from plateflow.operators import tables as T
 from plateflow.plans.analyses import history_readings
 from plateflow.sources.decode import classify_messages
-from plateflow.sources.sinks import KeyedTable, land_readings, materialize, new_run_dir, path_exists, recover_quarantined, replace_days
+from plateflow.sources.sinks import KeyedTable, land_readings, materialize, new_run_dir, path_exists, recover_quarantined, replace_days, staged
 from plateflow.sources.tables import (
     AVERAGE_SPEED_TRAFFIC,
     PLATE_ALERTS,
@@ -40,7 +40,8 @@ def _backfill(
 ) -> DataFrame:
     store = KeyedTable(spark, target or new_run_dir(spark, f"backfill_{table}"), key)
     store.seed(read_table(spark, base_dir, table).select(*produced.columns))
-    return store.upsert(produced)
+    # Written first, as the upsert reads it twice.
+    return store.upsert(staged(spark, produced, f"backfill_{table}_rows"))
 
 
 def history_backfill_totals(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
