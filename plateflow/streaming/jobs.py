@@ -568,7 +568,12 @@ class TrafficTablesJob:
 
 
 def newest_rows(changes: DataFrame, table: str) -> DataFrame:
-    """Each group's rows from the newest batch that recomputed it."""
-    groups = list(TABLE_GROUPS[table])
-    newest = changes.groupBy(*groups).agg(F.max("batch_id").alias("batch_id"))
-    return changes.join(newest, [*groups, "batch_id"], "left_semi")
+    """Each group's rows from the newest batch that recomputed it.
+
+    A group lies within one day, and only days that several batches wrote are searched for older rows.
+    """
+    batches = changes.groupBy("epoch_day").agg(F.min("batch_id").alias("first"), F.max("batch_id").alias("last"))
+    rewritten = F.col("epoch_day").isin([row["epoch_day"] for row in batches.where("first < last").collect()])
+    groups, again = list(TABLE_GROUPS[table]), changes.where(rewritten)
+    newest = again.groupBy(*groups).agg(F.max("batch_id").alias("batch_id"))
+    return changes.where(~rewritten).unionByName(again.join(newest, [*groups, "batch_id"], "left_semi").select(*changes.columns))

@@ -119,3 +119,15 @@ def test_batch_keeps_payloads_of_rejects_only(spark, monkeypatch):
     streams.tables_job(spark, data_dir("sf0.001"), (J.TOTAL_TRAFFIC,), "payloads")
     payloads = {row.accepted: row.payloads for rows in kept for row in rows}
     assert payloads[True] == 0 and payloads[False] > 0
+
+
+def test_only_rewritten_days_are_searched_for_older_rows(spark, capsys):
+    columns = "ptsid string, averagespeed double, time_stamp timestamp, recorddate string, batch_id long, epoch_day int"
+    first, second = dt.datetime(1970, 1, 2), dt.datetime(1970, 1, 3)
+    rows = [("a", 1.0, first, "1970-01-02", 0, 1), ("a", 2.0, second, "1970-01-03", 0, 2), ("b", 3.0, second, "1970-01-03", 0, 2)]
+    once = J.newest_rows(spark.createDataFrame(rows, columns), J.AVERAGE_SPEED_TRAFFIC)
+    assert sorted(row["averagespeed"] for row in once.collect()) == [1.0, 2.0, 3.0]
+    once.explain()
+    assert "Join" not in capsys.readouterr().out
+    again = spark.createDataFrame([*rows, ("a", 4.0, second, "1970-01-03", 1, 2)], columns)
+    assert sorted(row["averagespeed"] for row in J.newest_rows(again, J.AVERAGE_SPEED_TRAFFIC).collect()) == [1.0, 3.0, 4.0]
