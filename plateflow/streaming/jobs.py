@@ -36,10 +36,10 @@ from plateflow.operators import counts as C
 from plateflow.operators import quality as Q
 from plateflow.operators import speed as S
 from plateflow.operators import tables as T
-from plateflow.sources.decode import DECODED_COLUMNS, accepted, classify_messages, decode_readings, rejected
+from plateflow.sources.decode import DECODED_COLUMNS, MESSAGE_PLACE, accepted, classify_messages, decode_readings, rejected
 from plateflow.operators.tables import upsert_by_key
 from plateflow.sources.sinks import path_exists
-from plateflow.sources.tables import spread_over_cores
+from plateflow.sources.tables import spread_evenly
 from plateflow.streaming.day_store import DayStore
 
 WATERMARK_SECONDS = 10
@@ -451,7 +451,7 @@ class TrafficTablesJob:
         """Decode one micro-batch once, quarantine its rejects, add its panes, refresh the tables, note its figures."""
         # Only rejects are kept with their payload, most of a message's bytes.
         payload = F.when(F.col("reason").isNotNull(), F.col("msg_value")).alias("msg_value")
-        classified = classify_messages(spread_over_cores(self.spark, batch)).select(*DECODED_COLUMNS, "reason", payload).persist()
+        classified = classify_messages(spread_evenly(self.spark, batch, MESSAGE_PLACE)).select(*DECODED_COLUMNS, "reason", payload).persist()
         deltas: dict[str, DataFrame] = {}
 
         def add_panes(table: str) -> None:
