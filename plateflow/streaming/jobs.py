@@ -83,18 +83,88 @@ def window_counts_stream(messages: DataFrame, delay_s: int = WATERMARK_SECONDS)
     return C.window_counts(watermarked_readings(messages, delay_s))
 
 
+ALERT_SETS = "plate_number string, window_end timestamp, sensors array<string>"
+# The watermark up to which windows are out, and the plates, slides and sensors that later windows need.
+ALERT_STATE = "done_us long, plates array<string>, starts_us array<long>, sensors array<string>"
+# Plates are dealt into so many parts, and the windows of each part are kept by the hour in which they end.
+ALERT_PARTS = 16
+ALERT_HOUR_SECONDS = 3600
+
+
+def _closing_sensor_sets(length_s: int, slide_s: int):
+    length_us, slide_us, hour_us = length_s * 1_000_000, slide_s * 1_000_000, ALERT_HOUR_SECONDS * 1_000_000
+    slides = length_s // slide_s
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        done_us, *stored = state.get if state.exists else (None, [], [], [])
+        panes = [[np.array(values, kind) for values, kind in zip(stored, ("object", "int64", "object"), strict=True)]]
+        if not state.hasTimedOut:
+            panes += [[batch[c].to_numpy() for c in ("plate_number", "start_us", "pts_id")] for batch in batches]
+        plates, starts, sensors = (np.concatenate(parts) for parts in zip(*panes, strict=True))
+        plate, plates = pd.factorize(plates)
+        sensor, sensors = pd.factorize(sensors, sort=True)
+        first = starts.min()
+        # A plate, slide and sensor as one number each; there are so many window ends from the first slide on.
+        ends = int(starts.max() - first) // slide_us + slides
+        seen = np.unique((plate * ends + (starts - first) // slide_us) * len(sensors) + sensor)
+        place, sensor = np.divmod(seen, len(sensors))
+        plate, slide = np.divmod(place, ends)
+        starts = first + slide * slide_us
+
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        hour_start = key[1] * hour_us
+        needed = np.minimum(starts + length_us, hour_start + hour_us - slide_us) > watermark_us
+        if needed.any():
+            state.update((watermark_us, plates[plate[needed]].tolist(), starts[needed].tolist(), sensors[sensor[needed]].tolist()))
+            next_end = max(int(starts[needed].min()) + slide_us, hour_start, (watermark_us // slide_us + 1) * slide_us)
+            # A timeout fires once the watermark is past it, a window closes when the watermark reaches its end.
+            state.setTimeoutTimestamp(int(next_end) // 1000 - 1)
+        elif state.exists:
+            state.remove()
+
+        # Only plates that several sensors saw are copied into their windows, and only into those that close now.
+        several = np.bincount(np.unique(plate * len(sensors) + sensor) // len(sensors))[plate] > 1
+        windows = (place[several, None] + np.arange(slides)).ravel()
+        window_ends = first + (windows % ends + 1) * slide_us
+        closed = (window_ends <= watermark_us) & (window_ends // hour_us == key[1])
+        if done_us is not None:
+            closed &= window_ends > done_us
+        found = np.unique(windows[closed] * len(sensors) + np.repeat(sensor[several], slides)[closed])
+        windows, begins, sizes = np.unique(found // len(sensors), return_index=True, return_counts=True)
+        windows, begins, sizes = (values[sizes > 1] for values in (windows, begins, sizes))
+        if len(windows):
+            names = sensors[found % len(sensors)]
+            yield pd.DataFrame({
+                "plate_number": plates[windows // ends], "window_end": pd.to_datetime(first + (windows % ends + 1) * slide_us, unit="us", utc=True),
+                "sensors": [names[begin:begin + size].tolist() for begin, size in zip(begins, sizes, strict=True)],
+            })
+
+    return step
+
+
 def plate_alerts_stream(messages: DataFrame, delay_s: int = WATERMARK_SECONDS) -> DataFrame:
     """120 s / 10 s plate alerts, emitted once per window when it closes (append mode).
 
-    Each plate's sensors are first collected per slide, and those sets are merged in the twelve windows they belong to,
-    so a reading is not copied into every window.
+    The state holds each plate's sensors per slide, not the twelve windows that each slide belongs to. Many plates share one
+    state, kept by the hour, so that both a long backlog and a plate that shows up everywhere spread over many tasks.
     """
-    slide, length = duration(A.ALERT_SLIDE_SECONDS), duration(A.ALERT_WINDOW_SECONDS)
-    readings = watermarked_readings(messages, delay_s)
-    panes = readings.groupBy("plate_number", F.window("event_time", slide).alias("pane")).agg(F.collect_set("pts_id").alias("seen"))
-    windows = panes.groupBy("plate_number", F.window(F.window_time("pane"), length, slide).alias("w")).agg(F.collect_set("seen").alias("seen"))
-    sensors = F.array_sort(F.array_distinct(F.flatten("seen")))
-    return A.alerts_from_sets(windows.select("plate_number", F.col("w.end").alias("window_end"), sensors.alias("sensors")))
+    slide_s, length_s = A.ALERT_SLIDE_SECONDS, A.ALERT_WINDOW_SECONDS
+    readings = watermarked_readings(messages, delay_s).withColumn("pane", F.window("event_time", duration(slide_s)))
+
+    def hour(time: Column) -> Column:
+        return F.floor(F.unix_seconds(time) / ALERT_HOUR_SECONDS)
+
+    # The slide's own time goes along for the watermark: a reading is late once its slide has closed.
+    placed = readings.select(
+        "plate_number", "pts_id", F.unix_micros("pane.start").alias("start_us"), F.window_time("pane").alias("pane_time"),
+        F.pmod(F.xxhash64("plate_number"), F.lit(ALERT_PARTS)).alias("part"),
+        F.sequence(hour(F.col("pane.end")), hour(shift("pane.start", length_s))).alias("hours"),
+    )
+    placed = placed.select("plate_number", "pts_id", "start_us", "pane_time", "part", F.explode("hours").alias("hour"))
+    sets = placed.groupBy("part", "hour").applyInPandasWithState(
+        _closing_sensor_sets(length_s, slide_s), ALERT_SETS, ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
+    return A.alerts_from_sets(sets)
 
 
 SPEED_OUTPUT = "pts_id string, window_end timestamp, reading_count long, average_speed double"

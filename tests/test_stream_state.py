@@ -8,6 +8,7 @@ import json
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from plateflow.operators.alerts import plate_alerts
 from plateflow.operators.counts import KEYS, interval_counts, totals_with_idle_restart
 from plateflow.operators.speed import average_speed
 from plateflow.plans import analyses, streams
@@ -19,9 +20,9 @@ from plateflow.streaming.source import ENVELOPE_SCHEMA, file_message_stream
 from tests.conftest import data_dir
 
 
-def _message(offset: int, local_time: str):
+def _message(offset: int, local_time: str, sensor: str = "PTS_1", plate: str | None = None):
     # Made-up sighting for the test; the payload time is UTC-07:00 local time.
-    payload = {"ptsId": "PTS_1", "plateNumber": f"P{offset}", "color": "red", "speed": 50.0,
+    payload = {"ptsId": sensor, "plateNumber": plate or f"P{offset}", "color": "red", "speed": 50.0,
                "vehicleType": "Car", "timestamp": local_time}
     utc = dt.datetime.strptime(local_time, "%Y-%m-%d %H:%M:%S") + dt.timedelta(hours=7)
     return (b"PTS_1", json.dumps(payload).encode(), "plate-sightings", 0, offset, utc.replace(tzinfo=dt.timezone.utc))
@@ -58,6 +59,30 @@ def test_average_speed_stream_keeps_slides_not_windows(spark, tmp_path):
     assert max(operator.numRowsTotal for progress in query.recentProgress for operator in progress.stateOperators) <= 2
 
 
+def test_plate_alerts_stream_keeps_slides_not_windows(spark, tmp_path):
+    """Over a full hour, with a late row: the closed windows of the batch analysis, from one state row per hour."""
+    # Made-up sightings of one plate.
+    seen = [("04:59:01", "B"), ("04:59:30", "A"), ("05:00:15", "C"), ("05:00:20", "A"), ("04:59:31", "D"), ("05:00:45", "B"), ("05:30:00", "A")]
+    messages = [_message(i, f"2024-01-01 {time}", sensor, "P") for i, (time, sensor) in enumerate(seen)]
+    for i, message in enumerate(messages):
+        spark.createDataFrame([message], ENVELOPE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "source" / f"{i}"))
+    stream = J.plate_alerts_stream(file_message_stream(spark, str(tmp_path / "source"), max_files_per_trigger=1))
+    query = J.start_append(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+
+    alerts = plate_alerts(decode_readings(spark.createDataFrame(messages[:4] + messages[5:], ENVELOPE_SCHEMA)))
+    assert sorted(spark.read.parquet(str(tmp_path / "out")).select(*alerts.columns).collect()) == sorted(alerts.collect())
+    assert max(operator.numRowsTotal for progress in query.recentProgress for operator in progress.stateOperators) <= 2
+
+
+def test_plate_alerts_stream_equals_batch_for_closed_windows(spark):
+    base = data_dir("sf0.001")
+    streamed, batch = streams.plate_alerts_stream(spark, base), analyses.plate_alerts(spark, base)
+    closed = batch.where(F.col("window_end") <= F.lit(streamed.agg(F.max("window_end")).first()[0]))
+    assert streamed.count() == closed.count() > 0.9 * batch.count()
+    assert streamed.select(*closed.columns).exceptAll(closed).isEmpty()
+
+
 def test_running_totals_continue_after_restart(spark, tmp_path):
     base = data_dir("sf0.001")
     ordered = read_messages(spark, base).withColumn("half", F.ntile(2).over(Window.orderBy("arrival_time", "msg_offset")))
