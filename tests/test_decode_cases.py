@@ -8,6 +8,7 @@ import re
 import pytest
 
 from plateflow.sources.decode import classify_messages
+from plateflow.streaming.source import ENVELOPE_SCHEMA
 
 BASE = '{"ptsId":"PTS_1","plateNumber":"AAA","color":"red","speed":55.5,"vehicleType":"Car","timestamp":"2024-07-01 20:00:00"}'
 ARRIVAL = dt.datetime(2024, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -97,3 +98,10 @@ def test_text_is_not_tried_as_a_number(spark, capsys):
     plan = capsys.readouterr().out
     tried = re.findall(r"(\S+) try_variant_get\(\S+\[(?:speed|timestamp)\], \$, (?:DoubleType|LongType)", plan)
     assert tried and set(tried) == {"THEN"}
+
+
+def test_field_names_are_not_checked_one_by_one(spark, capsys):
+    """A condition on each field name is interpreted for every message, which takes as long as the parse."""
+    messages = spark.createDataFrame([], ENVELOPE_SCHEMA)
+    classify_messages(messages).select("reason").explain("extended")
+    assert "array_except" in (plan := capsys.readouterr().out) and "exists(map_keys" not in plan
