@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plateflow.functions.time import sliding_window, utc_date
+from plateflow.functions.time import floor_to, over_sliding_windows, shift, sliding_window, utc_date
 
 KEYS = ("pts_id", "vehicle_type")
 
@@ -146,11 +146,19 @@ def window_counts(
 
     Each reading lies in ``length_s / slide_s`` windows; only non-empty windows give a row.
     """
-    return (
-        readings.groupBy(*KEYS, sliding_window(time_col, length_s, slide_s).alias("w"))
-        .agg(F.count(F.lit(1)).alias("total_count"))
-        .select(*KEYS, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total_count")
-    )
+    counts = _sliding_counts(readings, KEYS, length_s, slide_s, time_col)
+    return counts.select(*KEYS, shift("window_end", -length_s).alias("window_start"), "window_end", "total_count")
+
+
+def _sliding_counts(readings: DataFrame, keys: tuple[str, ...], length_s: int, slide_s: int, time_col: str) -> DataFrame:
+    """``keys, window_end, total_count``, added up from counts per slide, so that no task holds a copy of a reading for each
+    of its windows. Streams cannot order their rows and count every window by itself.
+    """
+    if readings.isStreaming:
+        counts = readings.groupBy(*keys, sliding_window(time_col, length_s, slide_s).alias("w")).agg(F.count(F.lit(1)).alias("total_count"))
+        return counts.select(*keys, F.col("w.end").alias("window_end"), "total_count")
+    panes = readings.groupBy(*keys, floor_to(time_col, slide_s).alias("pane_start")).agg(F.count(F.lit(1)).alias("total_count"))
+    return over_sliding_windows(panes, keys, length_s, slide_s, {"total_count": F.sum("total_count")})
 
 
 def sensor_window_counts(
@@ -160,11 +168,7 @@ def sensor_window_counts(
     time_col: str = "event_time",
 ) -> DataFrame:
     """Readings per sensor in sliding windows, all vehicle types together: ``pts_id, window_end, total_count``."""
-    return (
-        readings.groupBy("pts_id", sliding_window(time_col, length_s, slide_s).alias("w"))
-        .agg(F.count(F.lit(1)).alias("total_count"))
-        .select("pts_id", F.col("w.end").alias("window_end"), "total_count")
-    )
+    return _sliding_counts(readings, ("pts_id",), length_s, slide_s, time_col)
 
 
 def sensor_type_daily_counts(readings: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from plateflow.functions.time import over_sliding_windows, sliding_window
+from plateflow.operators.counts import sensor_window_counts, window_counts
 from plateflow.operators.speed import average_speed, speed_panes
 
 
@@ -32,3 +33,14 @@ def test_readings_are_not_copied_into_every_window(spark, capsys):
     average_speed(readings).explain()
     assert "Expand" not in capsys.readouterr().out
     assert average_speed(readings).count() == 60 and speed_panes(readings).count() == 1
+
+
+def test_counts_are_not_copied_into_every_window(spark, capsys):
+    readings = spark.createDataFrame(
+        [("a", "Car", dt.datetime(2024, 1, 1)), ("a", "Car", dt.datetime(2024, 1, 1, 0, 0, 12)), ("a", None, None)],
+        "pts_id string, vehicle_type string, event_time timestamp",
+    )
+    for counts in (window_counts(readings), sensor_window_counts(readings)):
+        counts.explain()
+        assert "Expand" not in capsys.readouterr().out
+        assert [r.total_count for r in counts.orderBy("window_end").collect()] == [1, 2, 2, 1]
