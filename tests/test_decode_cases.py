@@ -49,6 +49,11 @@ CASES = {
     "epoch millis with an exponent": (BASE.replace('"2024-07-01 20:00:00"', "1.7040672e12"), None, None, dt.datetime(2024, 1, 1), None),
     "epoch millis with a fraction of zero": (BASE.replace('"2024-07-01 20:00:00"', "1704067200000.0"), None, None, dt.datetime(2024, 1, 1), None),
     "epoch millis with a fraction": (BASE.replace('"2024-07-01 20:00:00"', "1704067200000.5"), "bad_timestamp", None, None, None),
+    "line end after the time": (BASE.replace("20:00:00", "20:00:00\\n"), "bad_timestamp", None, None, None),
+    "hour 24": (BASE.replace("20:00:00", "24:00:00"), "bad_timestamp", None, None, None),
+    "no such day": (BASE.replace("2024-07-01", "2023-02-29"), "bad_timestamp", None, None, None),
+    "time before 1970": (BASE.replace("2024-07-01 20", "1582-10-10 20"), None, None, dt.datetime(1582, 10, 11, 3), None),
+    "escaped id": (BASE.replace("PTS_1", "\\u0050TS_1"), None, 55.5, None, "PTS_1"),
     "year zero": (BASE.replace("2024-07-01", "0000-07-01"), "bad_timestamp", None, None, None),
     "quoted exponent": (BASE.replace("55.5", '" 5.5e1 "'), None, 55.0, None, None),
     "quoted type suffix": (BASE.replace("55.5", '"12.5d"'), "bad_speed", None, None, None),
@@ -105,3 +110,10 @@ def test_field_names_are_not_checked_one_by_one(spark, capsys):
     messages = spark.createDataFrame([], ENVELOPE_SCHEMA)
     classify_messages(messages).select("reason").explain("extended")
     assert "array_except" in (plan := capsys.readouterr().out) and "exists(map_keys" not in plan
+
+
+def test_fields_are_not_read_in_one_large_method(spark, capsys):
+    """Spark marks what it joins into one generated method with a star; the JVM does not compile a method as large as this one."""
+    classify_messages(spark.createDataFrame([], ENVELOPE_SCHEMA)).explain()
+    reading = [line for line in capsys.readouterr().out.splitlines() if "try_variant_get" in line or "_speed_kind" in line]
+    assert len(reading) > 1 and not any(re.search(r"\*\(\d+\) Project", line) for line in reading)
