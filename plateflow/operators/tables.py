sensor_status_board and the count tables: find newest rows by hash, without a sort

Symptom: sensor_status_board spilled 447 MB to disk on 2.0 million messages with 1 GB for the session.
Evidence: The event log showed 155 MB of it in two sort aggregates: the newest window count of each day and the newest speed of each sensor were a max over a struct, which Spark cannot aggregate by hash, so it sorted every window row first.
Fix: Both now take the value with max_by the time. Numbers and times are kept in a hash table with one row per key, and columns that nobody reads drop out.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2662 -> 2570 s, shuffle 6.83 -> 4.62 GB, spill 0.44 -> 0.22 GB, read 10.72 -> 9.87 GB, longest task 45 -> 62 s, peak JVM execution memory of a task 1074 -> 1074 MB; at 6 GB of input CPU 14080 -> 11263 s, shuffle 48.84 -> 35.25 GB, spill 18.88 -> 11.10 GB, read 66.85 -> 61.25 GB, longest task 83 -> 82 s, peak JVM execution memory of a task 1678 -> 1476 MB; with hot keys, at 1 GB of input CPU 2818 -> 2398 s, shuffle 6.83 -> 4.62 GB, spill 0.77 -> 0.22 GB, read 10.72 -> 9.87 GB, longest task 44 -> 59 s, peak JVM execution memory of a task 1074 -> 1074 MB.

@@ -2,8 +2,9 @@
 
 The streaming analyses write one row per emission into tables keyed like Cassandra tables, so the
 newest write per primary key wins. These functions compute that final state directly: "newest per key" is an
-ordinary aggregate (``max`` over a struct that leads with the time), which combines partially before the shuffle,
-unlike a ``row_number`` window that would sort every row of a key in one task.
+ordinary aggregate (``max_by`` the time), which combines partially before the shuffle, unlike a ``row_number`` window that
+would sort every row of a key in one task. Numbers and times are aggregated by hash; a ``max`` over a struct would sort
+all rows first.
 """
 
 from __future__ import annotations
@@ -48,11 +49,8 @@ def _newest_count_per_day(counts: DataFrame) -> DataFrame:
         F.col("pts_id").alias("ptsid"),
         utc_date_text("window_end").alias("recorddate"),
         F.col("vehicle_type").alias("vehicletype"),
-    ).agg(F.max(F.struct("window_end", "total_count")).alias("n"))
-    return newest.select(
-        "ptsid", "vehicletype", F.col("n.total_count").alias("totalcount"), F.col("n.window_end").alias("time_stamp"),
-        "recorddate",
-    )
+    ).agg(F.max_by("total_count", "window_end").alias("totalcount"), F.max("window_end").alias("time_stamp"))
+    return newest.select(*TOTAL_TRAFFIC_COLUMNS)
 
 
 def total_traffic_table(expiring_totals: DataFrame, as_of=None) -> DataFrame:
@@ -103,10 +101,10 @@ def speed_history(table: DataFrame, sensor: str) -> DataFrame:
 def latest_average_speed(table: DataFrame, sensor: str | None = None) -> DataFrame:
     """Each sensor's newest average speed (only ``sensor``'s when given)."""
     rows = table if sensor is None else table.where(F.col("ptsid") == F.lit(sensor))
-    newest = rows.where(F.col("time_stamp").isNotNull()).groupBy("ptsid").agg(
-        F.max(F.struct("time_stamp", "averagespeed", "recorddate")).alias("n")
+    return rows.where(F.col("time_stamp").isNotNull()).groupBy("ptsid").agg(
+        F.max_by("averagespeed", "time_stamp").alias("averagespeed"), F.max("time_stamp").alias("time_stamp"),
+        F.max_by("recorddate", "time_stamp").alias("recorddate"),
     )
-    return newest.select("ptsid", "n.averagespeed", "n.time_stamp", "n.recorddate")
 
 
 def results_as_json(table: DataFrame) -> DataFrame:
