@@ -407,27 +407,32 @@ def _days(rows: DataFrame) -> set[int]:
 def changed_windows(state: DayStore, delta: DataFrame, table: str, last: int) -> DataFrame:
     """The rows of every table group that a batch touched, recomputed from the stored panes.
 
-    Reads the days whose groups changed and the day before each, as windows reach back over midnight.
+    Reads the days whose groups changed and the day before each, as windows reach back over midnight. The first batch
+    touched all that is stored, so its own panes are enough.
     """
     keys, length_s, slide_s = WINDOWS[table]
-    ends = F.sequence(epoch_day(shift("pane_start", slide_s)), epoch_day(shift("pane_start", length_s)))
-    touched = delta.select(*keys, F.explode(ends).alias("epoch_day")).distinct()
-    days = _days(touched)
-    panes = state.read(last, days | {day - 1 for day in days}).join(touched.select(*keys).distinct(), [*keys], "left_semi")
+    panes, touched = delta, None
+    if last:
+        ends = F.sequence(epoch_day(shift("pane_start", slide_s)), epoch_day(shift("pane_start", length_s)))
+        touched = delta.select(*keys, F.explode(ends).alias("epoch_day")).distinct()
+        days = {row["epoch_day"] for row in touched.select("epoch_day").distinct().collect()}
+        # Keys may repeat here: a second distinct would keep Spark from using the same shuffle for both joins.
+        panes = state.read(last, days | {day - 1 for day in days}).join(touched.select(*keys), [*keys], "left_semi")
 
     def windows(**aggregates: Column) -> DataFrame:
-        found = over_sliding_windows(panes.drop("epoch_day"), keys, length_s, slide_s, aggregates)
-        return found.withColumn("epoch_day", epoch_day("window_end"))
+        return over_sliding_windows(panes.drop("epoch_day"), keys, length_s, slide_s, aggregates)
+
+    def changed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("epoch_day", epoch_day("window_end")).join(touched, [*keys, "epoch_day"], "left_semi") if last else rows
 
     if table == AVERAGE_SPEED_TRAFFIC:
         # Each window is a group of its own, touched if this batch added to it.
         sums = windows(speed=F.sum("speed_sum"), reading_count=F.sum("reading_count"), newest=F.max("batch_id")).where(F.col("newest") == last)
         return T.average_speed_table(sums.withColumn("average_speed", F.col("speed") / F.col("reading_count")))
     if table == WINDOW_TRAFFIC:
-        counts = windows(total_count=F.sum("total_count"))
-        return T.window_traffic_table(counts.join(touched, [*keys, "epoch_day"], "left_semi"))
+        return T.window_traffic_table(changed(windows(total_count=F.sum("total_count"))))
     alerts = A.alerts_from_sets(windows(sensors=F.collect_set("pts_id")).withColumn("sensors", F.array_sort("sensors")))
-    return T.plate_alert_table(alerts.withColumn("epoch_day", epoch_day("window_end")).join(touched, [*keys, "epoch_day"], "left_semi"))
+    return T.plate_alert_table(changed(alerts))
 
 
 SUMMARY_COLUMNS = ("first_end", "day_total", "restarted", "tail")
