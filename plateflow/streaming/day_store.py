@@ -11,6 +11,11 @@ from pyspark.sql.types import IntegerType, LongType, StructType
 from plateflow.sources.sinks import path_exists
 
 
+def stored_days(rows: DataFrame) -> set[int]:
+    """The days of a batch as ``DayStore.add`` returns it, from the names of its folders, so that no row is read."""
+    return {int(re.search(r"/epoch_day=(-?\d+)/", file)[1]) for file in rows.inputFiles()}
+
+
 class DayStore:
     """``<path>/batches/batch_id=N/epoch_day=D`` holds what batch ``N`` added to day ``D`` (days since 1970-01-01 UTC).
 

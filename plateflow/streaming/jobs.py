@@ -40,7 +40,7 @@ from plateflow.sources.decode import DECODED_COLUMNS, MESSAGE_PLACE, accepted, c
 from plateflow.operators.tables import upsert_by_key
 from plateflow.sources.sinks import path_exists
 from plateflow.sources.tables import spread_evenly
-from plateflow.streaming.day_store import DayStore
+from plateflow.streaming.day_store import DayStore, stored_days
 
 WATERMARK_SECONDS = 10
 # Default trigger of the table jobs: a 5 s micro-batch interval.
@@ -400,10 +400,6 @@ WINDOWS = {
 }
 
 
-def _days(rows: DataFrame) -> set[int]:
-    return {row["epoch_day"] for row in rows.select("epoch_day").distinct().collect()}
-
-
 def changed_windows(state: DayStore, delta: DataFrame, table: str, last: int) -> DataFrame:
     """The rows of every table group that a batch touched, recomputed from the stored panes.
 
@@ -450,17 +446,23 @@ def stored_summaries(changes: DataFrame) -> DataFrame:
     )
 
 
-def changed_totals(state: DayStore, summaries: DataFrame, delta: DataFrame, last: int) -> DataFrame:
+def changed_totals(state: DayStore, summaries: DataFrame | None, delta: DataFrame, last: int) -> DataFrame:
     """``total_traffic`` rows that a batch changed, with the day summaries they follow from.
 
     Only the touched days of a key are counted again. Its other days come from ``summaries``, one stored row each, and
-    get a new row only if the total carried into them changes the one they end with.
+    get a new row only if the total carried into them changes the one they end with. The first batch has no ``summaries``
+    and touched all that is stored, so its own counts are enough.
     """
-    touched = delta.select(*C.KEYS, "epoch_day").distinct()
-    counts = merge_deltas(state.read(last, _days(delta)).join(touched, [*C.KEYS, "epoch_day"], "left_semi"), TOTAL_TRAFFIC)
-    new = C.day_summaries(counts).withColumn("stored_total", F.lit(None).cast("long"))
-    stored = stored_summaries(summaries).join(touched.select(*C.KEYS).distinct(), [*C.KEYS], "left_semi").join(new.select(*C.KEYS, "day"), [*C.KEYS, "day"], "left_anti")
-    totals = C.day_end_totals(new.unionByName(stored)).where(~F.col("carry_out").eqNullSafe(F.col("stored_total")))
+    if summaries is None:
+        totals = C.day_end_totals(C.day_summaries(delta))
+    else:
+        # No column is ever null, but only some of the joins below check that: said here, both joins of ``stored`` use one shuffle.
+        touched = delta.select(*C.KEYS, "epoch_day").where("pts_id IS NOT NULL AND vehicle_type IS NOT NULL AND epoch_day IS NOT NULL").distinct()
+        counts = merge_deltas(state.read(last, stored_days(delta)).join(touched, [*C.KEYS, "epoch_day"], "left_semi"), TOTAL_TRAFFIC)
+        new = C.day_summaries(counts).withColumn("stored_total", F.lit(None).cast("long"))
+        stored = stored_summaries(summaries).withColumn("epoch_day", F.unix_date("day")).join(touched.select(*C.KEYS), [*C.KEYS], "left_semi")
+        stored = stored.join(touched, [*C.KEYS, "epoch_day"], "left_anti").drop("epoch_day")
+        totals = C.day_end_totals(new.unionByName(stored)).where(~F.col("carry_out").eqNullSafe(F.col("stored_total")))
     return totals.select(
         F.col("pts_id").alias("ptsid"), F.col("vehicle_type").alias("vehicletype"), F.col("carry_out").cast("long").alias("totalcount"),
         F.col("last_end").alias("time_stamp"), F.col("day").cast("string").alias("recorddate"), *SUMMARY_COLUMNS,
@@ -570,7 +572,7 @@ class TrafficTablesJob:
         self.seed(table)
         panes, changes = self._store("panes", table), self._store("changes", table)
         if table == TOTAL_TRAFFIC:
-            earlier = newest_rows(changes.read(batch_id - 1), table) if batch_id else self.spark.createDataFrame([], changes.schema)
+            earlier = newest_rows(changes.read(batch_id - 1), table) if batch_id else None
             rows = changed_totals(panes, earlier, delta, batch_id)
         else:
             rows = changed_windows(panes, delta, table, batch_id).select(*TABLE_COLUMNS[table])

@@ -8,7 +8,7 @@ import pytest
 
 from plateflow.functions.time import epoch_day
 from plateflow.streaming import jobs as J
-from plateflow.streaming.day_store import DayStore
+from plateflow.streaming.day_store import DayStore, stored_days
 
 MIDNIGHT = dt.datetime(2024, 1, 2)
 
@@ -46,3 +46,17 @@ def test_windows_of_two_batches(spark, tmp_path, capsys, table, columns):
         assert found == [("P", "a,b", "2024-01-02"), ("P", "a,b,d", "2024-01-02"), ("P", "b,d", "2024-01-02")]
     else:
         assert found == [("b", 1, "2024-01-02"), ("d", 1, "2024-01-02")]
+
+
+def test_totals_of_two_batches(spark, tmp_path, capsys):
+    columns = ("ptsid", "totalcount", "recorddate")
+    store, delta = add(spark, tmp_path, J.TOTAL_TRAFFIC, readings(spark, ("a", "P", -90_000), ("a", "P", -25), ("a", "P", 100), ("b", "P", 0)), 0)
+    first = J.changed_totals(store, None, delta, 0).localCheckpoint()
+    assert sorted(map(tuple, first.select(*columns).collect())) == [("a", 1, "2023-12-31"), ("a", 1, "2024-01-01"), ("a", 2, "2024-01-02"), ("b", 1, "2024-01-02")]
+    store, delta = add(spark, tmp_path, J.TOTAL_TRAFFIC, readings(spark, ("a", "Q", -10)), 1)
+    assert stored_days(delta) == {19_723}
+    found, plan = run(J.changed_totals(store, first, delta, 1).select(*columns), capsys)
+    # The day that the new reading lies in, and the next, into which the total is carried.
+    assert found == [("a", 2, "2024-01-01"), ("a", 3, "2024-01-02")]
+    plan = plan.partition("Initial Plan")[0]
+    assert plan.count("ReusedExchange") == 1 and plan.count("FileScan") == 3
